@@ -52,9 +52,14 @@ def top_diseases(patients: DataFrame, k: int = 10) -> DataFrame:
     so no task ever sorts all diseases. Columns: ``rank`` int, ``disease``, ``patient_count``.
     """
     counts = patients.groupBy("disease").agg(F.count(F.lit(1)).alias("patient_count"))
-    top = counts.orderBy(*_rank_order("patient_count", "disease")).limit(k)
-    w = Window.orderBy(*_rank_order("patient_count", "disease"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "disease", "patient_count")
+    return rank_counts(counts, k)
+
+
+def rank_counts(counts: DataFrame, k: int = 10, count_col: str = "patient_count") -> DataFrame:
+    """Rank already-counted diseases: the ``k`` largest, ties to the smaller name, NULL last."""
+    order = _rank_order(count_col, "disease")
+    top = counts.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "disease", count_col)
 
 
 def top_diseases_within(patients: DataFrame, group_col: str, k: int = 10) -> DataFrame:

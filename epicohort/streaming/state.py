@@ -1,0 +1,41 @@
+"""Python functions that run inside executors for stateful streaming operators.
+
+The module registers itself for pickling by value, so executors receive the functions with the
+job and need not have this package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def keep_first_copy(columns: tuple[str, ...]):
+    """State function emitting each key's earliest row once; later rows of the key are dropped.
+
+    Earliest means least ``received_at``, then least ``source_file``. The state only records
+    that the key was seen.
+    """
+
+    def emit(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            for _ in frames:
+                pass
+            return
+        batches = [f for f in frames if len(f)]
+        state.update((True,))
+        if len(batches) == 1 and len(batches[0]) == 1:
+            # The common case: a record's only copy so far; skip the sort.
+            yield batches[0][list(columns)]
+            return
+        rows = pd.concat(batches, ignore_index=True)
+        first = rows.sort_values(["received_at", "source_file"], kind="mergesort").head(1)
+        yield first[list(columns)]
+
+    return emit

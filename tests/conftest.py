@@ -39,10 +39,13 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("OFF")
-    # Tests set a checkpoint folder only when the environment names none.
+    # Tests set a checkpoint folder only when the environment names none; it is a static
+    # setting, so the session is rebuilt with it.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="epicohort-ckpt-"))
+        session.stop()
+        folder = tempfile.mkdtemp(prefix="epicohort-ckpt-")
+        session = builder.config("spark.checkpoint.dir", folder).getOrCreate()
+    session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
