@@ -12,16 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal or scientific number: optional sign, digits with an optional fraction (or a bare
-# fraction such as ".5"), optional exponent.
+# White space stripped around values: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+# A decimal or scientific number (optional sign, digits with an optional fraction or a bare
+# fraction such as ".5", optional exponent), or one of the words a double cast also accepts:
+# not-a-number and the infinities.
+DOUBLE_PATTERN = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$"
+# The same without the words.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-# Words a double cast accepts besides digits: not-a-number and the two infinities.
-SPECIAL_DOUBLE_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
-# A count as written in extracts: optional sign, integer digits, optional "." and fraction digits.
-# Group 1 is the sign, group 2 the integer digits (may be empty, as in ".5").
-COUNT_PATTERN = r"^([+-]?)(\d*)(\.\d*)?$"
-# A whole number, the only shape an age year may take.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+# A count as written in extracts: optional sign, then digits with an optional fraction, or a bare
+# fraction.
+COUNT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,20 +31,18 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """The text without leading or trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def lenient_double(c: Column | str, allow_special: bool = True) -> Column:
     """Text to double; NULL unless the stripped text is a decimal or scientific number.
 
     ``'1e2'`` gives 100.0, ``'.5'`` 0.5, ``' 31.0 '`` 31.0, ``'NaN'`` NaN (when ``allow_special``),
-    and ``'27,5'``, ``'n/a'`` or the empty string NULL.
+    and ``'27,5'``, ``'n/a'`` or the empty string NULL. The pattern gate matters: a bare double
+    cast would also accept forms such as ``'1.5d'``.
     """
     s = strip_ws(c)
-    ok = s.rlike(DECIMAL_PATTERN)
-    if allow_special:
-        ok = ok | s.rlike(SPECIAL_DOUBLE_PATTERN)
-    return F.when(ok, s.try_cast("double"))
+    return F.when(s.rlike(DOUBLE_PATTERN if allow_special else DECIMAL_PATTERN), s.try_cast("double"))
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -53,21 +52,20 @@ def lenient_int(c: Column | str) -> Column:
     the 32-bit range such as ``'3000000000'``, gives NULL.
     """
     s = strip_ws(c)
-    sign = F.regexp_extract(s, COUNT_PATTERN, 1)
-    digits = F.regexp_extract(s, COUNT_PATTERN, 2)
-    has_digit = s.rlike(r"\d")
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(s.rlike(COUNT_PATTERN) & has_digit, whole.try_cast("int"))
+    whole = F.substring_index(s, ".", 1)
+    # A bare fraction such as ".5" or "-.5" has an empty (or sign-only) integer part: zero.
+    value = F.coalesce(whole.try_cast("int"), F.when(whole.isin("", "+", "-"), F.lit(0)))
+    return F.when(s.rlike(COUNT_PATTERN), value)
 
 
 def age_year(birth_date: Column | str) -> Column:
     """Year as the age calculation reads it: the text before the first '-', stripped, as an int.
 
     With no '-' the whole text is used. NULL when that text is not a 32-bit integer or the date
-    is NULL: ``'1980-05-01'`` gives 1980, ``'01-05-1980'`` 1, ``'1980/05/01'`` NULL.
+    is NULL: ``'1980-05-01'`` gives 1980, ``'01-05-1980'`` 1, ``'1980/05/01'`` NULL. The integer
+    cast itself rejects fractions, exponents and other text, so no pattern is needed.
     """
-    head = strip_ws(F.substring_index(_col(birth_date), "-", 1))
-    return F.when(head.rlike(INTEGER_PATTERN), head.try_cast("int"))
+    return strip_ws(F.substring_index(_col(birth_date), "-", 1)).try_cast("int")
 
 
 def series_year(birth_date: Column | str) -> Column:

@@ -169,10 +169,16 @@ def forecast_counts_random(
     assembler = VectorAssembler(inputCols=["year"], outputCol="features", handleInvalid="skip")
     ordered = series.coalesce(1).sortWithinPartitions("year")
     data = assembler.transform(ordered).select("features", F.col("patient_count").cast("double").alias("label"))
-    train, _ = data.randomSplit([train_fraction, 1.0 - train_fraction], seed=seed)
-    if train.isEmpty():
-        raise NoTrainingRowsError("forecast has no training rows: the cohort has no readable birth year")
-    model = LinearRegression(maxIter=10, regParam=reg_param, elasticNetParam=0.0).fit(train)
+    # The fit runs several actions over the split; keep the few series rows instead of rescanning
+    # the patients for each of them.
+    data.persist()
+    try:
+        train, _ = data.randomSplit([train_fraction, 1.0 - train_fraction], seed=seed)
+        if train.isEmpty():
+            raise NoTrainingRowsError("forecast has no training rows: the cohort has no readable birth year")
+        model = LinearRegression(maxIter=10, regParam=reg_param, elasticNetParam=0.0).fit(train)
+    finally:
+        data.unpersist()
     spark = patients.sparkSession
     years = spark.range(as_of_year + 1, as_of_year + horizon + 1).select(F.col("id").cast("double").alias("year"))
     scored = model.transform(assembler.transform(years))

@@ -74,8 +74,10 @@ def quarantine_reasons(records: DataFrame) -> Column:
         ("bad_comorbidity", F.col("comorbidity").isNotNull() & lenient_int("comorbidity").isNull()),
         ("missing_disease", F.col("disease_name").isNull()),
     ]
-    codes = F.array(*[F.when(test, F.lit(code)) for code, test in checks])
-    return F.filter(codes, lambda x: x.isNotNull())
+    # Joining the matching codes skips the others; splitting gives the list back. Both stay in
+    # generated code, unlike a lambda filter over an array.
+    joined = F.concat_ws(",", *[F.when(test, F.lit(code)) for code, test in checks])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
 def patient_quarantine(records: DataFrame) -> DataFrame:
