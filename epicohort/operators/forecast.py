@@ -82,14 +82,19 @@ def _fit_columns(reg_param: float) -> list[Column]:
 
 
 def ridge_coefficients(
-    series: DataFrame, by: tuple[str, ...] = ("disease",), reg_param: float = DEFAULT_REG_PARAM
+    series: DataFrame,
+    by: tuple[str, ...] = ("disease",),
+    reg_param: float = DEFAULT_REG_PARAM,
+    keyed_split: bool = True,
 ) -> DataFrame:
-    """Slope and intercept per ``by`` group, fitted on the keyed training years.
+    """Slope and intercept per ``by`` group of (``year``, ``patient_count``) rows.
 
-    Groups without training rows get no row. Columns: the ``by`` keys, ``training_rows``,
-    ``slope``, ``intercept``.
+    With ``keyed_split`` only the keyed training years are used; otherwise every row is. Groups
+    without training rows get no row. Columns: the ``by`` keys, ``training_rows``, ``slope``,
+    ``intercept``.
     """
-    return series.where(keyed_training()).groupBy(*by).agg(*_fit_columns(reg_param))
+    rows = series.where(keyed_training()) if keyed_split else series
+    return rows.groupBy(*by).agg(*_fit_columns(reg_param))
 
 
 def forecast_coefficients_by_disease(patients: DataFrame, reg_param: float = DEFAULT_REG_PARAM) -> DataFrame:
