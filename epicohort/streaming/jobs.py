@@ -25,8 +25,9 @@ from epicohort.functions.shares import share_pct
 from epicohort.operators.age import age_column
 from epicohort.operators.ranking import rank_counts
 from epicohort.operators.risk import SEGMENT_KEYS, high_risk
-from epicohort.schema import DEMOGRAPHIC_DIMENSIONS, PATIENT_COLUMN_NAMES, PATIENT_DDL
-from epicohort.streaming.source import checkpoint_location, landed_patients, snapshot_writer, start
+from epicohort.schema import DEMOGRAPHIC_DIMENSIONS, RAW_PATIENT_DDL
+from epicohort.sources.loaders import load_patients
+from epicohort.streaming.source import checkpoint_location, landed_patients, landed_records, snapshot_writer, start
 from epicohort.streaming.state import keep_first_copy
 
 
@@ -74,14 +75,17 @@ def stream_dedup_records(
     still dropped, across batches and restarts. Within a batch the earliest copy wins, however
     many files the batch holds.
     """
-    rows = landed_patients(spark, landing_dir).groupBy("record_id").applyInPandasWithState(
-        keep_first_copy(PATIENT_COLUMN_NAMES),
-        outputStructType=PATIENT_DDL,
+    # The state step sees the raw text rows and typing happens after it: a NaN BMI would not
+    # survive the trip through pandas as a double (it would come back as NULL), its text does.
+    raw = landed_records(spark, landing_dir)
+    first = raw.groupBy("record_id").applyInPandasWithState(
+        keep_first_copy(tuple(raw.columns)),
+        outputStructType=RAW_PATIENT_DDL,
         stateStructType="seen boolean",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    writer = rows.writeStream.format("parquet").outputMode("append")
+    writer = load_patients(first).writeStream.format("parquet").outputMode("append")
     ckpt = checkpoint_location(spark, "dedup_records", checkpoint_dir)
     return start(writer, checkpoint=ckpt, query_name="stream_dedup_records", path=out_path, **trigger)
 

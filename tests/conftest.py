@@ -62,13 +62,6 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-@pytest.fixture(scope="session")
-def duck_sf001():
-    con = duck_for(tables_dir("0.01"))
-    yield con
-    con.close()
-
-
 @pytest.fixture()
 def scratch():
     """A fresh folder for the files one test writes."""
