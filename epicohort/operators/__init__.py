@@ -52,6 +52,7 @@ from epicohort.operators.forecast import (
 from epicohort.operators.quality import (
     catalog_coverage,
     disease_name_variants,
+    first_landed_copies,
     landing_file_summary,
     lookup_key_duplicates,
     lookup_weight_totals,
@@ -65,6 +66,7 @@ from epicohort.operators.ranking import (
     TOP_DISEASE,
     cohort,
     cohort_size,
+    deduplicated_top_diseases,
     disease_counts,
     top_disease,
     top_diseases,

@@ -116,6 +116,24 @@ def repeated_records(records: DataFrame) -> DataFrame:
     )
 
 
+FIRST_COPY_ORDER = ("received_at", "source_file")
+
+
+def first_landed_copies(patients: DataFrame) -> DataFrame:
+    """One typed row per ``record_id``: its first landed copy (least ``received_at``, then
+    ``source_file``); exact copies count as one.
+
+    Copies that tie on both but differ elsewhere are ordered by the remaining columns in table
+    order (NULL first), so the choice never depends on the input layout. Planned as a ``min``
+    of one struct per record, so the shuffle carries one partial row per record and task, and a
+    record landing many times costs no more than one landing once.
+    """
+    rest = [c for c in patients.columns if c != "record_id" and c not in FIRST_COPY_ORDER]
+    row = F.struct(*[F.col(c) for c in (*FIRST_COPY_ORDER, *rest)])
+    firsts = patients.groupBy("record_id").agg(F.min(row).alias("first"))
+    return firsts.select("record_id", "first.*").select(*patients.columns)
+
+
 def landing_file_summary(records: DataFrame) -> DataFrame:
     """One row per landed file: rows, distinct records, time spans and ids also seen elsewhere.
 

@@ -120,3 +120,15 @@ def cohort_size(patients: DataFrame, disease=TOP_DISEASE) -> DataFrame:
         return top.select("disease", n.cast("bigint").alias("total_patients"))
     n = cohort(patients, disease).agg(F.count(F.lit(1)).alias("total_patients"))
     return n.select(F.lit(disease).cast("string").alias("disease"), "total_patients")
+
+
+def deduplicated_top_diseases(patients: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` diseases with the most distinct records, each record counted once.
+
+    A record's disease is read from its first landed copy, so re-sent and repeated extracts do
+    not inflate the ranking. Columns: ``rank``, ``disease``, ``patient_count``.
+    """
+    from epicohort.operators.quality import first_landed_copies
+
+    counts = first_landed_copies(patients).groupBy("disease").agg(F.count(F.lit(1)).alias("patient_count"))
+    return rank_counts(counts, k)

@@ -450,6 +450,30 @@ SELECT 'disease', value,
 FROM dis WHERE value NOT IN (SELECT disease_name FROM disease_catalog WHERE disease_name IS NOT NULL)
 """
 
+FIRST_LANDED_COPIES = f"""
+WITH patients AS ({PATIENTS}),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY record_id
+    ORDER BY received_at, source_file, birth_date NULLS FIRST, gender NULLS FIRST, disease NULLS FIRST,
+             subgroup_id NULLS FIRST, region NULLS FIRST, income_level NULLS FIRST,
+             smoking_status NULLS FIRST, bmi NULLS FIRST, comorbidity NULLS FIRST, country NULLS FIRST,
+             recorded_at NULLS FIRST) AS n
+  FROM patients
+)
+SELECT {PATIENT_COLUMNS} FROM ranked WHERE n = 1
+"""
+
+DEDUPLICATED_TOP_DISEASES = f"""
+WITH firsts AS ({FIRST_LANDED_COPIES}),
+counts AS (SELECT disease, count(*) AS patient_count FROM firsts GROUP BY disease)
+SELECT CAST(row_number() OVER (ORDER BY patient_count DESC, disease ASC NULLS LAST) AS INTEGER) AS rank,
+       disease, patient_count
+FROM counts
+ORDER BY patient_count DESC, disease ASC NULLS LAST
+LIMIT 10
+"""
+
 # Report name -> reference SQL, for every report whose result the SQL states exactly.
 BY_REPORT = {
     "load_patients": LOAD_PATIENTS,
@@ -497,4 +521,6 @@ BY_REPORT = {
     "lookup_weight_totals": LOOKUP_WEIGHT_TOTALS,
     "lookup_key_duplicates": LOOKUP_KEY_DUPLICATES,
     "catalog_coverage": CATALOG_COVERAGE,
+    "first_landed_copies": FIRST_LANDED_COPIES,
+    "deduplicated_top_diseases": DEDUPLICATED_TOP_DISEASES,
 }

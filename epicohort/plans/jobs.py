@@ -63,6 +63,14 @@ def top_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_disease(_patients(spark, tables_dir))
 
 
+def deduplicated_top_diseases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.deduplicated_top_diseases(_patients(spark, tables_dir))
+
+
+def first_landed_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.first_landed_copies(_patients(spark, tables_dir))
+
+
 def disease_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.disease_counts(_patients(spark, tables_dir))
 

@@ -19,9 +19,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def keep_first_copy(columns: tuple[str, ...]):
     """State function emitting each key's earliest row once; later rows of the key are dropped.
 
-    Earliest means least ``received_at``, then least ``source_file``. The state only records
-    that the key was seen.
+    Earliest means least ``received_at``, then least ``source_file``, then the remaining
+    columns in order with NULL first. The state only records that the key was seen.
     """
+    order = ["received_at", "source_file", *[c for c in columns if c not in ("record_id", "received_at", "source_file")]]
 
     def emit(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -35,7 +36,7 @@ def keep_first_copy(columns: tuple[str, ...]):
             yield batches[0][list(columns)]
             return
         rows = pd.concat(batches, ignore_index=True)
-        first = rows.sort_values(["received_at", "source_file"], kind="mergesort").head(1)
+        first = rows.sort_values(order, kind="mergesort", na_position="first").head(1)
         yield first[list(columns)]
 
     return emit
