@@ -13,6 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epicohort import __version__
 from epicohort import operators as ops
 from epicohort.plans import reports
 from epicohort.sources import loaders as src
@@ -20,9 +21,13 @@ from epicohort.sources.sinks import shared_dir
 
 
 def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """The stable output folder of ``job`` over ``tables_dir``, under the shared folder."""
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return shared_dir(spark, "epicohort", job, tag)
+    """The stable output folder of ``job`` over ``tables_dir`` for this library version.
+
+    Stable, so a rerun resumes where a stopped run left off; versioned, so a newer build never
+    mistakes tables written by an older one for its own.
+    """
+    key = f"{tables_dir.rstrip('/')}|{__version__}"
+    return shared_dir(spark, "epicohort", job, hashlib.sha1(key.encode()).hexdigest()[:12])
 
 
 def _patients(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Report runs that write tables: the eight top-disease reports, the cohort export, quarantine.
 
 ``run_top_disease_reports`` is the batch entry point of the service. It resolves the top disease
-once, materialises that disease's cohort once in the shared checkpoint folder (so the seven
-cohort reports read a tenth of the data instead of rescanning all of it), and writes each report
-to its own table. A failing report is recorded and the others go on; a rerun after a stop skips
+once, writes that disease's cohort once as a table beside the reports (so the seven cohort
+reports read a tenth of the data instead of rescanning all of it), and writes each report to its
+own table. A failing report is recorded and the others go on; a rerun after a stop skips
 the reports whose tables were already published, and no report table is ever left half written
 (see :mod:`epicohort.sources.sinks`).
 """
@@ -78,8 +78,13 @@ def run_top_disease_reports(patients: DataFrame, groups: DataFrame, out_dir: str
     first = spark.read.parquet(ranking_path).where(F.col("rank") == 1).select("disease").take(1)
     disease = first[0]["disease"] if first else None
 
-    # Cut the lineage once: every cohort report reads this reliable checkpoint, not the source.
-    cohort_rows = cohort(patients, disease).checkpoint(eager=True)
+    # Cut the lineage once: the cohort is published as a Parquet table beside the reports, so
+    # every cohort report reads a tenth of the data, only the columns it needs, and a rerun
+    # (or a retry after lost executors) starts from it instead of the source.
+    cohort_path = _table(out_dir, "_cohort")
+    if not path_exists(spark, cohort_path):
+        publish_table(cohort(patients, disease), cohort_path)
+    cohort_rows = spark.read.schema(patients.schema).parquet(cohort_path)
 
     for name, build in COHORT_REPORTS.items():
         path = _table(out_dir, name)
