@@ -141,3 +141,15 @@ def test_random_split_forecast_repeats(spark):
     second = ops.forecast_counts_random(patients.repartition(5)).collect()
     assert first == second
     assert len(first) == 5
+
+
+def test_random_split_with_every_year_matches_the_closed_form(spark):
+    rows = [(f"{1940 + i % 60}-01-01", "D") for i in range(600)] + [(f"{1990 + i % 7}-02-02", "D") for i in range(90)]
+    patients = spark.createDataFrame(rows, "birth_date string, disease string")
+    mllib = ops.forecast_counts_random(patients, train_fraction=1.0).collect()
+    series = ops.birth_year_counts(patients)
+    coefficients = ridge_coefficients(series, by=(), keyed_split=False)
+    closed = _predict(coefficients, (), 2025, 5).orderBy("year").collect()
+    assert [r["predicted_count"] for r in mllib] == [r["predicted_count"] for r in closed]
+    for a, b in zip(mllib, closed):
+        assert a["predicted_value"] == pytest.approx(b["predicted_value"], rel=1e-9)

@@ -128,3 +128,13 @@ def test_quarantine_split_writes_both_tables(spark, scratch):
     total = records.count()
     assert spark.read.parquet(typed).count() + spark.read.parquet(quarantined).count() == total
     assert spark.read.parquet(quarantined).where("size(reasons) = 0").count() == 0
+
+
+def test_export_reads_back_exactly_the_cohort(spark, scratch):
+    patients = jobs.load_patients(spark, tables_dir("0.001"))
+    exported = reports.export_cohort(patients, os.path.join(scratch, "cohort"))
+    cohort = ops.cohort(patients)
+    assert exported.columns == cohort.columns
+    assert exported.exceptAll(cohort).count() == 0
+    assert cohort.exceptAll(exported).count() == 0
+
