@@ -68,9 +68,14 @@ def age_bands_by_disease(
     return counts.withColumn("prevalence_percentage", share_pct("disease_count", "disease"))
 
 
-def top_disease_age_gender(patients: DataFrame, disease=TOP_DISEASE, as_of_year: int = 2025) -> DataFrame:
-    """Cohort rows per (gender, age); fails if any cohort row has an unreadable birth year."""
-    aged = cohort(patients, disease).select("gender", age_column(as_of_year, "error").alias("age"))
+def top_disease_age_gender(
+    patients: DataFrame, disease=TOP_DISEASE, as_of_year: int = 2025, on_invalid: str = "error"
+) -> DataFrame:
+    """Cohort rows per (gender, age); fails if any cohort row has an unreadable birth year.
+
+    ``on_invalid='null'`` keeps such rows under a NULL age instead.
+    """
+    aged = cohort(patients, disease).select("gender", age_column(as_of_year, on_invalid).alias("age"))
     counts = aged.groupBy("gender", "age").agg(F.count(F.lit(1)).alias("count"))
     return counts.orderBy(F.col("age").asc_nulls_last(), F.col("gender").asc_nulls_last())
 
@@ -80,15 +85,17 @@ def top_disease_age_bands(
     disease=TOP_DISEASE,
     as_of_year: int = 2025,
     edges: tuple[int, ...] = DEFAULT_AGE_EDGES,
+    on_invalid: str = "error",
 ) -> DataFrame:
     """Cohort rows and their share in each non-empty age band; fails on an unreadable year.
 
-    "Prevalence" here is a band's share of the cohort, not a population rate.
+    "Prevalence" here is a band's share of the cohort, not a population rate. With
+    ``on_invalid='null'`` rows with an unreadable year form a NULL band instead.
     """
-    age = age_column(as_of_year, "error")
+    age = age_column(as_of_year, on_invalid)
     banded = cohort(patients, disease).select("disease", age_band(age, edges).alias("age_group"))
     counts = banded.groupBy("disease", "age_group").agg(F.count(F.lit(1)).alias("disease_count"))
     shares = counts.withColumn("prevalence_percentage", share_pct("disease_count", "disease"))
     return shares.select("age_group", "disease_count", "prevalence_percentage").orderBy(
-        age_band_lower_edge("age_group")
+        age_band_lower_edge("age_group").asc_nulls_last()
     )

@@ -52,12 +52,14 @@ def demographics_by_disease(patients: DataFrame) -> DataFrame:
     return breakdown(patients, by=("disease",))
 
 
-def top_disease_demographics(patients: DataFrame, disease=TOP_DISEASE) -> DataFrame:
-    """The cohort broken down by the four dimensions in one table.
+def top_disease_demographics(
+    patients: DataFrame, disease=TOP_DISEASE, dimensions: Sequence[str] = DEMOGRAPHIC_DIMENSIONS
+) -> DataFrame:
+    """The cohort broken down by each of ``dimensions`` (default: the four) in one table.
 
     Columns: ``dimension``, ``value``, ``patient_count``, ``percentage`` (share of the cohort).
     """
-    rows = breakdown(cohort(patients, disease), by=("disease",))
+    rows = breakdown(cohort(patients, disease), dimensions, by=("disease",))
     return rows.select("dimension", "value", "patient_count", "percentage").orderBy(
         "dimension", F.col("patient_count").desc(), F.col("value").asc_nulls_last()
     )

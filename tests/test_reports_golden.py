@@ -186,3 +186,19 @@ def test_missing_required_column_fails(spark):
     text = "\n".join(",".join(line.split(",")[:-1]) for line in PATIENTS_CSV.strip().split("\n")) + "\n"
     with pytest.raises(ValueError, match="country"):
         load_patients(read_table(spark, write_csv(text, name="patients.csv")))
+
+
+def test_null_age_mode_keeps_unreadable_years(spark):
+    text = PATIENTS_CSV.replace("1945-09-09,M,Alpha", "1945/09/09,M,Alpha")
+    patients = load_patients(read_table(spark, write_csv(text, name="patients.csv")))
+    bands = _rows(ops.top_disease_age_bands(patients, on_invalid="null"), "age_group", "disease_count")
+    assert bands == [("0-19", 2), ("20-39", 3), ("40-59", 2), ("60-79", 2), (None, 1)]
+    ages = _rows(ops.top_disease_age_gender(patients, on_invalid="null"), "gender", "age", "count")
+    assert ("M", None, 1) in ages and sum(c for _, _, c in ages) == 10
+
+
+def test_breakdown_over_chosen_dimensions(patients):
+    rows = _rows(ops.top_disease_demographics(patients, dimensions=("smoking_status",)), "dimension", "value", "patient_count")
+    assert sorted(rows, key=repr) == sorted(
+        [("smoking_status", "Yes", 6), ("smoking_status", "No", 3), ("smoking_status", "yes", 1)], key=repr
+    )
