@@ -24,19 +24,26 @@ def keep_first_copy(columns: tuple[str, ...]):
     """
     order = ["received_at", "source_file", *[c for c in columns if c not in ("record_id", "received_at", "source_file")]]
 
+    def earliest(frame: pd.DataFrame) -> pd.DataFrame:
+        if len(frame) == 1:
+            return frame
+        return frame.sort_values(order, kind="mergesort", na_position="first").head(1)
+
     def emit(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             for _ in frames:
                 pass
             return
-        batches = [f for f in frames if len(f)]
-        state.update((True,))
-        if len(batches) == 1 and len(batches[0]) == 1:
-            # The common case: a record's only copy so far; skip the sort.
-            yield batches[0][list(columns)]
-            return
-        rows = pd.concat(batches, ignore_index=True)
-        first = rows.sort_values(order, kind="mergesort", na_position="first").head(1)
-        yield first[list(columns)]
+        # Keep only the earliest row seen so far: a key with very many rows in one batch never
+        # holds more than one Arrow batch of them in memory.
+        best = None
+        for frame in frames:
+            if not len(frame):
+                continue
+            candidate = earliest(frame)
+            best = candidate if best is None else earliest(pd.concat([best, candidate], ignore_index=True))
+        if best is not None:
+            state.update((True,))
+            yield best[list(columns)]
 
     return emit
