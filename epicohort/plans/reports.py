@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,12 +60,14 @@ def _written_rows(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def run_top_disease_reports(patients: DataFrame, groups: DataFrame, out_dir: str) -> DataFrame:
+def run_top_disease_reports(
+    patients: DataFrame, groups: DataFrame, out_dir: str, parallelism: int = 4
+) -> DataFrame:
     """Run all eight reports for one top disease; write each; return one outcome row per report.
 
     ``status`` is ``'failed'`` when a report's own rule makes it fail (an unreadable cohort birth
     year, no forecast training rows), else ``'ok'``; ``rows_written`` is the row count of the
-    published table, NULL when failed.
+    published table, NULL when failed. Up to ``parallelism`` reports run at once.
     """
     spark = patients.sparkSession
     outcomes: list[tuple[str, str, int | None]] = []
@@ -86,17 +89,20 @@ def run_top_disease_reports(patients: DataFrame, groups: DataFrame, out_dir: str
         publish_table(cohort(patients, disease), cohort_path)
     cohort_rows = spark.read.schema(patients.schema).parquet(cohort_path)
 
-    for name, build in COHORT_REPORTS.items():
+    def run(name: str) -> tuple[str, str, int | None]:
         path = _table(out_dir, name)
         if path_exists(spark, path):
-            outcomes.append((name, "ok", _written_rows(spark, path)))
-            continue
+            return name, "ok", _written_rows(spark, path)
         try:
-            rows = publish_table(build(cohort_rows, groups, disease), path)
-            outcomes.append((name, "ok", rows))
+            return name, "ok", publish_table(COHORT_REPORTS[name](cohort_rows, groups, disease), path)
         except Exception as err:
             log.warning("report %s failed: %s", name, str(err).splitlines()[0] if str(err) else err)
-            outcomes.append((name, "failed", None))
+            return name, "failed", None
+
+    # The cohort reports are independent Spark jobs over the same small table; submitting them
+    # together keeps the cluster busy instead of waiting on each report's last tasks.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        outcomes.extend(pool.map(run, COHORT_REPORTS))
 
     result = spark.createDataFrame(outcomes, OUTCOME_DDL)
     replace_table(result.coalesce(1), _table(out_dir, "_outcomes"))
