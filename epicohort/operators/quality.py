@@ -66,31 +66,41 @@ def patient_quality_profile(records: DataFrame, columns: tuple[str, ...] = PATIE
 QUARANTINE_REASONS = ("bad_birth_year", "bad_bmi", "bad_comorbidity", "missing_disease")
 
 
-def quarantine_reasons(records: DataFrame) -> Column:
-    """Ordered list of reason codes for a raw record; empty when the row is usable."""
-    checks = [
+def _quarantine_checks() -> list[tuple[str, Column]]:
+    return [
         ("bad_birth_year", age_year("patient_birth_date").isNull()),
         ("bad_bmi", F.col("bmi").isNotNull() & lenient_double("bmi").isNull()),
         ("bad_comorbidity", F.col("comorbidity").isNotNull() & lenient_int("comorbidity").isNull()),
         ("missing_disease", F.col("disease_name").isNull()),
     ]
+
+
+def quarantine_reasons(records: DataFrame) -> Column:
+    """Ordered list of reason codes for a raw record; empty when the row is usable."""
     # Joining the matching codes skips the others; splitting gives the list back. Both stay in
     # generated code, unlike a lambda filter over an array.
-    joined = F.concat_ws(",", *[F.when(test, F.lit(code)) for code, test in checks])
+    joined = F.concat_ws(",", *[F.when(test, F.lit(code)) for code, test in _quarantine_checks()])
     return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
+def needs_quarantine() -> Column:
+    """Whether a raw record has at least one quarantine reason (cheaper than building the list)."""
+    flag = F.lit(False)
+    for _, test in _quarantine_checks():
+        flag = flag | test
+    return flag
+
+
 def patient_quarantine(records: DataFrame) -> DataFrame:
     """Raw rows that cannot be typed or used, with ``record_id``, ``source_file`` and ``reasons``."""
-    flagged = records.select("record_id", "source_file", quarantine_reasons(records).alias("reasons"))
-    return flagged.where(F.size("reasons") > 0)
+    flagged = records.where(needs_quarantine())
+    return flagged.select("record_id", "source_file", quarantine_reasons(flagged).alias("reasons"))
 
 
 def split_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The raw rows without reasons and the raw rows with them (plus a ``reasons`` column)."""
-    tagged = records.withColumn("reasons", quarantine_reasons(records))
-    clean = tagged.where(F.size("reasons") == 0).drop("reasons")
-    quarantined = tagged.where(F.size("reasons") > 0)
+    clean = records.where(~needs_quarantine())
+    quarantined = records.where(needs_quarantine()).withColumn("reasons", quarantine_reasons(records))
     return clean, quarantined
 
 
