@@ -59,13 +59,18 @@ def publish_table(
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(staging)
-    rows = spark.read.format(fmt).load(staging).count()
     fs, src = _fs_path(spark, staging)
     _, dst = _fs_path(spark, path)
-    if not fs.rename(src, dst):
-        fs.delete(src, True)
-        raise OSError(f"could not publish {path}")
+    try:
+        writer.save(staging)
+        rows = spark.read.format(fmt).load(staging).count()
+        if not fs.rename(src, dst):
+            raise OSError(f"could not publish {path}")
+    except Exception:
+        # The staging folder was created by this call; nothing else refers to it.
+        if fs.exists(src):
+            fs.delete(src, True)
+        raise
     return rows
 
 
