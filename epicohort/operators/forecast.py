@@ -163,16 +163,18 @@ def forecast_counts_random(
 ) -> DataFrame:
     """The cohort's forecast from MLlib's ridge regression on a seeded random split of years.
 
-    The series is bounded (one row per distinct four-character year), so it is gathered into a
-    single year-sorted partition before splitting; that makes the seeded split repeat whatever
-    the input layout. The held-out part is not used. Fitting is an action; scoring stays lazy.
+    The series is bounded (one row per distinct four-character year), so once fully aggregated it
+    is moved into a single year-sorted partition before splitting; that makes the seeded split
+    repeat whatever the input layout. (A ``repartition``, not a ``coalesce``: the aggregation
+    itself stays parallel.) The held-out part is not used. Fitting is an action; scoring stays
+    lazy.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
     series = birth_year_series(cohort(patients, disease), by=())
     assembler = VectorAssembler(inputCols=["year"], outputCol="features", handleInvalid="skip")
-    ordered = series.coalesce(1).sortWithinPartitions("year")
+    ordered = series.repartition(1).sortWithinPartitions("year")
     data = assembler.transform(ordered).select("features", F.col("patient_count").cast("double").alias("label"))
     # The fit runs several actions over the split; keep the few series rows instead of rescanning
     # the patients for each of them.

@@ -22,7 +22,8 @@ def keep_first_copy(columns: tuple[str, ...]):
     Earliest means least ``received_at``, then least ``source_file``, then the remaining
     columns in order with NULL first. The state only records that the key was seen.
     """
-    order = ["received_at", "source_file", *[c for c in columns if c not in ("record_id", "received_at", "source_file")]]
+    first_keys = ("received_at", "source_file")
+    order = [*first_keys, *[c for c in columns if c != "record_id" and c not in first_keys]]
 
     def earliest(frame: pd.DataFrame) -> pd.DataFrame:
         if len(frame) == 1:
