@@ -5,6 +5,9 @@ Each job takes ``(spark, tables_dir)``, where ``tables_dir`` holds ``patient_rec
 the report as a lazy DataFrame. Jobs that publish tables write under the session's shared
 checkpoint folder (``spark.checkpoint.dir``), in a folder fixed by the job and its input, so a
 rerun after a stop finds what was already written.
+
+What each report computes, and why, is documented on the operator of the same name in
+:mod:`epicohort.operators`; these functions only wire it to the tables.
 """
 
 from __future__ import annotations
@@ -298,10 +301,16 @@ def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_top_disease_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All eight top-disease reports, each published as a table under ``out_dir``.
+
+    Reports already published there are skipped, so pass a fresh folder (for example one per
+    day) to recompute after the input has changed.
+    """
     out = out_dir or output_dir(spark, "top_disease_reports", tables_dir)
     return reports.run_top_disease_reports(_patients(spark, tables_dir), _groups(spark, tables_dir), out)
 
 
 def export_top_disease_cohort(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The top disease's rows written partitioned by country (replacing earlier contents), read back."""
     out = out_dir or output_dir(spark, "top_disease_cohort", tables_dir)
     return reports.export_cohort(_patients(spark, tables_dir), out)
