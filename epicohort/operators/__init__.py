@@ -56,6 +56,7 @@ from epicohort.operators.quality import (
     landing_file_summary,
     lookup_key_duplicates,
     lookup_weight_totals,
+    normalised_disease_counts,
     patient_quality_profile,
     patient_quarantine,
     repeated_records,
@@ -68,6 +69,7 @@ from epicohort.operators.ranking import (
     cohort_size,
     deduplicated_top_diseases,
     disease_counts,
+    monthly_recorded_counts_by_disease,
     top_disease,
     top_diseases,
     top_diseases_within,

@@ -212,6 +212,21 @@ def disease_name_variants(patients: DataFrame) -> DataFrame:
     )
 
 
+def normalised_disease_counts(patients: DataFrame) -> DataFrame:
+    """Rows per normalised disease name (NFC, stripped, lower case), name variants folded together.
+
+    NULL names form their own row. Columns: ``normalised_name``, ``name_variants`` (distinct
+    exact names folded into it), ``patient_count``. Counting happens on exact names first, so the
+    normalising UDF runs once per distinct name.
+    """
+    names = patients.groupBy("disease").agg(F.count(F.lit(1)).alias("n"))
+    folded = names.withColumn("normalised_name", normalised_name("disease"))
+    return folded.groupBy("normalised_name").agg(
+        F.count("disease").alias("name_variants"),
+        F.sum("n").cast("bigint").alias("patient_count"),
+    )
+
+
 def lookup_weight_totals(groups: DataFrame) -> DataFrame:
     """Per lookup disease: rows, NULL weights, the sum of weights, and distinct subgroups."""
     return groups.groupBy("disease").agg(

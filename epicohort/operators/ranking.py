@@ -132,3 +132,33 @@ def deduplicated_top_diseases(patients: DataFrame, k: int = 10) -> DataFrame:
 
     counts = first_landed_copies(patients).groupBy("disease").agg(F.count(F.lit(1)).alias("patient_count"))
     return rank_counts(counts, k)
+
+
+def monthly_recorded_counts_by_disease(patients: DataFrame) -> DataFrame:
+    """Rows per disease and UTC recording month, with the change from the calendar month before.
+
+    A month without rows for the disease counts as 0 when it is the month before; months are
+    not filled otherwise. Both sides of the comparison are aggregated rows, so the self join
+    never sees a record. Columns: ``disease``, ``recorded_month`` (first day), ``patient_count``,
+    ``previous_month_count``, ``change``.
+    """
+    from epicohort.functions.casts import utc_date
+
+    month = F.trunc(utc_date("recorded_at"), "month").alias("recorded_month")
+    counts = patients.groupBy("disease", month).agg(F.count(F.lit(1)).alias("patient_count"))
+    before = counts.select(
+        F.col("disease").alias("prev_disease"),
+        F.add_months("recorded_month", 1).alias("next_month"),
+        F.col("patient_count").alias("prev_count"),
+    )
+    cond = counts["disease"].eqNullSafe(before["prev_disease"]) & (counts["recorded_month"] == before["next_month"])
+    joined = counts.join(before, cond, "left")
+    previous = F.coalesce("prev_count", F.lit(0)).cast("bigint")
+    return joined.select(
+        "disease",
+        "recorded_month",
+        "patient_count",
+        previous.alias("previous_month_count"),
+        (F.col("patient_count") - previous).alias("change"),
+    )
+

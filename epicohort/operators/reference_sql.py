@@ -474,6 +474,32 @@ ORDER BY patient_count DESC, disease ASC NULLS LAST
 LIMIT 10
 """
 
+NORMALISED_DISEASE_COUNTS = """
+WITH names AS (
+  SELECT disease_name, count(*) AS n,
+         lower(regexp_replace(nfc_normalize(disease_name), '^\\s+|\\s+$', '', 'g')) AS normalised_name
+  FROM patient_records GROUP BY disease_name
+)
+SELECT normalised_name, count(disease_name) AS name_variants, CAST(sum(n) AS BIGINT) AS patient_count
+FROM names GROUP BY normalised_name
+"""
+
+MONTHLY_RECORDED_COUNTS_BY_DISEASE = """
+WITH counts AS (
+  SELECT disease_name AS disease,
+         CAST(date_trunc('month', recorded_at AT TIME ZONE 'UTC') AS DATE) AS recorded_month,
+         count(*) AS patient_count
+  FROM patient_records GROUP BY 1, 2
+)
+SELECT c.disease, c.recorded_month, c.patient_count,
+       CAST(coalesce(p.patient_count, 0) AS BIGINT) AS previous_month_count,
+       c.patient_count - coalesce(p.patient_count, 0) AS change
+FROM counts c
+LEFT JOIN counts p
+  ON p.disease IS NOT DISTINCT FROM c.disease
+ AND p.recorded_month = CAST(c.recorded_month - INTERVAL 1 MONTH AS DATE)
+"""
+
 # Report name -> reference SQL, for every report whose result the SQL states exactly.
 BY_REPORT = {
     "load_patients": LOAD_PATIENTS,
@@ -523,4 +549,6 @@ BY_REPORT = {
     "catalog_coverage": CATALOG_COVERAGE,
     "first_landed_copies": FIRST_LANDED_COPIES,
     "deduplicated_top_diseases": DEDUPLICATED_TOP_DISEASES,
+    "normalised_disease_counts": NORMALISED_DISEASE_COUNTS,
+    "monthly_recorded_counts_by_disease": MONTHLY_RECORDED_COUNTS_BY_DISEASE,
 }

@@ -79,6 +79,14 @@ def first_landed_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.first_landed_copies(_patients(spark, tables_dir))
 
 
+def normalised_disease_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.normalised_disease_counts(_patients(spark, tables_dir))
+
+
+def monthly_recorded_counts_by_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.monthly_recorded_counts_by_disease(_patients(spark, tables_dir))
+
+
 def disease_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.disease_counts(_patients(spark, tables_dir))
 
