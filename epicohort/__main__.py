@@ -1,7 +1,8 @@
 """Command line: run one report, or the full top-disease report run, over a folder of tables.
 
-    spark-submit --py-files epicohort.zip -m epicohort reports --tables /data/cohort --out /reports/run-1
+    python -m epicohort reports --tables /data/cohort --out /reports/run-1
     python -m epicohort report top_diseases --tables /data/cohort --out /tables/top_diseases
+    spark-submit --py-files epicohort.zip epicohort/__main__.py reports --tables ... --out ...
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings are whatever
 ``spark-submit`` or ``spark-defaults.conf`` provide.
