@@ -1,4 +1,4 @@
-"""Column contracts of the raw extracts and of the typed tables built from them."""
+"""Column layouts of the raw extracts and of the typed tables built from them."""
 
 from __future__ import annotations
 
@@ -75,7 +75,7 @@ DISEASE_CATALOG_SOURCE_COLUMNS = ("subgrp_id", "disease_id", "disease_name")
 
 
 class MissingColumnsError(ValueError):
-    """A source lacks columns its contract requires."""
+    """A source lacks columns that its loader requires."""
 
     def __init__(self, source: str, missing: list[str]):
         self.source = source

@@ -94,7 +94,7 @@ def load_disease_groups(raw: DataFrame) -> DataFrame:
 
     ``weight`` is the stripped text read as a decimal number, else NULL. Repeated rows and
     repeated (disease, subgroup) pairs stay; weights are not normalised; ``risk_factor`` is not
-    split. Extra source columns pass through after the contract columns.
+    split. Extra source columns pass through after the typed columns.
     """
     require_columns(raw, DISEASE_GROUP_SOURCE_COLUMNS, "disease groups")
     extra = [F.col(c) for c in raw.columns if c not in DISEASE_GROUP_SOURCE_COLUMNS]
