@@ -54,6 +54,8 @@ RAW_PATIENT_DDL = (
     "source_file string"
 )
 
+RAW_PATIENT_COLUMN_NAMES = ("record_id", *PATIENT_SOURCE_COLUMNS, "recorded_at", "received_at", "source_file")
+
 # Demographic dimensions of the breakdown reports, in report order.
 DEMOGRAPHIC_DIMENSIONS = ("country", "region", "income_level", "gender")
 

@@ -12,9 +12,10 @@ from epicohort.streaming.jobs import (
     stream_top_diseases,
     stream_watermarked_daily_counts,
 )
-from epicohort.streaming.source import landed_patients, landed_records
+from epicohort.streaming.source import landed_csv_records, landed_patients, landed_records
 
 __all__ = [
+    "landed_csv_records",
     "landed_patients",
     "landed_records",
     "stream_age_bands_by_disease",

@@ -7,9 +7,11 @@ every micro-batch, replace their table with the current result; the reports that
 disease keep counts for every disease, so the top disease may change while the stream runs and
 the table always describes the current one.
 
-Every job takes the landing folder, the output table path, a checkpoint folder (default: one per
-job under ``spark.checkpoint.dir``) and ``files_per_trigger`` (landed files per micro-batch; raise
-it where many files land per trigger interval), and returns the started ``StreamingQuery``. By default
+Every job takes the landing (a folder of Parquet extract files, or any streaming DataFrame of raw
+records such as :func:`epicohort.streaming.source.landed_csv_records`), the output table path, a
+checkpoint folder (default: one per job under ``spark.checkpoint.dir``) and ``files_per_trigger``
+(landed files per micro-batch; raise it where many files land per trigger interval), and returns
+the started ``StreamingQuery``. By default
 the query processes whatever has landed and stops (``availableNow``); pass
 ``processing_time='1 minute'`` to keep it running.
 """
@@ -26,7 +28,7 @@ from epicohort.functions.shares import share_pct
 from epicohort.operators.age import age_column
 from epicohort.operators.ranking import rank_counts
 from epicohort.operators.risk import SEGMENT_KEYS, high_risk
-from epicohort.schema import DEMOGRAPHIC_DIMENSIONS, RAW_PATIENT_DDL
+from epicohort.schema import DEMOGRAPHIC_DIMENSIONS, RAW_PATIENT_COLUMN_NAMES, RAW_PATIENT_DDL
 from epicohort.sources.loaders import load_patients
 from epicohort.streaming.source import checkpoint_location, landed_patients, landed_records, snapshot_writer, start
 from epicohort.streaming.state import keep_first_copy
@@ -39,14 +41,14 @@ def _top_of(totals: DataFrame) -> DataFrame:
 
 def stream_load_patients(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str | DataFrame,
     out_path: str,
     checkpoint_dir: str | None = None,
     files_per_trigger: int = 1,
     **trigger,
 ) -> StreamingQuery:
     """Append every landed row, typed, to the patient table; a late row is still loaded."""
-    rows = landed_patients(spark, landing_dir, files_per_trigger)
+    rows = landed_patients(spark, landing, files_per_trigger)
     writer = rows.writeStream.format("parquet").outputMode("append")
     ckpt = checkpoint_location(spark, "load_patients", checkpoint_dir)
     return start(writer, checkpoint=ckpt, query_name="stream_load_patients", path=out_path, **trigger)
@@ -54,7 +56,7 @@ def stream_load_patients(
 
 def stream_late_records(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str | DataFrame,
     out_path: str,
     checkpoint_dir: str | None = None,
     files_per_trigger: int = 1,
@@ -64,7 +66,7 @@ def stream_late_records(
     """Append rows that landed more than ``max_delay_hours`` after they were recorded."""
     delay = hours_between("recorded_at", "received_at")
     late = (
-        landed_patients(spark, landing_dir, files_per_trigger)
+        landed_patients(spark, landing, files_per_trigger)
         .select("record_id", "source_file", "recorded_at", "received_at", delay.alias("delay_hours"))
         .where(F.col("delay_hours") > F.lit(float(max_delay_hours)))
     )
@@ -75,7 +77,7 @@ def stream_late_records(
 
 def stream_dedup_records(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str | DataFrame,
     out_path: str,
     checkpoint_dir: str | None = None,
     files_per_trigger: int = 1,
@@ -89,9 +91,9 @@ def stream_dedup_records(
     """
     # The state step sees the raw text rows and typing happens after it: a NaN BMI would not
     # survive the trip through pandas as a double (it would come back as NULL), its text does.
-    raw = landed_records(spark, landing_dir, files_per_trigger)
+    raw = landed_records(spark, landing, files_per_trigger).select(*RAW_PATIENT_COLUMN_NAMES)
     first = raw.groupBy("record_id").applyInPandasWithState(
-        keep_first_copy(tuple(raw.columns)),
+        keep_first_copy(RAW_PATIENT_COLUMN_NAMES),
         outputStructType=RAW_PATIENT_DDL,
         stateStructType="seen boolean",
         outputMode="append",
@@ -112,21 +114,21 @@ def _complete(
 
 def stream_disease_counts(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str | DataFrame,
     out_path: str,
     checkpoint_dir: str | None = None,
     files_per_trigger: int = 1,
     **trigger,
 ) -> StreamingQuery:
     """Keep the rows-per-disease table current: ``disease``, ``patient_count``."""
-    rows = landed_patients(spark, landing_dir, files_per_trigger)
+    rows = landed_patients(spark, landing, files_per_trigger)
     counts = rows.groupBy("disease").agg(F.count(F.lit(1)).alias("patient_count"))
     return _complete(spark, counts, lambda b: b, out_path, "disease_counts", checkpoint_dir, **trigger)
 
 
 def stream_top_diseases(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str | DataFrame,
     out_path: str,
     checkpoint_dir: str | None = None,
     files_per_trigger: int = 1,
@@ -134,14 +136,14 @@ def stream_top_diseases(
     **trigger,
 ) -> StreamingQuery:
     """Keep the top ``k`` diseases current: ``rank``, ``disease``, ``patient_count``."""
-    rows = landed_patients(spark, landing_dir, files_per_trigger)
+    rows = landed_patients(spark, landing, files_per_trigger)
     counts = rows.groupBy("disease").agg(F.count(F.lit(1)).alias("patient_count"))
     return _complete(spark, counts, lambda b: rank_counts(b, k), out_path, "top_diseases", checkpoint_dir, **trigger)
 
 
 def stream_daily_recorded_counts(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str | DataFrame,
     out_path: str,
     checkpoint_dir: str | None = None,
     files_per_trigger: int = 1,
@@ -149,7 +151,7 @@ def stream_daily_recorded_counts(
 ) -> StreamingQuery:
     """Rows per (UTC recording day, disease); late rows update past days however late."""
     counts = (
-        landed_patients(spark, landing_dir, files_per_trigger)
+        landed_patients(spark, landing, files_per_trigger)
         .groupBy(utc_date("recorded_at").alias("recorded_date"), "disease")
         .agg(F.count(F.lit(1)).alias("patient_count"))
     )
@@ -158,7 +160,7 @@ def stream_daily_recorded_counts(
 
 def stream_age_bands_by_disease(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str | DataFrame,
     out_path: str,
     checkpoint_dir: str | None = None,
     files_per_trigger: int = 1,
@@ -166,7 +168,7 @@ def stream_age_bands_by_disease(
 ) -> StreamingQuery:
     """Keep every disease's age-band counts and shares current (NULL band for unreadable years)."""
     counts = (
-        landed_patients(spark, landing_dir, files_per_trigger)
+        landed_patients(spark, landing, files_per_trigger)
         .select("disease", age_band(age_column()).alias("age_group"))
         .groupBy("disease", "age_group")
         .agg(F.count(F.lit(1)).alias("disease_count"))
@@ -180,7 +182,7 @@ def stream_age_bands_by_disease(
 
 def stream_top_disease_demographics(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str | DataFrame,
     out_path: str,
     checkpoint_dir: str | None = None,
     files_per_trigger: int = 1,
@@ -195,7 +197,7 @@ def stream_top_disease_demographics(
         F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in DEMOGRAPHIC_DIMENSIONS])
     )
     counts = (
-        landed_patients(spark, landing_dir, files_per_trigger)
+        landed_patients(spark, landing, files_per_trigger)
         .select("disease", pairs)
         .groupBy("disease", "dimension", "value")
         .agg(F.count(F.lit(1)).alias("patient_count"))
@@ -213,7 +215,7 @@ def stream_top_disease_demographics(
 
 def stream_high_risk_segments(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str | DataFrame,
     out_path: str,
     checkpoint_dir: str | None = None,
     files_per_trigger: int = 1,
@@ -226,7 +228,7 @@ def stream_high_risk_segments(
     """
     hr = F.coalesce(high_risk(), F.lit(False))
     counts = (
-        landed_patients(spark, landing_dir, files_per_trigger)
+        landed_patients(spark, landing, files_per_trigger)
         .groupBy("disease", *SEGMENT_KEYS)
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -251,7 +253,7 @@ def stream_high_risk_segments(
 
 def stream_watermarked_daily_counts(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str | DataFrame,
     out_path: str,
     checkpoint_dir: str | None = None,
     files_per_trigger: int = 1,
@@ -265,7 +267,7 @@ def stream_watermarked_daily_counts(
     by the open days, unlike :func:`stream_daily_recorded_counts`.
     """
     counts = (
-        landed_patients(spark, landing_dir, files_per_trigger)
+        landed_patients(spark, landing, files_per_trigger)
         .withWatermark("recorded_at", lateness)
         .groupBy(F.window("recorded_at", "1 day"), "disease")
         .agg(F.count(F.lit(1)).alias("patient_count"))

@@ -2,34 +2,81 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
-from epicohort.schema import RAW_PATIENT_DDL
+from epicohort.functions.casts import strip_ws
+from epicohort.schema import LANDING_COLUMNS, RAW_PATIENT_DDL
 from epicohort.sources.loaders import load_patients
 from epicohort.sources.sinks import shared_dir
 
 
-def landed_records(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw patient records as a stream of landed Parquet extract files, oldest file first.
+def landed_records(spark: SparkSession, landing: str | DataFrame, files_per_trigger: int = 1) -> DataFrame:
+    """Raw patient records as a stream, oldest landed file first.
 
-    Files are picked up in modification-time order, ``files_per_trigger`` per micro-batch, and the
-    schema is fixed up front (a stream cannot infer it). The source's offsets live in the query's
-    checkpoint, so after a restart every file is read exactly once.
+    ``landing`` is a folder (or glob) of landed Parquet extract files, or any streaming DataFrame
+    of raw records, such as :func:`landed_csv_records` or a message-bus source. Files are picked
+    up in modification-time order, ``files_per_trigger`` per micro-batch, and the schema is fixed
+    up front (a stream cannot infer it). The source's offsets live in the query's checkpoint, so
+    after a restart every file is read exactly once.
     """
+    if isinstance(landing, DataFrame):
+        if not landing.isStreaming:
+            raise ValueError("landing must be a folder or a streaming DataFrame")
+        return landing
     return (
         spark.readStream.schema(RAW_PATIENT_DDL)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", False)
-        .parquet(landing_dir)
+        .parquet(landing)
     )
 
 
-def landed_patients(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def landed_csv_records(
+    spark: SparkSession, landing_dir: str, header: Sequence[str], files_per_trigger: int = 1
+) -> DataFrame:
+    """Raw patient records from headered CSV extract files as they land.
+
+    ``header`` is the extracts' column layout in file order. Spark checks every file's header
+    against it, so a file with other or reordered columns fails instead of being read by
+    position. Values are read as text, with RFC 4180 quoting. Landing metadata that the extract
+    does not carry comes from the file itself: ``source_file`` is its path and ``received_at``
+    its modification time; ``record_id`` and ``recorded_at`` are cast when the extract has them.
+    """
+    schema = StructType([StructField(c, StringType()) for c in header])
+    raw = (
+        spark.readStream.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("latestFirst", False)
+        .csv(landing_dir)
+    )
+
+    def landing_column(name: str, dtype: str, from_file: Column | None) -> Column:
+        if name in header:
+            return strip_ws(F.col(name)).try_cast(dtype).alias(name)
+        return (from_file if from_file is not None else F.lit(None)).cast(dtype).alias(name)
+
+    text = [F.col(c) for c in header if c not in LANDING_COLUMNS]
+    return raw.select(
+        landing_column("record_id", "bigint", None),
+        *text,
+        landing_column("recorded_at", "timestamp", None),
+        landing_column("received_at", "timestamp", F.col("_metadata.file_modification_time")),
+        F.col("source_file") if "source_file" in header else F.col("_metadata.file_path").alias("source_file"),
+    )
+
+
+def landed_patients(spark: SparkSession, landing: str | DataFrame, files_per_trigger: int = 1) -> DataFrame:
     """The landed stream typed as the patient table (same renames and lenient casts as batch)."""
-    return load_patients(landed_records(spark, landing_dir, files_per_trigger))
+    return load_patients(landed_records(spark, landing, files_per_trigger))
 
 
 def checkpoint_location(spark: SparkSession, job: str, checkpoint_dir: str | None) -> str:
