@@ -24,7 +24,11 @@ def _final_plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", sorted(set(BY_REPORT) - {"disease_name_variants", "export_top_disease_cohort"}))
+# Unicode normalisation has no built-in function; those two reports run it once per distinct name.
+WITH_PYTHON = {"disease_name_variants", "normalised_disease_counts", "export_top_disease_cohort"}
+
+
+@pytest.mark.parametrize("name", sorted(set(BY_REPORT) - WITH_PYTHON))
 def test_reports_run_without_python(spark, capsys, name):
     df = getattr(jobs, name)(spark, tables_dir("0.001"))
     capsys.readouterr()
