@@ -24,7 +24,8 @@ def _final_plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-# Unicode normalisation has no built-in function; those two reports run it once per distinct name.
+# Unicode normalisation has no built-in function, so two reports run it once per distinct name;
+# the export writes its folder when the DataFrame is built, so it is left out too.
 WITH_PYTHON = {"disease_name_variants", "normalised_disease_counts", "export_top_disease_cohort"}
 
 
