@@ -143,3 +143,16 @@ def test_export_reads_back_exactly_the_cohort(spark, scratch):
     assert exported.exceptAll(cohort).count() == 0
     assert cohort.exceptAll(exported).count() == 0
 
+
+
+def test_report_run_with_a_null_top_disease(spark, scratch):
+    text = PATIENTS_CSV.replace(",Alpha,", ",,")
+    patients = load_patients(read_table(spark, write_csv(text, name="patients.csv")))
+    groups = load_disease_groups(read_table(spark, write_csv(GROUPS_CSV, name="groups.csv")))
+    out = os.path.join(scratch, "reports")
+    outcome = {r["report"]: (r["status"], r["rows_written"]) for r in reports.run_top_disease_reports(patients, groups, out).collect()}
+    assert outcome["top_diseases"] == ("ok", 3)
+    assert outcome["top_disease_forecast"] == ("failed", None)
+    for name in ("top_disease_causes", "top_disease_age_gender", "top_disease_age_bands", "top_disease_demographics",
+                 "top_disease_risk_factors", "top_disease_high_risk"):
+        assert outcome[name] == ("ok", 0), name
