@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from epicohort.operators import age, attribution, demographics, forecast, risk
 from epicohort.operators.quality import split_quarantine
-from epicohort.operators.ranking import cohort, top_diseases
+from epicohort.operators.ranking import TOP_DISEASE, cohort, top_diseases
 from epicohort.schema import PATIENT_DDL
 from epicohort.sources.loaders import load_patients
 from epicohort.sources.sinks import path_exists, publish_table, replace_table
@@ -109,16 +109,16 @@ def run_top_disease_reports(
     return result
 
 
-def export_cohort(patients: DataFrame, out_path: str, disease=None, partition_col: str = "country") -> DataFrame:
+def export_cohort(
+    patients: DataFrame, out_path: str, disease=TOP_DISEASE, partition_col: str = "country"
+) -> DataFrame:
     """Write the cohort partitioned by ``partition_col`` (replacing earlier contents); read it back.
 
     ``disease`` defaults to the most frequent one. NULL partition values are kept, stored under
     Spark's default-partition folder. The read-back uses the typed patient schema, so partition
     values are not re-inferred as numbers.
     """
-    from epicohort.operators.ranking import TOP_DISEASE
-
-    rows = cohort(patients, TOP_DISEASE if disease is None else disease)
+    rows = cohort(patients, disease)
     # No repartition by the partition column: one country may hold a third of the rows, and
     # funnelling it through one task would stall the write. Each task writes its own files.
     replace_table(rows, out_path, partition_by=[partition_col])
