@@ -50,7 +50,7 @@ def stream_load_patients(
     """Append every landed row, typed, to the patient table; a late row is still loaded."""
     rows = landed_patients(spark, landing, files_per_trigger)
     writer = rows.writeStream.format("parquet").outputMode("append")
-    ckpt = checkpoint_location(spark, "load_patients", checkpoint_dir)
+    ckpt = checkpoint_location(spark, "load_patients", checkpoint_dir, out_path)
     return start(writer, checkpoint=ckpt, query_name="stream_load_patients", path=out_path, **trigger)
 
 
@@ -71,7 +71,7 @@ def stream_late_records(
         .where(F.col("delay_hours") > F.lit(float(max_delay_hours)))
     )
     writer = late.writeStream.format("parquet").outputMode("append")
-    ckpt = checkpoint_location(spark, "late_records", checkpoint_dir)
+    ckpt = checkpoint_location(spark, "late_records", checkpoint_dir, out_path)
     return start(writer, checkpoint=ckpt, query_name="stream_late_records", path=out_path, **trigger)
 
 
@@ -100,7 +100,7 @@ def stream_dedup_records(
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
     writer = load_patients(first).writeStream.format("parquet").outputMode("append")
-    ckpt = checkpoint_location(spark, "dedup_records", checkpoint_dir)
+    ckpt = checkpoint_location(spark, "dedup_records", checkpoint_dir, out_path)
     return start(writer, checkpoint=ckpt, query_name="stream_dedup_records", path=out_path, **trigger)
 
 
@@ -108,7 +108,7 @@ def _complete(
     spark: SparkSession, counts: DataFrame, publish, out_path: str, job: str, checkpoint_dir, **trigger
 ) -> StreamingQuery:
     writer = counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(publish, out_path))
-    ckpt = checkpoint_location(spark, job, checkpoint_dir)
+    ckpt = checkpoint_location(spark, job, checkpoint_dir, out_path)
     return start(writer, checkpoint=ckpt, query_name=f"stream_{job}", **trigger)
 
 
@@ -274,5 +274,5 @@ def stream_watermarked_daily_counts(
         .select(utc_date(F.col("window.start")).alias("recorded_date"), "disease", "patient_count")
     )
     writer = counts.writeStream.format("parquet").outputMode("append")
-    ckpt = checkpoint_location(spark, "watermarked_daily_counts", checkpoint_dir)
+    ckpt = checkpoint_location(spark, "watermarked_daily_counts", checkpoint_dir, out_path)
     return start(writer, checkpoint=ckpt, query_name="stream_watermarked_daily_counts", path=out_path, **trigger)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,9 +80,15 @@ def landed_patients(spark: SparkSession, landing: str | DataFrame, files_per_tri
     return load_patients(landed_records(spark, landing, files_per_trigger))
 
 
-def checkpoint_location(spark: SparkSession, job: str, checkpoint_dir: str | None) -> str:
-    """The given checkpoint folder, or one per job under the session's shared checkpoint folder."""
-    return checkpoint_dir or shared_dir(spark, "epicohort", "streams", job)
+def checkpoint_location(spark: SparkSession, job: str, checkpoint_dir: str | None, out_path: str) -> str:
+    """The given checkpoint folder, or one per (job, output table) under the shared folder.
+
+    Keyed by the output too, so the same job feeding two tables never shares progress.
+    """
+    if checkpoint_dir:
+        return checkpoint_dir
+    tag = hashlib.sha1(out_path.rstrip("/").encode()).hexdigest()[:12]
+    return shared_dir(spark, "epicohort", "streams", job, tag)
 
 
 def start(

@@ -73,3 +73,10 @@ def test_csv_extract_with_other_columns_fails(spark, scratch):
     query = streaming.stream_load_patients(spark, source, f"{scratch}/typed", checkpoint_dir=f"{scratch}/ckpt")
     with pytest.raises(Exception):
         query.awaitTermination()
+
+
+def test_default_checkpoints_are_kept_apart_per_output(spark, landing, scratch):
+    for out in (f"{scratch}/a", f"{scratch}/b"):
+        source = streaming.landed_csv_records(spark, landing, HEADER)
+        streaming.stream_load_patients(spark, source, out).awaitTermination()
+        assert spark.read.parquet(out).count() == 5
