@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -56,14 +57,17 @@ def publish_table(
     if path_exists(spark, path):
         raise FileExistsError(path)
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists").format(fmt)
+    # Rows are counted while they are written, so publishing needs no second pass.
+    observation = Observation()
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    writer = observed.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     fs, src = _fs_path(spark, staging)
     _, dst = _fs_path(spark, path)
     try:
         writer.save(staging)
-        rows = spark.read.format(fmt).load(staging).count()
+        rows = int(observation.get["rows"])
         if not fs.rename(src, dst):
             raise OSError(f"could not publish {path}")
     except Exception:
