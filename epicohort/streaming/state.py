@@ -24,6 +24,7 @@ def keep_first_copy(columns: tuple[str, ...]):
     """
     first_keys = ("received_at", "source_file")
     order = [*first_keys, *[c for c in columns if c != "record_id" and c not in first_keys]]
+    wanted = list(columns)
 
     def earliest(frame: pd.DataFrame) -> pd.DataFrame:
         if len(frame) == 1:
@@ -45,6 +46,6 @@ def keep_first_copy(columns: tuple[str, ...]):
             best = candidate if best is None else earliest(pd.concat([best, candidate], ignore_index=True))
         if best is not None:
             state.update((True,))
-            yield best[list(columns)]
+            yield best if list(best.columns) == wanted else best[wanted]
 
     return emit
