@@ -80,3 +80,8 @@ def test_default_checkpoints_are_kept_apart_per_output(spark, landing, scratch):
         source = streaming.landed_csv_records(spark, landing, HEADER)
         streaming.stream_load_patients(spark, source, out).awaitTermination()
         assert spark.read.parquet(out).count() == 5
+
+
+def test_a_batch_dataframe_is_not_a_landing(spark, scratch):
+    with pytest.raises(ValueError, match="streaming"):
+        streaming.stream_load_patients(spark, spark.range(3), f"{scratch}/typed")
