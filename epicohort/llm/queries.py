@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epicohort.llm.language import held_out, identify_language, language_profiles
+from epicohort.llm.mixing import mix_sources
 from epicohort.llm.tables import read_table
 from epicohort.llm.token_counts import prefix_token_counts
 
@@ -27,3 +29,17 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context window."""
     counts = prefix_token_counts(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document; a fifth of them is never learnt from."""
+    docs = read_table(spark, tables_dir, "documents")
+    known = language_profiles(docs.where(~held_out()))
+    found = identify_language(docs.select("doc_id", "text"), known)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix by source weights takes."""
+    mixed = mix_sources(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
