@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epicohort.llm.byte_bpe import decode, encode
 from epicohort.llm.language import held_out, identify_language, language_profiles
 from epicohort.llm.mixing import mix_sources
 from epicohort.llm.tables import read_table
@@ -43,3 +44,15 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     mixed = mix_sources(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    found = decode(encode(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
