@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from epicohort.llm.byte_bpe import decode, encode
 from epicohort.llm.language import held_out, identify_language, language_profiles
 from epicohort.llm.mixing import mix_sources
+from epicohort.llm.near_duplicates import near_duplicates
 from epicohort.llm.tables import read_table
 from epicohort.llm.token_counts import prefix_token_counts
 
@@ -56,3 +57,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, and which one of each group stays."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
