@@ -8,16 +8,22 @@ environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epicohort.llm.byte_bpe import decode, encode
+from epicohort.llm.embedding_links import embedding_links
 from epicohort.llm.language import held_out, identify_language, language_profiles
+from epicohort.llm.license_scan import license_notices
+from epicohort.llm.main_text import main_text
 from epicohort.llm.mixing import mix_sources
 from epicohort.llm.near_duplicates import near_duplicates
 from epicohort.llm.tables import read_table
 from epicohort.llm.token_counts import prefix_token_counts
+from epicohort.llm.warc import read_warc, write_warc
+from epicohort.sources.sinks import shared_dir
 
 #: Tokens of the context window that texts are checked against.
 CONTEXT_TOKENS = 2048
@@ -62,3 +68,25 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and which one of each group stays."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The license notices in all documents."""
+    return license_notices(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records that are read back."""
+    folder = shared_dir(spark, "epicohort", "llm", f"warc-{uuid.uuid4().hex}")
+    write_warc(read_table(spark, tables_dir, "pages"), folder, date="2025-01-01T00:00:00Z")
+    return read_warc(spark, folder).select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings."""
+    return embedding_links(read_table(spark, tables_dir, "embeddings"))
