@@ -153,7 +153,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     the full payload, ``refers_to`` and ``payload``, which is null for revisits. Every block is checked
     against its digest.
     """
-    files = spark.read.parquet(f"{folder}/manifest").select("name").repartition("name")
+    files = spark.read.parquet(f"{folder}/manifest").select("name")
+    files = files.repartition(min(files.count(), 10_000) or 1, "name")  # a fixed number: one small row is much work
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _store(folder)
