@@ -41,64 +41,84 @@ def _encoder(lines: bytes):
     return tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})  # a word is one piece
 
 
+def _squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + (pa.Codec("zstd", compression_level=5).compress(data, asbytes=True) if data else b"")
+
+
+def _expand(data: bytes) -> bytes:
+    size = int.from_bytes(data[:8], "little")
+    return pa.decompress(data[8:], decompressed_size=size, codec="zstd", asbytes=True) if size else b""
+
+
 def _pack(numbers: np.ndarray) -> bytes:
-    """Small 32-bit integers, compressed; like bytes stand together."""
-    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    return len(numbers).to_bytes(4, "little") + (pa.compress(planes, codec="zstd", asbytes=True) if planes else b"")
+    """Small 32-bit integers, compressed; their bytes of like weight stand together."""
+    return _squeeze(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    size = int.from_bytes(packed[:4], "little")
-    if not size:
-        return np.zeros(0, dtype=np.int32)
-    planes = pa.decompress(packed[4:], decompressed_size=4 * size, codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(4, size).T).view("<i4").ravel()
+    return np.ascontiguousarray(np.frombuffer(_expand(packed), dtype=np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
+def _mark_new(places: np.ndarray, known: int) -> np.ndarray:
+    """Places in a dictionary that had ``known`` words before: 0 where a new word comes in, else 1 more.
+
+    New words come in order, so the zeros tell enough, and they compress much better.
+    """
+    before = np.maximum.accumulate(np.concatenate([[known - 1], places]))[:-1]
+    return np.where(places > before, 0, places + 1)
+
+
+def _unmark(marked: np.ndarray, known: int) -> np.ndarray:
+    new = marked == 0
+    return np.where(new, known - 1 + np.cumsum(new), marked - 1)
 
 
 def _explode(rows: DataFrame, shares: int) -> DataFrame:
-    """Each document's words as places in its block's dictionary, and the dictionaries in shares.
+    """Texts as places in their block's dictionary of distinct words, and the dictionaries.
 
-    A dictionary's words are spread over ``shares`` rows by a hash; the row with share -1 has the
-    dictionary's order in those rows.
+    Rows with a null ``share`` hold documents: their keys, and the places and number of their
+    words, after the size of the dictionary up to there.
+    A dictionary's words are spread over shares by a hash, each a row with the words' bytes and
+    lengths; the row with share -1 has the order in which the shares list the dictionary.
     """
-    kind = rows.schema["_key"].dataType.simpleString()
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
         words_of = regex.compile(PATTERN).findall
-        number, size, places = 0, 0, {}
+        number, size, dictionary, key_type = 0, 0, {}, None
         part = TaskContext.get().partitionId()
 
-        def dictionary() -> pa.RecordBatch:
-            split: list[list[str]] = [[] for _ in range(shares)]
-            order: list[list[int]] = [[] for _ in range(shares)]
-            for i, word in enumerate(places):
-                share = crc32(word.encode()) % shares
-                split[share].append(word)
-                order[share].append(i)
-            used = [s for s in range(shares) if split[s]]
-            return row([None] * (len(used) + 1), [-1, *used], [_pack(np.array([i for s in used for i in order[s]], dtype=np.int32)), *[None] * len(used)], [None, *[split[s] for s in used]])
-
-        def row(keys, share, packed, words) -> pa.RecordBatch:
-            keys = keys if isinstance(keys, pa.Array) else pa.array(keys, type=key_type)
-            return pa.RecordBatch.from_arrays([pa.array([f"{part}-{number}"] * len(share)), keys, pa.array(share, type=pa.int32()), pa.array(packed, type=pa.binary()), pa.array(words, type=pa.list_(pa.string()))], names=["block", "key", "share", "places", "words"])
-
-        key_type = None
+        def row(share: int | None, keys: pa.Array | None, data: bytes, sizes: bytes) -> pa.RecordBatch:
+            keys = pa.array([None], type=pa.list_(key_type)) if keys is None else pa.ListArray.from_arrays(pa.array([0, len(keys)], type=pa.int32()), keys)
+            return pa.RecordBatch.from_arrays([pa.array([f"{part}-{number}"]), pa.array([share], type=pa.int32()), keys, pa.array([data]), pa.array([sizes])], names=["block", "share", "keys", "data", "sizes"])
+
+        def close() -> Iterator[pa.RecordBatch]:
+            split: list[list[tuple[bytes, int]]] = [[] for _ in range(shares)]
+            for word, place in dictionary.items():
+                split[crc32(data := word.encode()) % shares].append((data, place))
+            order = []
+            for share, words in enumerate(split):
+                if words:
+                    words.sort()  # like beginnings side by side compress well
+                    order += [place for _, place in words]
+                    yield row(share, None, _squeeze(b"".join(w for w, _ in words)), _pack(np.array([len(w) for w, _ in words])))
+            yield row(-1, None, _pack(np.array(order)), b"")
+
         for batch in steps(batches, "_text"):
             key_type = batch.schema.field("_key").type
-            packed = []
-            for text in batch.column("_text").to_pylist():
-                packed.append(_pack(np.array([places.setdefault(w, len(places)) for w in words_of(text or "")], dtype=np.int32)))
-                size += len(text or "")
-            yield row(batch.column("_key"), [None] * len(packed), packed, [None] * len(packed))
+            known = len(dictionary)
+            places = [[dictionary.setdefault(w, len(dictionary)) for w in words_of(t or "")] for t in batch.column("_text").to_pylist()]
+            yield row(None, batch.column("_key"), _pack(_mark_new(np.array([i for p in places for i in p], dtype=np.int64), known)), _pack(np.array([known, *map(len, places)])))
+            size += batch.column("_text").nbytes
             if size >= BLOCK_BYTES:
-                yield dictionary()
-                number, size, places = number + 1, 0, {}
-        if places:
-            yield dictionary()
+                yield from close()
+                number, size, dictionary = number + 1, 0, {}
+        if dictionary:
+            yield from close()
 
-    return rows.mapInArrow(explode, f"block string, key {kind}, share int, places binary, words array<string>")
+    kind = rows.schema["_key"].dataType.simpleString()
+    return rows.mapInArrow(explode, f"block string, share int, keys array<{kind}>, data binary, sizes binary")
 
 
 def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -117,45 +137,48 @@ def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "te
     def encode_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known, share = _encoder(ranks.value), {}, None
         for batch in batches:
-            for block, own, words in zip(*(batch.column(c).to_pylist() for c in ("block", "share", "words"))):
+            for block, own, data, sizes in zip(*(batch.column(c).to_pylist() for c in ("block", "share", "data", "sizes"))):
                 if own != share or len(known) > REMEMBERED:
                     known, share = {}, own
-                ids = [known[w] if w in known else known.setdefault(w, encoder.encode_ordinary(w)) for w in words]
-                yield pa.record_batch({"block": [block], "share": pa.array([own], type=pa.int32()), "ids": [_pack(np.array([i for x in ids for i in x], dtype=np.int32))], "sizes": [_pack(np.array([len(x) for x in ids], dtype=np.int32))]})
-
-    dictionaries = exploded.where("words IS NOT NULL").select("block", "share", "words").repartition("share").sortWithinPartitions("share")
-    encoded = dictionaries.mapInArrow(encode_words, "block string, share int, ids binary, sizes binary")
-    places = exploded.where("words IS NULL").select("block", "key", "share", "places")
+                data, ends, ids, start = _expand(data), np.cumsum(_unpack(sizes)).tolist(), [], 0
+                for end in ends:
+                    word, start = data[start:end], end
+                    if (found := known.get(word)) is None:
+                        found = known[word] = encoder.encode_ordinary(word.decode())
+                    ids.append(found)
+                yield pa.record_batch({"block": [block], "share": pa.array([own], type=pa.int32()), "data": [_pack(np.array([i for x in ids for i in x]))], "sizes": [_pack(np.array([len(x) for x in ids]))]})
+
+    dictionaries = exploded.where("share >= 0").select("block", "share", "data", "sizes").repartition("share").sortWithinPartitions("share")
+    encoded = dictionaries.mapInArrow(encode_words, "block string, share int, data binary, sizes binary")
     # In each block: the dictionary's order (-1), its encoded shares, then the documents (null).
-    together = places.unionByName(encoded, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("share").asc_nulls_last())
+    together = exploded.where("share IS NULL OR share < 0").unionByName(encoded, allowMissingColumns=True)
+    together = together.repartition("block").sortWithinPartitions("block", F.col("share").asc_nulls_last())
 
     def put_together(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, ids, sizes, ready = None, [], [], None
-        for whole in batches:
-            for start in range(0, whole.num_rows, 1024):
-                batch, keep, out = whole.slice(start, 1024), [], []
-                for i, (share, packed, own, size) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("share", "places", "ids", "sizes")))):
-                    if share == -1:
-                        order, ids, sizes, ready = _unpack(packed), [], [], None
-                    elif share is not None:
-                        ids.append(_unpack(own))
-                        sizes.append(_unpack(size))
-                    else:
-                        at = _unpack(packed)
-                        if len(at) and ready is None:
-                            lengths = np.concatenate(sizes)
-                            begins, counts = np.empty_like(order), np.empty_like(order)
-                            begins[order], counts[order] = np.cumsum(lengths) - lengths, lengths
-                            ready = np.concatenate(ids), begins, counts
-                        if len(at):
-                            flat, begins, counts = ready
-                            n = counts[at]
-                            ends = np.cumsum(n)
-                            at = flat[np.arange(ends[-1]) + np.repeat(begins[at] - (ends - n), n)]
-                        keep.append(i)
-                        out.append(at)
-                if keep:
-                    yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(keep)), list_array(np.concatenate(out), np.array([len(x) for x in out]), pa.int32())], names=["key", "ids"])
+        order, ids, counts, begins = None, [], [], None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                share, keys, data, sizes = (batch.column(c)[i] for c in ("share", "keys", "data", "sizes"))
+                if share.as_py() == -1:
+                    order, ids, counts, begins = _unpack(data.as_py()), [], [], None
+                elif share.is_valid:
+                    ids.append(_unpack(data.as_py()))
+                    counts.append(_unpack(sizes.as_py()))
+                else:
+                    known, *lengths = _unpack(sizes.as_py())
+                    places = _unmark(_unpack(data.as_py()), known)
+                    found = np.zeros(0, dtype=np.int32)
+                    if len(places):
+                        if begins is None:  # the first documents after a dictionary
+                            flat, listed = np.concatenate(ids), np.concatenate(counts)
+                            begins, counts = np.empty(len(order), dtype=np.int64), np.empty(len(order), dtype=np.int64)
+                            begins[order], counts[order] = np.cumsum(listed) - listed, listed
+                        size = counts[places]
+                        ends = np.cumsum(size)
+                        found = flat[np.arange(ends[-1]) + np.repeat(begins[places] - (ends - size), size)]
+                        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(lengths)])]
+                        lengths = np.diff(bounds)
+                    yield pa.RecordBatch.from_arrays([keys.values, list_array(found, lengths, pa.int32())], names=["key", "ids"])
 
     kind = rows.schema["_key"].dataType.simpleString()
     return together.mapInArrow(put_together, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
