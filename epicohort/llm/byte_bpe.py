@@ -42,7 +42,7 @@ def _encoder(lines: bytes):
 
 
 def _squeeze(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + (pa.Codec("zstd", compression_level=5).compress(data, asbytes=True) if data else b"")
+    return len(data).to_bytes(8, "little") + (pa.Codec("zstd", compression_level=12).compress(data, asbytes=True) if data else b"")
 
 
 def _expand(data: bytes) -> bytes:
@@ -51,12 +51,12 @@ def _expand(data: bytes) -> bytes:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Small 32-bit integers, compressed; their bytes of like weight stand together."""
-    return _squeeze(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    """Small 32-bit integers, compressed; their low halves stand before their high ones."""
+    return _squeeze(numbers.astype("<i4").view("<u2").reshape(-1, 2).T.tobytes())
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(_expand(packed), dtype=np.uint8).reshape(4, -1).T).view("<i4").ravel()
+    return np.ascontiguousarray(np.frombuffer(_expand(packed), dtype="<u2").reshape(2, -1).T).view("<i4").ravel()
 
 
 def _mark_new(places: np.ndarray, known: int) -> np.ndarray:
