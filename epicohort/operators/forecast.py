@@ -144,11 +144,12 @@ def forecast_counts_keyed(
     """
     series = birth_year_series(cohort(patients, disease), by=())
     fit = series.where(keyed_training()).agg(*_fit_columns(reg_param))
-    guarded = F.when(
+    # A filter, so that the query fails whichever columns are asked for.
+    trained = F.when(
         F.col("training_rows") == 0,
-        F.raise_error(F.lit("forecast has no training rows: the cohort has no readable birth year")).cast("double"),
-    ).otherwise(F.col("slope"))
-    coefficients = fit.select(guarded.alias("slope"), "intercept")
+        F.raise_error(F.lit("forecast has no training rows: the cohort has no readable birth year")).cast("boolean"),
+    ).otherwise(True)
+    coefficients = fit.where(trained).select("slope", "intercept")
     return _predict(coefficients, (), as_of_year, horizon).orderBy("year")
 
 

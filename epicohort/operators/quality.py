@@ -49,6 +49,10 @@ def patient_quality_profile(records: DataFrame, columns: tuple[str, ...] = PATIE
         F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
     )
     per_value = records.select(pairs).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Every column has its row, also when the table has none.
+    named = F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")
+    none = records.sparkSession.range(1).select(named, F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n"))
+    per_value = per_value.unionByName(none)
     value = F.col("value")
     flags = []
     for c in columns:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epicohort.functions.shares import share_pct
+from epicohort.functions.shares import with_share_of_all
 
 
 class _TopDisease:
@@ -41,7 +41,7 @@ def disease_counts(patients: DataFrame) -> DataFrame:
     Columns: ``disease``, ``patient_count`` bigint, ``share_pct`` double.
     """
     counts = patients.groupBy("disease").agg(F.count(F.lit(1)).alias("patient_count"))
-    return counts.withColumn("share_pct", share_pct("patient_count"))
+    return with_share_of_all(counts, "patient_count", "share_pct")
 
 
 def top_diseases(patients: DataFrame, k: int = 10) -> DataFrame:
@@ -130,7 +130,9 @@ def deduplicated_top_diseases(patients: DataFrame, k: int = 10) -> DataFrame:
     """
     from epicohort.operators.quality import first_landed_copies
 
-    counts = first_landed_copies(patients).groupBy("disease").agg(F.count(F.lit(1)).alias("patient_count"))
+    # These columns decide which copy is the first as far as the disease goes.
+    needed = patients.select("record_id", "received_at", "source_file", "birth_date", "gender", "disease")
+    counts = first_landed_copies(needed).groupBy("disease").agg(F.count(F.lit(1)).alias("patient_count"))
     return rank_counts(counts, k)
 
 
@@ -138,23 +140,17 @@ def monthly_recorded_counts_by_disease(patients: DataFrame) -> DataFrame:
     """Rows per disease and UTC recording month, with the change from the calendar month before.
 
     A month without rows for the disease counts as 0 when it is the month before; months are
-    not filled otherwise. Both sides of the comparison are aggregated rows, so the self join
-    never sees a record. Columns: ``disease``, ``recorded_month`` (first day), ``patient_count``,
+    not filled otherwise. Months are compared after counting, so the patients are read once. Columns: ``disease``, ``recorded_month`` (first day), ``patient_count``,
     ``previous_month_count``, ``change``.
     """
     from epicohort.functions.casts import utc_date
 
     month = F.trunc(utc_date("recorded_at"), "month").alias("recorded_month")
     counts = patients.groupBy("disease", month).agg(F.count(F.lit(1)).alias("patient_count"))
-    before = counts.select(
-        F.col("disease").alias("prev_disease"),
-        F.add_months("recorded_month", 1).alias("next_month"),
-        F.col("patient_count").alias("prev_count"),
-    )
-    cond = counts["disease"].eqNullSafe(before["prev_disease"]) & (counts["recorded_month"] == before["next_month"])
-    joined = counts.join(before, cond, "left")
-    previous = F.coalesce("prev_count", F.lit(0)).cast("bigint")
-    return joined.select(
+    by_month = Window.partitionBy("disease").orderBy("recorded_month")
+    adjacent = F.lag("recorded_month").over(by_month) == F.add_months("recorded_month", -1)
+    previous = F.coalesce(F.when(adjacent, F.lag("patient_count").over(by_month)), F.lit(0)).cast("bigint")
+    return counts.select(
         "disease",
         "recorded_month",
         "patient_count",

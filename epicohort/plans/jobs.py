@@ -20,7 +20,7 @@ from epicohort import __version__
 from epicohort import operators as ops
 from epicohort.plans import reports
 from epicohort.sources import loaders as src
-from epicohort.sources.sinks import shared_dir
+from epicohort.sources.sinks import file_status, path_exists, shared_dir
 
 
 def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -33,6 +33,15 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return shared_dir(spark, "epicohort", job, hashlib.sha1(key.encode()).hexdigest()[:12])
 
 
+def input_version(*tables: DataFrame) -> str:
+    """A short name for the files of ``tables`` as they are now: their paths, sizes and times."""
+    files = []
+    for path in sorted(f for t in tables for f in t.inputFiles()):
+        status = file_status(tables[0].sparkSession, path)
+        files.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:12]
+
+
 def _patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.read_patients(spark, tables_dir)
 
@@ -311,11 +320,18 @@ def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_top_disease_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All eight top-disease reports, each published as a table under ``out_dir``.
 
-    Reports already published there are skipped, so pass a fresh folder (for example one per
-    day) to recompute after the input has changed.
+    Without ``out_dir``, a run that was stopped goes on where it left off; after a finished run, or
+    when the input files have changed, a new folder is filled. In a given ``out_dir``, reports
+    already published are skipped, so pass a fresh folder to recompute.
     """
-    out = out_dir or output_dir(spark, "top_disease_reports", tables_dir)
-    return reports.run_top_disease_reports(_patients(spark, tables_dir), _groups(spark, tables_dir), out)
+    patients, groups = _patients(spark, tables_dir), _groups(spark, tables_dir)
+    if not out_dir:
+        base = f"{output_dir(spark, 'top_disease_reports', tables_dir)}/{input_version(patients, groups)}"
+        run = 0
+        while path_exists(spark, f"{base}-{run}/_outcomes"):
+            run += 1
+        out_dir = f"{base}-{run}"
+    return reports.run_top_disease_reports(patients, groups, out_dir)
 
 
 def export_top_disease_cohort(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

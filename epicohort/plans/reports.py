@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epicohort.operators import age, attribution, demographics, forecast, risk
+from epicohort.operators.forecast import NoTrainingRowsError
 from epicohort.operators.quality import split_quarantine
 from epicohort.operators.ranking import TOP_DISEASE, cohort, top_diseases
 from epicohort.schema import PATIENT_DDL
@@ -60,6 +61,11 @@ def _written_rows(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
+def _fails_by_rule(err: Exception) -> bool:
+    """Whether a report failed because its own rule forbids the data."""
+    return isinstance(err, NoTrainingRowsError) or "USER_RAISED_EXCEPTION" in str(err)
+
+
 def run_top_disease_reports(
     patients: DataFrame, groups: DataFrame, out_dir: str, parallelism: int = 4
 ) -> DataFrame:
@@ -96,6 +102,8 @@ def run_top_disease_reports(
         try:
             return name, "ok", publish_table(COHORT_REPORTS[name](cohort_rows, groups, disease), path)
         except Exception as err:
+            if not _fails_by_rule(err):
+                return name, "error", err
             log.warning("report %s failed: %s", name, str(err).splitlines()[0] if str(err) else err)
             return name, "failed", None
 
@@ -103,6 +111,9 @@ def run_top_disease_reports(
     # together keeps the cluster busy instead of waiting on each report's last tasks.
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         outcomes.extend(pool.map(run, COHORT_REPORTS))
+    for _, status, err in outcomes:
+        if status == "error":  # not the report's fault: the other tables stay, and a rerun goes on from them
+            raise err
 
     result = spark.createDataFrame(outcomes, OUTCOME_DDL)
     replace_table(result.coalesce(1), _table(out_dir, "_outcomes"))

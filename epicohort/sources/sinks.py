@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_status(spark: SparkSession, path: str):
+    """Size and modification time of a file, as its file system gives them."""
+    fs, hpath = _fs_path(spark, path)
+    return fs.getFileStatus(hpath)
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

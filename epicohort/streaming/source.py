@@ -15,6 +15,10 @@ from epicohort.schema import LANDING_COLUMNS, RAW_PATIENT_DDL
 from epicohort.sources.loaders import load_patients
 from epicohort.sources.sinks import shared_dir
 
+#: A file may land with a modification time this much older than the newest one and is still read:
+#: a hundred years, since copies keep old times and no landed row may be lost.
+MAX_FILE_AGE = "36500d"
+
 
 def landed_records(spark: SparkSession, landing: str | DataFrame, files_per_trigger: int = 1) -> DataFrame:
     """Raw patient records as a stream, oldest landed file first.
@@ -33,6 +37,7 @@ def landed_records(spark: SparkSession, landing: str | DataFrame, files_per_trig
         spark.readStream.schema(RAW_PATIENT_DDL)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", False)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing)
     )
 
@@ -57,6 +62,7 @@ def landed_csv_records(
         .option("escape", '"')
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", False)
+        .option("maxFileAge", MAX_FILE_AGE)
         .csv(landing_dir)
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import tables_dir
+from table_views import tables_dir
 
 from epicohort.__main__ import main
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import tables_dir
+from table_views import tables_dir
 from pyspark.sql import functions as F
 
 from epicohort import operators as ops

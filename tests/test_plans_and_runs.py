@@ -6,7 +6,7 @@ import os
 import re
 
 import pytest
-from conftest import tables_dir
+from table_views import tables_dir
 from fixtures import GROUPS_CSV, PATIENTS_CSV, write_csv
 
 from epicohort import operators as ops
@@ -156,3 +156,44 @@ def test_report_run_with_a_null_top_disease(spark, scratch):
     for name in ("top_disease_causes", "top_disease_age_gender", "top_disease_age_bands", "top_disease_demographics",
                  "top_disease_risk_factors", "top_disease_high_risk"):
         assert outcome[name] == ("ok", 0), name
+
+
+def test_report_run_reads_changed_tables_again(spark, scratch):
+    source = tables_dir("0.001")
+    for name in ("patient_records", "disease_groups"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+
+    def largest():
+        rows = {r.report: r.rows_written for r in jobs.all_top_disease_reports(spark, scratch).collect()}
+        return rows["top_diseases"]
+
+    assert largest() == 10
+    one = spark.read.parquet(f"{source}/patient_records.parquet").where("disease_name = 'Ostral fever'")
+    one.write.mode("overwrite").parquet(f"{scratch}/patient_records.parquet")
+    assert largest() == 1
+
+
+def test_storage_errors_of_a_report_are_raised(spark, fixture_tables, scratch, monkeypatch):
+    def full(*_):
+        raise OSError("no space left")
+
+    monkeypatch.setitem(reports.COHORT_REPORTS, next(iter(reports.COHORT_REPORTS)), full)
+    with pytest.raises(OSError, match="no space left"):
+        reports.run_top_disease_reports(*fixture_tables, f"{scratch}/out")
+
+
+def test_forecast_without_training_rows_fails_for_every_column(spark):
+    none = jobs.load_patients(spark, tables_dir("0.001")).where("false")
+    with pytest.raises(Exception, match="no training rows"):
+        ops.forecast_counts_keyed(none).select("year").collect()
+
+
+def test_quality_profile_of_an_empty_table_has_every_column(spark):
+    raw = spark.read.parquet(f"{tables_dir('0.001')}/patient_records.parquet").where("false")
+    rows = ops.patient_quality_profile(raw).collect()
+    assert len(rows) == 10 and {(r.total_rows, r.null_rows, r.distinct_values) for r in rows} == {(0, 0, 0)}
+
+
+def test_monthly_counts_read_the_patients_once(spark, capsys):
+    ops.monthly_recorded_counts_by_disease(jobs.load_patients(spark, tables_dir("0.001"))).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import data_dir, duck_for, tables_dir
+from table_views import data_dir, duck_for, tables_dir
 from frames import assert_same_rows
 
 from epicohort.operators.reference_sql import BY_REPORT

@@ -85,3 +85,16 @@ def test_default_checkpoints_are_kept_apart_per_output(spark, landing, scratch):
 def test_a_batch_dataframe_is_not_a_landing(spark, scratch):
     with pytest.raises(ValueError, match="streaming"):
         streaming.stream_load_patients(spark, spark.range(3), f"{scratch}/typed")
+
+
+def test_file_with_an_old_time_is_still_loaded(spark, landing):
+    out, ckpt = (tempfile.mkdtemp(prefix=f"{x}-") for x in ("out", "ckpt"))
+
+    def load():
+        rows = streaming.landed_csv_records(spark, landing, HEADER)
+        streaming.stream_load_patients(spark, rows, out, checkpoint_dir=ckpt).awaitTermination()
+        return sorted(r.record_id for r in spark.read.parquet(out).collect())
+
+    before = load()
+    _land(landing, "late.csv", SECOND.replace("\n2,", "\n77,").replace("\n4,", "\n78,"), 1_700_000_000 - 30 * 86_400)
+    assert load() == sorted([*before, 77, 78])
