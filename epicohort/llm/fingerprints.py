@@ -9,10 +9,13 @@ without reason: about two in ``WINDOW + 1`` are.
 from __future__ import annotations
 
 from base64 import b64decode, b64encode
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -62,6 +65,19 @@ def _marks(fingerprint: str) -> np.ndarray:
     return np.frombuffer(b64decode(fingerprint), dtype=">u4").reshape(-1, 2)
 
 
+@lru_cache(4)
+def _fingerprint(text: str) -> str:
+    return b64encode(np.stack(winnow(text), axis=1).astype(">u4").tobytes()).decode()
+
+
+def _likeness(left: str, right: str) -> float:
+    if left == right:
+        return 1.0
+    x, y = np.unique(_marks(left)[:, 0]), np.unique(_marks(right)[:, 0])
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both / (len(x) + len(y) - both)
+
+
 @F.pandas_udf(StringType())
 def fingerprint(texts: pd.Series) -> pd.Series:
     """The fingerprint of each text: the kept hashes and positions as pairs of 32-bit
@@ -69,7 +85,7 @@ def fingerprint(texts: pd.Series) -> pd.Series:
 
     Null and empty texts have an empty fingerprint. Equal texts have equal ones.
     """
-    return pd.Series([b64encode(np.stack(winnow(t or ""), axis=1).astype(">u4").tobytes()).decode() for t in texts], dtype=object)
+    return pd.Series([_fingerprint(t or "") for t in texts], dtype=object)
 
 
 @F.pandas_udf(DoubleType())
@@ -78,12 +94,26 @@ def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
 
     Two empty fingerprints are alike (1); a null counts as empty.
     """
-    out = []
-    for a, b in zip(left, right):
-        if (a or "") == (b or ""):
-            out.append(1.0)
-            continue
-        x, y = np.unique(_marks(a or "")[:, 0]), np.unique(_marks(b or "")[:, 0])
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        out.append(both / (len(x) + len(y) - both))
-    return pd.Series(out, dtype=float)
+    return pd.Series([_likeness(a or "", b or "") for a, b in zip(left, right)], dtype=float)
+
+
+def compare_versions(rows: DataFrame, kept: str, prepare: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
+    """Fingerprints of texts and of changed versions, and how alike texts are.
+
+    Reads ``text``, ``changed`` and ``other`` and returns the columns of the schema ``kept``, then
+    ``fingerprint``, ``changed_fingerprint``, ``near_changed`` and ``near_other``: the likeness of the
+    text's fingerprint to those of the other two. A null text counts as empty. ``prepare`` may make
+    the versions from the rows of ``rows`` within the same task, so that they are never stored.
+    """
+    names = [part.split()[0] for part in kept.split(",")]
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in prepare(batches):
+            own, changed, other = ([_fingerprint(t or "") for t in batch.column(c).to_pylist()] for c in ("text", "changed", "other"))
+            near = [pa.array(map(_likeness, own, x), type=pa.float64()) for x in (changed, other)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(n) for n in names), pa.array(own, type=pa.string()), pa.array(changed, type=pa.string()), *near],
+                names=[*names, "fingerprint", "changed_fingerprint", "near_changed", "near_other"],
+            )
+
+    return rows.mapInArrow(compare, f"{kept}, fingerprint string, changed_fingerprint string, near_changed double, near_other double")
