@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 def with_share_of_all(counts: DataFrame, count_col: str, name: str) -> DataFrame:
     """``counts`` with ``count * 100.0 / total`` as ``name``, over however many groups there are.
 
-    The total is one row, sent to every task, so the groups are never gathered in one.
+    The total is one row, sent to every task, so the groups are never gathered in one. Shares of a
+    total of 0 are NULL.
     """
     total = counts.agg(F.sum(count_col).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).withColumn(name, F.col(count_col) * F.lit(100.0) / F.col("_total")).drop("_total")
+    return counts.crossJoin(F.broadcast(total)).withColumn(name, F.try_divide(F.col(count_col) * F.lit(100.0), F.col("_total"))).drop("_total")
 
 
 def share_pct(count_col: str, *partition_cols: str) -> Column:

@@ -44,10 +44,12 @@ from epicohort.operators.forecast import (
     birth_year_counts,
     birth_year_counts_by_disease,
     current_count,
+    forecast_accuracy_by_disease,
     forecast_by_disease,
     forecast_coefficients_by_disease,
     forecast_counts_keyed,
     forecast_counts_random,
+    top_disease_outlook,
 )
 from epicohort.operators.quality import (
     catalog_coverage,
@@ -80,5 +82,10 @@ from epicohort.operators.risk import (
     high_risk_share_by_disease,
     top_disease_high_risk,
 )
+from epicohort.operators.surveillance import (
+    disease_cost_burden,
+    standardised_disease_ratios_by_country,
+    weekly_outbreak_alerts,
+)
 
 __all__ = [name for name in dir() if not name.startswith("_")]

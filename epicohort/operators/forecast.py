@@ -102,6 +102,25 @@ def forecast_coefficients_by_disease(patients: DataFrame, reg_param: float = DEF
     return ridge_coefficients(birth_year_series(patients), reg_param=reg_param)
 
 
+def forecast_accuracy_by_disease(patients: DataFrame, reg_param: float = DEFAULT_REG_PARAM) -> DataFrame:
+    """How well each disease's fitted line predicts the birth years held out of its training.
+
+    One row per disease with a line and at least one held-out year: ``test_years``, ``rmse``, ``mae``
+    and ``r2``, which is NULL when all held-out counts are equal and may be negative.
+    """
+    series = birth_year_series(patients)
+    lines = ridge_coefficients(series, reg_param=reg_param).withColumnRenamed("disease", "_fitted")
+    tests = series.where(~keyed_training()).join(lines, F.col("disease").eqNullSafe(F.col("_fitted")))
+    error = F.col("patient_count") - (F.col("intercept") + F.col("slope") * F.col("year"))
+    varied = F.min("patient_count") != F.max("patient_count")
+    return tests.groupBy("disease").agg(
+        F.count(F.lit(1)).alias("test_years"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.when(varied, 1 - F.avg(error * error) / F.var_pop("patient_count")).alias("r2"),
+    )
+
+
 def _predict(coefficients: DataFrame, by: tuple[str, ...], as_of_year: int, horizon: int) -> DataFrame:
     years = F.explode(F.sequence(F.lit(as_of_year + 1), F.lit(as_of_year + horizon)))
     rows = coefficients.select(*by, "slope", "intercept", years.alias("y"))
@@ -195,3 +214,18 @@ def forecast_counts_random(
         F.col("prediction").alias("predicted_value"),
         F.col("prediction").cast("bigint").alias("predicted_count"),
     ).orderBy("year")
+
+
+def top_disease_outlook(patients: DataFrame, disease=TOP_DISEASE, **options) -> DataFrame:
+    """The cohort's size and current count beside its forecast, one row per forecast year.
+
+    ``current_count`` is the cohort's rows with a readable birth year; the forecast is that of
+    :func:`forecast_counts_random`, which takes the ``options`` and fails without training rows.
+    Columns: ``disease``, ``total_patients``, ``current_count``, ``year``, ``predicted_count``.
+    """
+    predicted = forecast_counts_random(patients, disease, **options).select("year", "predicted_count")
+    totals = cohort(patients, disease).groupBy("disease").agg(
+        F.count(F.lit(1)).alias("total_patients"),
+        F.count_if(series_year("birth_date").isNotNull()).alias("current_count"),
+    )
+    return totals.crossJoin(F.broadcast(predicted)).orderBy("year")

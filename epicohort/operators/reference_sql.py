@@ -500,6 +500,77 @@ LEFT JOIN counts p
  AND p.recorded_month = CAST(c.recorded_month - INTERVAL 1 MONTH AS DATE)
 """
 
+FORECAST_ACCURACY_BY_DISEASE = f"""
+WITH coef AS ({FORECAST_COEFFICIENTS_BY_DISEASE}), patients AS ({PATIENTS}),
+series AS (SELECT disease, year, count(*) AS n FROM patients WHERE year IS NOT NULL GROUP BY disease, year),
+errors AS (SELECT s.disease, s.n, s.n - (c.intercept + c.slope * s.year) AS e
+           FROM series s JOIN coef c ON s.disease IS NOT DISTINCT FROM c.disease WHERE s.year % 5 = 0)
+SELECT disease, count(*) AS test_years, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
+       CASE WHEN min(n) <> max(n) THEN 1 - sum(e * e) / (var_pop(n) * count(*)) END AS r2
+FROM errors GROUP BY disease
+"""
+
+WEEKLY_OUTBREAK_ALERTS = """
+WITH cases AS (
+  SELECT disease_name AS disease, region, CAST(date_trunc('week', recorded_at) AS DATE) AS week_start,
+         count(DISTINCT record_id) AS cases
+  FROM patient_records WHERE recorded_at IS NOT NULL GROUP BY ALL
+),
+baselines AS (
+  SELECT c.disease, c.region, c.week_start, c.cases,
+         coalesce(sum(b.cases), 0) AS s, coalesce(sum(b.cases * b.cases), 0) AS q
+  FROM cases c LEFT JOIN cases b
+    ON b.disease IS NOT DISTINCT FROM c.disease AND b.region IS NOT DISTINCT FROM c.region
+   AND b.week_start < c.week_start AND b.week_start >= c.week_start - 56
+  GROUP BY ALL
+)
+SELECT disease, region, week_start, cases, CAST(s AS DOUBLE) / 8 AS baseline_mean,
+       sqrt(CAST(8 * q - s * s AS DOUBLE)) / 8 AS baseline_sd
+FROM baselines
+WHERE cases >= 3 AND 8 * cases > s AND (8 * cases - s) * (8 * cases - s) > 4 * (8 * q - s * s)
+  AND week_start >= (SELECT min(week_start) FROM cases) + 56
+"""
+
+STANDARDISED_DISEASE_RATIOS_BY_COUNTRY = f"""
+WITH patients AS (SELECT country, disease, struct_pack(g := gender, b := {_BAND}) AS stratum FROM ({PATIENTS})),
+pairs AS (SELECT country, disease, count(*) AS observed_count FROM patients GROUP BY ALL),
+strata AS (SELECT stratum, count(*) AS n FROM patients GROUP BY stratum),
+shares AS (
+  SELECT p.stratum, p.disease, count(*) * 1.0 / any_value(s.n) AS share
+  FROM patients p JOIN strata s ON s.stratum = p.stratum GROUP BY p.stratum, p.disease
+),
+expected AS (
+  SELECT p.country, s.disease, sum(s.share) AS expected_count FROM patients p JOIN shares s ON s.stratum = p.stratum GROUP BY ALL
+)
+SELECT p.country, p.disease, p.observed_count, e.expected_count, p.observed_count / e.expected_count AS ratio
+FROM pairs p JOIN expected e
+  ON p.country IS NOT DISTINCT FROM e.country AND p.disease IS NOT DISTINCT FROM e.disease
+"""
+
+DISEASE_COST_BURDEN = f"""
+WITH firsts AS ({FIRST_LANDED_COPIES}),
+totals AS (
+  SELECT f.disease, count(*) AS patient_count, count(c.cost) AS costed_patients, CAST(sum(c.cost) AS BIGINT) AS total_cost
+  FROM firsts f LEFT JOIN subgroup_catalog c ON c.subgrp_id = f.subgroup_id GROUP BY f.disease
+)
+SELECT *, total_cost * 100.0 / nullif((SELECT sum(total_cost) FROM totals), 0) AS cost_share_pct FROM totals
+"""
+
+MAINTAIN_PATIENT_REGISTRY = f"""
+WITH patients AS ({PATIENTS}),
+ranked AS (
+  SELECT *, min(received_at) OVER copies AS first_received_at, count(*) OVER copies AS copies_landed,
+         row_number() OVER (
+    PARTITION BY record_id
+    ORDER BY received_at DESC, source_file DESC, birth_date DESC NULLS LAST, gender DESC NULLS LAST,
+             disease DESC NULLS LAST, subgroup_id DESC NULLS LAST, region DESC NULLS LAST,
+             income_level DESC NULLS LAST, smoking_status DESC NULLS LAST, bmi DESC NULLS LAST,
+             comorbidity DESC NULLS LAST, country DESC NULLS LAST, recorded_at DESC NULLS LAST) AS n
+  FROM patients WINDOW copies AS (PARTITION BY record_id)
+)
+SELECT {PATIENT_COLUMNS}, first_received_at, copies_landed FROM ranked WHERE n = 1
+"""
+
 # Report name -> reference SQL, for every report whose result the SQL states exactly.
 BY_REPORT = {
     "load_patients": LOAD_PATIENTS,
@@ -551,4 +622,9 @@ BY_REPORT = {
     "deduplicated_top_diseases": DEDUPLICATED_TOP_DISEASES,
     "normalised_disease_counts": NORMALISED_DISEASE_COUNTS,
     "monthly_recorded_counts_by_disease": MONTHLY_RECORDED_COUNTS_BY_DISEASE,
+    "forecast_accuracy_by_disease": FORECAST_ACCURACY_BY_DISEASE,
+    "weekly_outbreak_alerts": WEEKLY_OUTBREAK_ALERTS,
+    "standardised_disease_ratios_by_country": STANDARDISED_DISEASE_RATIOS_BY_COUNTRY,
+    "disease_cost_burden": DISEASE_COST_BURDEN,
+    "maintain_patient_registry": MAINTAIN_PATIENT_REGISTRY,
 }

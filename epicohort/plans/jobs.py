@@ -1,8 +1,8 @@
-"""Batch jobs over a folder of Parquet tables, one per report.
+"""Batch jobs over a folder of tables, one per report.
 
 Each job takes ``(spark, tables_dir)``, where ``tables_dir`` holds ``patient_records``,
-``disease_groups``, ``subgroup_catalog`` and ``disease_catalog`` as ``<name>.parquet``, and returns
-the report as a lazy DataFrame. Jobs that publish tables write under the session's shared
+``disease_groups``, ``subgroup_catalog`` and ``disease_catalog`` as ``<name>.parquet`` or as headered
+``<name>.csv``, and returns the report as a lazy DataFrame. Jobs that publish tables write under the session's shared
 checkpoint folder (``spark.checkpoint.dir``), in a folder fixed by the job and its input, so a
 rerun after a stop finds what was already written.
 
@@ -13,14 +13,17 @@ What each report computes, and why, is documented on the operator of the same na
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epicohort import __version__
 from epicohort import operators as ops
-from epicohort.plans import reports
+from epicohort.functions.casts import utc_date
+from epicohort.plans import registry, reports
 from epicohort.sources import loaders as src
-from epicohort.sources.sinks import file_status, path_exists, shared_dir
+from epicohort.sources.sinks import file_status, path_exists, replace_table, shared_dir
 
 
 def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -33,6 +36,23 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return shared_dir(spark, "epicohort", job, hashlib.sha1(key.encode()).hexdigest()[:12])
 
 
+def new_dir(spark: SparkSession, job: str) -> str:
+    """A new output folder for one run of ``job``."""
+    return shared_dir(spark, "epicohort", job, uuid.uuid4().hex[:12])
+
+
+def unfinished_dir(spark: SparkSession, job: str, tables_dir: str, *tables: DataFrame) -> str:
+    """The folder of a report run over ``tables`` that was stopped, or a new one.
+
+    After a finished run, or when the input files have changed, it is a new one.
+    """
+    base = f"{output_dir(spark, job, tables_dir)}/{input_version(*tables)}"
+    run = 0
+    while path_exists(spark, f"{base}-{run}/_outcomes"):
+        run += 1
+    return f"{base}-{run}"
+
+
 def input_version(*tables: DataFrame) -> str:
     """A short name for the files of ``tables`` as they are now: their paths, sizes and times."""
     files = []
@@ -243,6 +263,25 @@ def top_disease_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.forecast_counts_random(_patients(spark, tables_dir))
 
 
+def forecast_accuracy_by_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.forecast_accuracy_by_disease(_patients(spark, tables_dir))
+
+
+def top_disease_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.top_disease_outlook(_patients(spark, tables_dir))
+
+
+# Surveillance.
+
+
+def standardised_disease_ratios_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.standardised_disease_ratios_by_country(_patients(spark, tables_dir))
+
+
+def disease_cost_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.disease_cost_burden(_patients(spark, tables_dir), load_subgroup_catalog(spark, tables_dir))
+
+
 # Estimates.
 
 
@@ -273,10 +312,6 @@ def sampled_disease_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Data quality.
 
 
-def patient_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.patient_quarantine(_records(spark, tables_dir))
-
-
 def patient_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.patient_quality_profile(_records(spark, tables_dir))
 
@@ -325,16 +360,50 @@ def all_top_disease_reports(spark: SparkSession, tables_dir: str, out_dir: str |
     already published are skipped, so pass a fresh folder to recompute.
     """
     patients, groups = _patients(spark, tables_dir), _groups(spark, tables_dir)
-    if not out_dir:
-        base = f"{output_dir(spark, 'top_disease_reports', tables_dir)}/{input_version(patients, groups)}"
-        run = 0
-        while path_exists(spark, f"{base}-{run}/_outcomes"):
-            run += 1
-        out_dir = f"{base}-{run}"
+    out_dir = out_dir or unfinished_dir(spark, "top_disease_reports", tables_dir, patients, groups)
     return reports.run_top_disease_reports(patients, groups, out_dir)
 
 
+def deduplicated_top_disease_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same reports over each record's first landed copy, with the top disease and its cohort's size."""
+    patients, groups = _patients(spark, tables_dir), _groups(spark, tables_dir)
+    out_dir = out_dir or unfinished_dir(spark, "deduplicated_reports", tables_dir, patients, groups)
+    return reports.run_deduplicated_reports(patients, groups, out_dir)
+
+
 def export_top_disease_cohort(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The top disease's rows written partitioned by country (replacing earlier contents), read back."""
-    out = out_dir or output_dir(spark, "top_disease_cohort", tables_dir)
-    return reports.export_cohort(_patients(spark, tables_dir), out)
+    """The top disease's rows written partitioned by country (replacing earlier contents), read back.
+
+    Without ``out_dir``, every run writes a new folder.
+    """
+    return reports.export_cohort(_patients(spark, tables_dir), out_dir or new_dir(spark, "top_disease_cohort"))
+
+
+def patient_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write usable rows to the table ``patients`` and the others to ``quarantine``; list the latter."""
+    out = out_dir or new_dir(spark, "patient_tables")
+    reports.write_patient_tables(_records(spark, tables_dir), f"{out}/patients", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine").select("record_id", "source_file", "reasons")
+
+
+def weekly_outbreak_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table of alerts, replacing an earlier one in ``out_dir``, and return it."""
+    out = out_dir or new_dir(spark, "outbreak_alerts")
+    replace_table(ops.weekly_outbreak_alerts(_patients(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
+def maintain_patient_registry(spark: SparkSession, tables_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Merge the landed days that the registry lacks into it, and return it.
+
+    Without ``registry_dir``, a new registry is filled: first with all days but the last, then with the
+    last day, as the daily job would.
+    """
+    patients = _patients(spark, tables_dir)
+    if registry_dir:
+        return registry.merge_landings(patients, registry_dir)
+    registry_dir = new_dir(spark, "patient_registry")
+    day = utc_date("received_at")
+    last = patients.agg(F.max(day)).first()[0]
+    registry.merge_landings(patients.where(day < F.lit(last)), registry_dir)
+    return registry.merge_landings(patients.where(day == F.lit(last)), registry_dir)

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from epicohort.operators import age, attribution, demographics, forecast, risk
 from epicohort.operators.forecast import NoTrainingRowsError
-from epicohort.operators.quality import split_quarantine
+from epicohort.operators.quality import first_landed_copies, split_quarantine
 from epicohort.operators.ranking import TOP_DISEASE, cohort, top_diseases
 from epicohort.schema import PATIENT_DDL
-from epicohort.sources.loaders import load_patients
+from epicohort.sources.extracts import extract_records, read_extract_files, rejected_extracts
+from epicohort.sources.loaders import load_disease_groups, load_patients, read_table
 from epicohort.sources.sinks import path_exists, publish_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,8 @@ COHORT_REPORTS: dict[str, CohortReport] = {
     "top_disease_demographics": lambda c, g, d: demographics.top_disease_demographics(c, d),
     "top_disease_risk_factors": lambda c, g, d: attribution.top_disease_risk_factors(c, g, d),
     "top_disease_high_risk": lambda c, g, d: risk.top_disease_high_risk(c, d),
+    # Written beside the reports; it sums up the cohort and its forecast and has no outcome of its own.
+    "top_disease_outlook": lambda c, g, d: forecast.top_disease_outlook(c, d),
 }
 
 
@@ -111,6 +114,7 @@ def run_top_disease_reports(
     # together keeps the cluster busy instead of waiting on each report's last tasks.
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         outcomes.extend(pool.map(run, COHORT_REPORTS))
+    outcomes = [o for o in outcomes if o[0] in REPORT_NAMES or o[1] == "error"]
     for _, status, err in outcomes:
         if status == "error":  # not the report's fault: the other tables stay, and a rerun goes on from them
             raise err
@@ -120,21 +124,54 @@ def run_top_disease_reports(
     return result
 
 
-def export_cohort(
-    patients: DataFrame, out_path: str, disease=TOP_DISEASE, partition_col: str = "country"
-) -> DataFrame:
-    """Write the cohort partitioned by ``partition_col`` (replacing earlier contents); read it back.
+def with_cohort(outcomes: DataFrame, out_dir: str) -> DataFrame:
+    """The outcomes of a report run with its top ``disease`` and ``cohort_patients``, how many have it."""
+    ranking = outcomes.sparkSession.read.parquet(_table(out_dir, "top_diseases")).where("rank = 1")
+    n = F.when(F.col("disease").isNotNull(), F.col("patient_count"))
+    top = ranking.select("disease", n.alias("cohort_patients"))
+    return outcomes.join(F.broadcast(top), F.lit(True), "left").fillna(0, "cohort_patients")
+
+
+def run_deduplicated_reports(patients: DataFrame, groups: DataFrame, out_dir: str) -> DataFrame:
+    """The report run over each record's first landed copy, so re-sent extracts inflate no report.
 
-    ``disease`` defaults to the most frequent one. NULL partition values are kept, stored under
-    Spark's default-partition folder. The read-back uses the typed patient schema, so partition
-    values are not re-inferred as numbers.
+    The first copies are written once, beside the reports, and a resumed run goes on from them.
+    """
+    path = _table(out_dir, "_first_copies")
+    if not path_exists(patients.sparkSession, path):
+        publish_table(first_landed_copies(patients), path)
+    firsts = patients.sparkSession.read.schema(patients.schema).parquet(path)
+    return with_cohort(run_top_disease_reports(firsts, groups, out_dir), out_dir)
+
+
+def run_csv_reports(spark: SparkSession, extracts_dir: str, groups_csv: str, out_dir: str) -> DataFrame:
+    """The report run from CSV files alone: a folder of patient extracts and the disease-group lookup.
+
+    Extracts that lack required columns are left out and listed in the table ``_rejected_files``.
+    The patients of the others are written once, beside the reports.
+    """
+    files = read_extract_files(spark, extracts_dir)
+    rejected, loaded = _table(out_dir, "_rejected_files"), _table(out_dir, "_patients")
+    if not path_exists(spark, rejected):
+        publish_table(rejected_extracts(files, extracts_dir), rejected)
+    if not path_exists(spark, loaded):
+        publish_table(load_patients(extract_records(files, extracts_dir)), loaded)
+    patients = spark.read.schema(PATIENT_DDL).parquet(loaded)
+    groups = load_disease_groups(read_table(spark, groups_csv, "csv", multi_line=True))
+    return with_cohort(run_top_disease_reports(patients, groups, out_dir), out_dir)
+
+
+def export_cohort(patients: DataFrame, out_path: str, disease=TOP_DISEASE) -> DataFrame:
+    """Write the cohort partitioned by country (replacing earlier contents); read it back.
+
+    ``disease`` defaults to the most frequent one. The folders are named ``by_country=_<country>``, and
+    ``country`` itself stays in the files, so an empty country and a missing one remain different.
     """
     rows = cohort(patients, disease)
-    # No repartition by the partition column: one country may hold a third of the rows, and
-    # funnelling it through one task would stall the write. Each task writes its own files.
-    replace_table(rows, out_path, partition_by=[partition_col])
-    spark = patients.sparkSession
-    return spark.read.schema(PATIENT_DDL).parquet(out_path).select(*[c for c in rows.columns])
+    # Few files per country, and a country with a third of the rows is split over several tasks.
+    parted = rows.withColumn("by_country", F.concat(F.lit("_"), "country")).hint("rebalance", "by_country")
+    replace_table(parted, out_path, partition_by=["by_country"])
+    return patients.sparkSession.read.schema(PATIENT_DDL).parquet(out_path).select(*rows.columns)
 
 
 def write_patient_tables(records: DataFrame, typed_path: str, quarantine_path: str) -> None:

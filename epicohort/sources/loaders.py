@@ -22,6 +22,7 @@ from epicohort.schema import (
     SUBGROUP_CATALOG_SOURCE_COLUMNS,
     MissingColumnsError,
 )
+from epicohort.sources.sinks import path_exists
 
 
 def read_table(spark: SparkSession, path: str, fmt: str | None = None, multi_line: bool = False) -> DataFrame:
@@ -141,21 +142,23 @@ def load_disease_catalog(raw: DataFrame) -> DataFrame:
     )
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Path of a named Parquet table inside a folder of tables."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Path of a named table inside a folder of tables: ``<name>.parquet``, or ``<name>.csv`` without one."""
+    path = f"{tables_dir.rstrip('/')}/{name}"
+    is_csv = path_exists(spark, f"{path}.csv") and not path_exists(spark, f"{path}.parquet")
+    return f"{path}.csv" if is_csv else f"{path}.parquet"
 
 
 def read_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed patients from the ``patient_records`` table of a folder of Parquet tables."""
-    return load_patients(read_table(spark, table_path(tables_dir, "patient_records")))
+    """Typed patients from the ``patient_records`` table of a folder of tables."""
+    return load_patients(read_table(spark, table_path(spark, tables_dir, "patient_records")))
 
 
 def read_disease_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed lookup from the ``disease_groups`` table of a folder of Parquet tables."""
-    return load_disease_groups(read_table(spark, table_path(tables_dir, "disease_groups")))
+    """Typed lookup from the ``disease_groups`` table of a folder of tables."""
+    return load_disease_groups(read_table(spark, table_path(spark, tables_dir, "disease_groups")))
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw table, untyped, from a folder of Parquet tables."""
-    return read_table(spark, table_path(tables_dir, name))
+    """A raw table, untyped, from a folder of tables (CSV columns are all text)."""
+    return read_table(spark, table_path(spark, tables_dir, name))

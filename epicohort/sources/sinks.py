@@ -6,7 +6,7 @@ job can be rerun: a table whose final folder exists is complete. The rename goes
 Hadoop FileSystem of the target path, so the same code works on local disks, HDFS and other
 cluster file systems.
 
-Only staging folders created by this module in the same run are ever removed.
+Only folders written in the same run are ever removed.
 """
 
 from __future__ import annotations
@@ -47,6 +47,43 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in the folder ``path``; none if there is no such folder."""
+    fs, hpath = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def _stage(df: DataFrame, path: str, partition_by: list[str] | None, fmt: str) -> tuple[str, int]:
+    """Write ``df`` to a new folder beside ``path``; return that folder and the number of rows."""
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    # Rows are counted while they are written, so publishing needs no second pass.
+    observation = Observation()
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    try:
+        writer.save(staging)
+        return staging, int(observation.get["rows"])
+    except Exception:
+        remove_own(df.sparkSession, staging)
+        raise
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name on the same file system; its new parent folder is made."""
+    (fs, src), (_, dst) = _fs_path(spark, source), _fs_path(spark, target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself in this run."""
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def publish_table(
     df: DataFrame,
     path: str,
@@ -62,31 +99,35 @@ def publish_table(
     spark = df.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(path)
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    # Rows are counted while they are written, so publishing needs no second pass.
-    observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    fs, src = _fs_path(spark, staging)
-    _, dst = _fs_path(spark, path)
+    staging, rows = _stage(df, path, partition_by, fmt)
     try:
-        writer.save(staging)
-        rows = int(observation.get["rows"])
-        if not fs.rename(src, dst):
-            raise OSError(f"could not publish {path}")
+        rename(spark, staging, path)
     except Exception:
-        # The staging folder was created by this call; nothing else refers to it.
-        if fs.exists(src):
-            fs.delete(src, True)
+        remove_own(spark, staging)
         raise
     return rows
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Overwrite the table at ``path`` with ``df``: a rerun replaces, never appends."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+def replace_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet"
+) -> str | None:
+    """Put ``df`` in place of the table at ``path``: a rerun replaces, never appends.
+
+    The new table is written beside the old one, and only then do the two change places, so a failed
+    write leaves the old table as it was. ``df`` may read the old table. The old one is kept under
+    the returned name (None if there was none) for its owner to remove.
+    """
+    spark = df.sparkSession
+    staging, _ = _stage(df, path, partition_by, fmt)
+    old = None
+    try:
+        if path_exists(spark, path):
+            old = f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}"
+            rename(spark, path, old)
+        rename(spark, staging, path)
+    except Exception:
+        if old and path_exists(spark, old) and not path_exists(spark, path):
+            rename(spark, old, path)
+        remove_own(spark, staging)
+        raise
+    return old

@@ -7,7 +7,9 @@ from epicohort.streaming.jobs import (
     stream_disease_counts,
     stream_high_risk_segments,
     stream_late_records,
+    stream_load_csv_extracts,
     stream_load_patients,
+    stream_rejected_extracts,
     stream_top_disease_demographics,
     stream_top_diseases,
     stream_watermarked_daily_counts,
@@ -24,7 +26,9 @@ __all__ = [
     "stream_disease_counts",
     "stream_high_risk_segments",
     "stream_late_records",
+    "stream_load_csv_extracts",
     "stream_load_patients",
+    "stream_rejected_extracts",
     "stream_top_disease_demographics",
     "stream_top_diseases",
     "stream_watermarked_daily_counts",

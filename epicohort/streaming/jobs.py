@@ -1,7 +1,7 @@
 """Streaming versions of the reports, kept current as extract files land.
 
-Row-level jobs (typed load, late records, first copies) append to Parquet tables through Spark's
-file sink, whose commit log makes every landed file appear exactly once, even across restarts.
+Row-level jobs (typed load, late records) append to Parquet tables through Spark's file sink, whose
+commit log makes every landed file appear exactly once, even across restarts.
 Running reports keep their counts in Spark's state store as complete-mode aggregations and, after
 every micro-batch, replace their table with the current result; the reports that describe the top
 disease keep counts for every disease, so the top disease may change while the stream runs and
@@ -21,17 +21,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from epicohort.functions.casts import age_band, hours_between, utc_date
 from epicohort.functions.shares import share_pct
 from epicohort.operators.age import age_column
+from epicohort.operators.quality import FIRST_COPY_ORDER
 from epicohort.operators.ranking import rank_counts
 from epicohort.operators.risk import SEGMENT_KEYS, high_risk
-from epicohort.schema import DEMOGRAPHIC_DIMENSIONS, RAW_PATIENT_COLUMN_NAMES, RAW_PATIENT_DDL
+from epicohort.schema import DEMOGRAPHIC_DIMENSIONS
+from epicohort.sources.extracts import extract_records, rejected_extracts
 from epicohort.sources.loaders import load_patients
-from epicohort.streaming.source import checkpoint_location, landed_patients, landed_records, snapshot_writer, start
-from epicohort.streaming.state import keep_first_copy
+from epicohort.streaming.source import (
+    checkpoint_location,
+    landed_extract_files,
+    landed_patients,
+    snapshot_writer,
+    start,
+)
 
 
 def _top_of(totals: DataFrame) -> DataFrame:
@@ -83,25 +89,67 @@ def stream_dedup_records(
     files_per_trigger: int = 1,
     **trigger,
 ) -> StreamingQuery:
-    """Append the first landed copy of each record (least ``received_at``, then ``source_file``).
+    """Write the first landed copy of each record (least ``received_at``, then ``source_file``).
 
-    Seen ids live in the state store, keyed by ``record_id``, so a copy landing days later is
-    still dropped, across batches and restarts. Within a batch the earliest copy wins, however
-    many files the batch holds.
+    The state store remembers every record, so a copy that lands in a later batch is dropped, also
+    after a restart. Within a batch the earliest copy wins, however many files the batch holds. Rows
+    without a ``record_id`` are never taken for copies of each other; extracts that have no such
+    column give them all. Each batch has its own folder ``batch=<number>`` in the table, which a
+    batch repeated after a stop writes again.
     """
-    # The state step sees the raw text rows and typing happens after it: a NaN BMI would not
-    # survive the trip through pandas as a double (it would come back as NULL), its text does.
-    raw = landed_records(spark, landing, files_per_trigger).select(*RAW_PATIENT_COLUMN_NAMES)
-    first = raw.groupBy("record_id").applyInPandasWithState(
-        keep_first_copy(RAW_PATIENT_COLUMN_NAMES),
-        outputStructType=RAW_PATIENT_DDL,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    patients = landed_patients(spark, landing, files_per_trigger)
+    rest = [c for c in patients.columns if c not in ("record_id", *FIRST_COPY_ORDER)]
+    row = F.struct(*FIRST_COPY_ORDER, *rest)
+    now = F.current_timestamp()  # the same for a whole batch
+    firsts = (
+        patients.withColumns({"_own": F.when(F.col("record_id").isNull(), F.expr("uuid()")), "_now": now})
+        .groupBy("record_id", "_own")
+        .agg(F.min(row).alias("first"), F.min("_now").alias("_since"))
+        .where(F.col("_since") == now)
+        .select("record_id", "first.*")
+        .select(*patients.columns)
     )
-    writer = load_patients(first).writeStream.format("parquet").outputMode("append")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
+
     ckpt = checkpoint_location(spark, "dedup_records", checkpoint_dir, out_path)
-    return start(writer, checkpoint=ckpt, query_name="stream_dedup_records", path=out_path, **trigger)
+    writer = firsts.writeStream.outputMode("update").foreachBatch(write)
+    return start(writer, checkpoint=ckpt, query_name="stream_dedup_records", **trigger)
+
+
+def stream_load_csv_extracts(
+    spark: SparkSession,
+    landing_dir: str,
+    out_path: str,
+    checkpoint_dir: str | None = None,
+    files_per_trigger: int = 100,
+    **trigger,
+) -> StreamingQuery:
+    """Append the rows of headered CSV extracts, typed, to the patient table, whatever their layout.
+
+    Files that lack a required column load no rows; :func:`stream_rejected_extracts` lists them.
+    """
+    files = landed_extract_files(spark, landing_dir, files_per_trigger)
+    rows = load_patients(extract_records(files, landing_dir))
+    writer = rows.writeStream.format("parquet").outputMode("append")
+    ckpt = checkpoint_location(spark, "load_csv_extracts", checkpoint_dir, out_path)
+    return start(writer, checkpoint=ckpt, query_name="stream_load_csv_extracts", path=out_path, **trigger)
+
+
+def stream_rejected_extracts(
+    spark: SparkSession,
+    landing_dir: str,
+    out_path: str,
+    checkpoint_dir: str | None = None,
+    files_per_trigger: int = 100,
+    **trigger,
+) -> StreamingQuery:
+    """Append the CSV extracts that lack required columns: ``file_name``, ``missing_columns``."""
+    files = rejected_extracts(landed_extract_files(spark, landing_dir, files_per_trigger), landing_dir)
+    writer = files.writeStream.format("parquet").outputMode("append")
+    ckpt = checkpoint_location(spark, "rejected_extracts", checkpoint_dir, out_path)
+    return start(writer, checkpoint=ckpt, query_name="stream_rejected_extracts", path=out_path, **trigger)
 
 
 def _complete(

@@ -13,7 +13,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from epicohort.functions.casts import strip_ws
 from epicohort.schema import LANDING_COLUMNS, RAW_PATIENT_DDL
 from epicohort.sources.loaders import load_patients
-from epicohort.sources.sinks import shared_dir
+from epicohort.sources.extracts import FILE_DDL
+from epicohort.sources.sinks import remove_own, replace_table, shared_dir
 
 #: A file may land with a modification time this much older than the newest one and is still read:
 #: a hundred years, since copies keep old times and no landed row may be lost.
@@ -81,6 +82,19 @@ def landed_csv_records(
     )
 
 
+def landed_extract_files(spark: SparkSession, landing_dir: str, files_per_trigger: int = 100) -> DataFrame:
+    """Whole CSV extract files as they land, for :mod:`epicohort.sources.extracts` to read."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(FILE_DDL)
+        .option("recursiveFileLookup", True)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("latestFirst", False)
+        .option("maxFileAge", MAX_FILE_AGE)
+        .load(landing_dir)
+    )
+
+
 def landed_patients(spark: SparkSession, landing: str | DataFrame, files_per_trigger: int = 1) -> DataFrame:
     """The landed stream typed as the patient table (same renames and lenient casts as batch)."""
     return load_patients(landed_records(spark, landing, files_per_trigger))
@@ -120,14 +134,21 @@ def snapshot_writer(publish: Callable[[DataFrame], DataFrame], out_path: str):
 
     Used with complete-mode aggregations: each micro-batch carries the whole current result, so
     replacing the table is idempotent and a batch replayed after a restart writes the same rows.
+    Tables that this run has written and replaced are removed; one that was there before is kept
+    beside the new one (see :func:`epicohort.sources.sinks.replace_table`).
     """
+    written = False
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal written
         # The result may read the batch more than once (a top disease, then its rows); keep the
         # aggregated batch, which is small, rather than recompute it.
         batch.persist()
         try:
-            publish(batch).write.mode("overwrite").parquet(out_path)
+            old = replace_table(publish(batch), out_path)
+            if old and written:
+                remove_own(batch.sparkSession, old)
+            written = True
         finally:
             batch.unpersist()
 

@@ -120,12 +120,25 @@ def test_export_partitions_by_country_and_replaces(spark, scratch):
     assert reports.export_cohort(patients, out).count() == 10
     second = reports.export_cohort(patients, out)
     assert second.count() == 10
-    folders = sorted(p for p in os.listdir(out) if p.startswith("country="))
-    assert folders == ["country=AA", "country=BB", "country=__HIVE_DEFAULT_PARTITION__"]
+    folders = sorted(p for p in os.listdir(out) if p.startswith("by_country="))
+    assert folders == ["by_country=_AA", "by_country=_BB", "by_country=__HIVE_DEFAULT_PARTITION__"]
     assert second.where("country IS NULL").count() == 1
     assert second.columns == patients.columns
 
 
+def test_export_keeps_an_empty_country_apart_from_a_missing_one(spark, scratch):
+    row = "DATE'2024-01-01' recorded_at, DATE'2024-01-02' received_at, 'f' source_file"
+    raw = spark.sql(
+        f"""SELECT id record_id, '1980' patient_birth_date, 'F' patient_gender, 'Alpha' disease_name, 'S1' subgroup_id,
+        'North' region, 'Low' income_level, 'No' smoking_status, '20' bmi, '0' comorbidity,
+        element_at(array('', NULL, 'AA'), 1 + CAST(id % 3 AS INT)) country, {row} FROM range(300)"""
+    ).repartition(6)
+    out = os.path.join(scratch, "cohort")
+    back = reports.export_cohort(load_patients(raw), out)
+    assert {r.country: r["count"] for r in back.groupBy("country").count().collect()} == {"": 100, None: 100, "AA": 100}
+    assert len([f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")]) <= 6
+
+
 def test_quarantine_split_writes_both_tables(spark, scratch):
     records = jobs._records(spark, tables_dir("0.001"))
     typed, quarantined = os.path.join(scratch, "typed"), os.path.join(scratch, "quarantine")

@@ -38,3 +38,18 @@ def test_replace_overwrites(spark, scratch):
     replace_table(spark.range(4), path)
     replace_table(spark.range(2), path)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_failed_replacement_leaves_the_old_table(spark, scratch):
+    path = os.path.join(scratch, "t")
+    replace_table(spark.range(4), path)
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_table(spark.range(2).select(F.raise_error(F.lit("made-up failure")).alias("id")), path)
+    assert spark.read.parquet(path).count() == 4 and os.listdir(scratch) == ["t"]
+
+
+def test_a_table_can_be_replaced_by_what_is_read_from_it(spark, scratch):
+    path = os.path.join(scratch, "t")
+    assert replace_table(spark.range(4), path) is None
+    old = replace_table(spark.read.parquet(path).where("id > 0"), path)
+    assert spark.read.parquet(path).count() == 3 and spark.read.parquet(old).count() == 4

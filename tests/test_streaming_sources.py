@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from epicohort import streaming
 
@@ -98,3 +99,67 @@ def test_file_with_an_old_time_is_still_loaded(spark, landing):
     before = load()
     _land(landing, "late.csv", SECOND.replace("\n2,", "\n77,").replace("\n4,", "\n78,"), 1_700_000_000 - 30 * 86_400)
     assert load() == sorted([*before, 77, 78])
+
+
+def _first_copies(spark, landing, scratch, header=HEADER):
+    source = streaming.landed_csv_records(spark, landing, header)
+    streaming.stream_dedup_records(spark, source, f"{scratch}/firsts", checkpoint_dir=f"{scratch}/firsts-ckpt").awaitTermination()
+    return spark.read.parquet(f"{scratch}/firsts")
+
+
+def test_first_copies_are_remembered_after_a_restart(spark, landing, scratch):
+    assert _first_copies(spark, landing, scratch).count() == 4
+    _land(landing, "site-3.csv", SECOND.replace("\n4,", "\n5,"), 1_700_001_200)
+    rows = {r.record_id: os.path.basename(r.source_file) for r in _first_copies(spark, landing, scratch).collect()}
+    assert rows == {1: "site-1.csv", 2: "site-1.csv", 3: "site-1.csv", 4: "site-2.csv", 5: "site-3.csv"}
+
+
+def test_rows_without_an_id_are_not_copies_of_each_other(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="csv-landing-")
+    for i in range(2):
+        _land(folder, f"site-{i}.csv", FIRST.replace("\n1,", "\n,").replace("\n3,", "\n,"), 1_700_000_000 + i)
+    rows = _first_copies(spark, folder, scratch).collect()
+    assert sorted(r.record_id or 0 for r in rows) == [0, 0, 0, 0, 2]
+
+
+def test_first_copies_keep_times_in_any_time_zone(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="csv-landing-")
+    # 05:30 and 06:30 UTC are both half past one in New York on the day the clocks go back.
+    _land(folder, "a.csv", FIRST.replace("2024-01-01 08:00:00", "2024-11-03T05:30:00Z").replace("2024-01-01 09:00:00", "2024-11-03T06:30:00Z"), 1_700_000_000)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = _first_copies(spark, folder, scratch).selectExpr("record_id", "unix_seconds(recorded_at) AS s").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    times = {r.record_id: r.s for r in found}
+    assert times[1] == 1730611800 and times[2] == times[1] + 3600
+
+
+def test_csv_extracts_of_any_layout(spark, scratch):
+    """Made-up extracts: other orders and cases, a byte-order mark, quoting, and files that do not fit."""
+    folder = tempfile.mkdtemp(prefix="extracts-")
+    os.makedirs(f"{folder}/2025-01-02")
+    clinical = "patient_birth_date,patient_gender,disease_name,subgroup_id,region,income_level,smoking_status,bmi,comorbidity,country"
+    quoted = '"1980","F","Alpha, ""late""\r\ntype","S1","","Low","No"," 30.5 ","1.9","AA"'
+    _land(folder, "2025-01-02/plain (2).csv", f"\ufeff{clinical.upper()}\r\n{quoted}\r\n{quoted}", 1_700_000_000)
+    turned = ",".join(["visit_note", "received_at", "record_id", *clinical.split(",")[::-1]])
+    _land(folder, "turned.csv", f"{turned}\nx,2025-03-04T10:22:05Z,7,BB,2,n/a,No,Low,North,S2,Beta,M,1990\nx,n/a,,BB,2,1,No,Low,North,S2,Beta,M,1991\n", 1_700_000_100)
+    _land(folder, "header-only.csv", clinical, 1_700_000_200)
+    _land(folder, "short.csv", clinical.replace(",bmi", "") + "\n1,2,3,4,5,6,7,8,9\n", 1_700_000_300)
+    _land(folder, "semicolons.csv", clinical.replace(",", ";") + "\n1;2\n", 1_700_000_400)
+    _land(folder, "blank.csv", "\n", 1_700_000_500)
+
+    for job, out in ((streaming.stream_load_csv_extracts, "rows"), (streaming.stream_rejected_extracts, "rejected")):
+        for _ in range(2):  # the second run finds nothing new
+            job(spark, folder, f"{scratch}/{out}", checkpoint_dir=f"{scratch}/{out}-ckpt", files_per_trigger=2).awaitTermination()
+
+    rows = spark.read.parquet(f"{scratch}/rows").withColumn("at", F.unix_seconds("received_at")).orderBy("birth_date").collect()
+    assert [(r.record_id, r.birth_date, r.disease, r.region, r.bmi, r.comorbidity, r.country, r.at, r.source_file) for r in rows] == [
+        (None, "1980", 'Alpha, "late"\r\ntype', None, 30.5, 1, "AA", 1_700_000_000, "2025-01-02/plain (2).csv"),
+        (None, "1980", 'Alpha, "late"\r\ntype', None, 30.5, 1, "AA", 1_700_000_000, "2025-01-02/plain (2).csv"),
+        (7, "1990", "Beta", "North", None, 2, "BB", 1_741_083_725, "turned.csv"),
+        (None, "1991", "Beta", "North", 1.0, 2, "BB", 1_700_000_100, "turned.csv"),
+    ]
+    rejected = {r.file_name: r.missing_columns for r in spark.read.parquet(f"{scratch}/rejected").collect()}
+    assert rejected == {"short.csv": ["bmi"], "semicolons.csv": clinical.split(","), "blank.csv": clinical.split(",")}
