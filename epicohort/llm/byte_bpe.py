@@ -25,6 +25,10 @@ from epicohort.llm.tables import list_array, saved, steps
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text in a block, and encoded words that a task remembers.
 BLOCK_BYTES, REMEMBERED = 32 << 20, 2_000_000
+#: Words that are put together at a time, at about; a longer document is put together at once.
+WORDS = 1 << 20
+#: Stands between words in a dictionary; no UTF-8 text has this byte.
+BETWEEN = b"\xff"
 
 
 def token_bytes(rank_file: str) -> dict[bytes, int]:
@@ -42,12 +46,17 @@ def _encoder(lines: bytes):
 
 
 def _squeeze(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + (pa.Codec("zstd", compression_level=12).compress(data, asbytes=True) if data else b"")
+    """Compressed data; copied passages are found however far apart they are."""
+    import zstandard
+
+    params = zstandard.ZstdCompressionParameters.from_level(12, source_size=len(data), window_log=27)
+    return zstandard.ZstdCompressor(compression_params=params).compress(data)
 
 
 def _expand(data: bytes) -> bytes:
-    size = int.from_bytes(data[:8], "little")
-    return pa.decompress(data[8:], decompressed_size=size, codec="zstd", asbytes=True) if size else b""
+    import zstandard
+
+    return zstandard.ZstdDecompressor().decompress(data)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -59,62 +68,62 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(_expand(packed), dtype="<u2").reshape(2, -1).T).view("<i4").ravel()
 
 
-def _mark_new(places: np.ndarray, known: int) -> np.ndarray:
-    """Places in a dictionary that had ``known`` words before: 0 where a new word comes in, else 1 more.
+def _mark_new(places: np.ndarray) -> np.ndarray:
+    """Places in a dictionary as 0 where a new word comes in, else 1 more.
 
     New words come in order, so the zeros tell enough, and they compress much better.
     """
-    before = np.maximum.accumulate(np.concatenate([[known - 1], places]))[:-1]
+    before = np.concatenate([[-1], np.maximum.accumulate(places)[:-1]]) if len(places) else places
     return np.where(places > before, 0, places + 1)
 
 
-def _unmark(marked: np.ndarray, known: int) -> np.ndarray:
+def _unmark(marked: np.ndarray) -> np.ndarray:
     new = marked == 0
-    return np.where(new, known - 1 + np.cumsum(new), marked - 1)
+    return np.where(new, np.cumsum(new, dtype=np.int32) - 1, marked - 1)
 
 
 def _explode(rows: DataFrame, shares: int) -> DataFrame:
     """Texts as places in their block's dictionary of distinct words, and the dictionaries.
 
-    Rows with a null ``share`` hold documents: their keys, and the places and number of their
-    words, after the size of the dictionary up to there.
-    A dictionary's words are spread over shares by a hash, each a row with the words' bytes and
-    lengths; the row with share -1 has the order in which the shares list the dictionary.
+    The row of a block with a null ``share`` holds its documents: their keys, and the places and
+    number of their words. The dictionary's words are spread over shares by a hash, each a row with
+    its words in the dictionary's order; the row with share -1 has the share of each word in turn.
     """
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
         words_of = regex.compile(PATTERN).findall
-        number, size, dictionary, key_type = 0, 0, {}, None
+        number, size, dictionary, keys, places, lengths = 0, 0, {}, [], [], []
         part = TaskContext.get().partitionId()
 
-        def row(share: int | None, keys: pa.Array | None, data: bytes, sizes: bytes) -> pa.RecordBatch:
-            keys = pa.array([None], type=pa.list_(key_type)) if keys is None else pa.ListArray.from_arrays(pa.array([0, len(keys)], type=pa.int32()), keys)
-            return pa.RecordBatch.from_arrays([pa.array([f"{part}-{number}"]), pa.array([share], type=pa.int32()), keys, pa.array([data]), pa.array([sizes])], names=["block", "share", "keys", "data", "sizes"])
+        def row(share: int | None, keys: pa.Array, data: bytes, sizes: bytes = b"") -> pa.RecordBatch:
+            lists = pa.ListArray.from_arrays(pa.array([0, len(keys)], type=pa.int32()), keys)
+            return pa.RecordBatch.from_arrays([pa.array([f"{part}-{number}"]), pa.array([share], type=pa.int32()), lists, pa.array([data]), pa.array([sizes])], names=["block", "share", "keys", "data", "sizes"])
 
         def close() -> Iterator[pa.RecordBatch]:
-            split: list[list[tuple[bytes, int]]] = [[] for _ in range(shares)]
-            for word, place in dictionary.items():
-                split[crc32(data := word.encode()) % shares].append((data, place))
-            order = []
+            none = keys[0].slice(0, 0)
+            split: list[list[bytes]] = [[] for _ in range(shares)]
+            order = np.empty(len(dictionary), dtype=np.int32)
+            for place, word in enumerate(dictionary):
+                order[place] = share = crc32(data := word.encode()) % shares
+                split[share].append(data)
             for share, words in enumerate(split):
                 if words:
-                    words.sort()  # like beginnings side by side compress well
-                    order += [place for _, place in words]
-                    yield row(share, None, _squeeze(b"".join(w for w, _ in words)), _pack(np.array([len(w) for w, _ in words])))
-            yield row(-1, None, _pack(np.array(order)), b"")
+                    yield row(share, none, _squeeze(BETWEEN.join(words)))
+            yield row(-1, none, _pack(order))
+            yield row(None, pa.concat_arrays(keys), _pack(_mark_new(np.concatenate(places))), _pack(np.array(lengths)))
 
         for batch in steps(batches, "_text"):
-            key_type = batch.schema.field("_key").type
-            known = len(dictionary)
-            places = [[dictionary.setdefault(w, len(dictionary)) for w in words_of(t or "")] for t in batch.column("_text").to_pylist()]
-            yield row(None, batch.column("_key"), _pack(_mark_new(np.array([i for p in places for i in p], dtype=np.int64), known)), _pack(np.array([known, *map(len, places)])))
+            found = [[dictionary.setdefault(w, len(dictionary)) for w in words_of(t or "")] for t in batch.column("_text").to_pylist()]
+            keys.append(batch.column("_key"))
+            places.append(np.array([i for p in found for i in p], dtype=np.int32))
+            lengths += map(len, found)
             size += batch.column("_text").nbytes
             if size >= BLOCK_BYTES:
                 yield from close()
-                number, size, dictionary = number + 1, 0, {}
-        if dictionary:
+                number, size, dictionary, keys, places, lengths = number + 1, 0, {}, [], [], []
+        if keys:
             yield from close()
 
     kind = rows.schema["_key"].dataType.simpleString()
@@ -137,48 +146,48 @@ def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "te
     def encode_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known, share = _encoder(ranks.value), {}, None
         for batch in batches:
-            for block, own, data, sizes in zip(*(batch.column(c).to_pylist() for c in ("block", "share", "data", "sizes"))):
+            for block, own, data in zip(*(batch.column(c).to_pylist() for c in ("block", "share", "data"))):
                 if own != share or len(known) > REMEMBERED:
                     known, share = {}, own
-                data, ends, ids, start = _expand(data), np.cumsum(_unpack(sizes)).tolist(), [], 0
-                for end in ends:
-                    word, start = data[start:end], end
+                ids = []
+                for word in _expand(data).split(BETWEEN):
                     if (found := known.get(word)) is None:
                         found = known[word] = encoder.encode_ordinary(word.decode())
                     ids.append(found)
                 yield pa.record_batch({"block": [block], "share": pa.array([own], type=pa.int32()), "data": [_pack(np.array([i for x in ids for i in x]))], "sizes": [_pack(np.array([len(x) for x in ids]))]})
 
-    dictionaries = exploded.where("share >= 0").select("block", "share", "data", "sizes").repartition("share").sortWithinPartitions("share")
+    dictionaries = exploded.where("share >= 0").select("block", "share", "data").repartition("share").sortWithinPartitions("share")
     encoded = dictionaries.mapInArrow(encode_words, "block string, share int, data binary, sizes binary")
-    # In each block: the dictionary's order (-1), its encoded shares, then the documents (null).
+    # In each block: the shares of the dictionary's words (-1), the encoded shares, then the documents (null).
     together = exploded.where("share IS NULL OR share < 0").unionByName(encoded, allowMissingColumns=True)
     together = together.repartition("block").sortWithinPartitions("block", F.col("share").asc_nulls_last())
 
     def put_together(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, ids, counts, begins = None, [], [], None
+        order, ids, counts = None, [], []
         for batch in batches:
             for i in range(batch.num_rows):
                 share, keys, data, sizes = (batch.column(c)[i] for c in ("share", "keys", "data", "sizes"))
                 if share.as_py() == -1:
-                    order, ids, counts, begins = _unpack(data.as_py()), [], [], None
+                    order, ids, counts = np.argsort(_unpack(data.as_py()), kind="stable"), [], []
                 elif share.is_valid:
                     ids.append(_unpack(data.as_py()))
                     counts.append(_unpack(sizes.as_py()))
                 else:
-                    known, *lengths = _unpack(sizes.as_py())
-                    places = _unmark(_unpack(data.as_py()), known)
-                    found = np.zeros(0, dtype=np.int32)
-                    if len(places):
-                        if begins is None:  # the first documents after a dictionary
-                            flat, listed = np.concatenate(ids), np.concatenate(counts)
-                            begins, counts = np.empty(len(order), dtype=np.int64), np.empty(len(order), dtype=np.int64)
-                            begins[order], counts[order] = np.cumsum(listed) - listed, listed
-                        size = counts[places]
-                        ends = np.cumsum(size)
-                        found = flat[np.arange(ends[-1]) + np.repeat(begins[places] - (ends - size), size)]
-                        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(lengths)])]
-                        lengths = np.diff(bounds)
-                    yield pa.RecordBatch.from_arrays([keys.values, list_array(found, lengths, pa.int32())], names=["key", "ids"])
+                    flat, listed = (np.concatenate([np.zeros(0, dtype=np.int32), *x]) for x in (ids, counts))
+                    begins, counts = np.empty(len(order), dtype=np.int64), np.empty(len(order), dtype=np.int64)
+                    begins[order], counts[order] = np.cumsum(listed) - listed, listed
+                    places, ends = _unmark(_unpack(data.as_py())), np.cumsum(_unpack(sizes.as_py()), dtype=np.int64)
+                    start = 0
+                    while start < len(ends):
+                        done = int(ends[start - 1]) if start else 0
+                        stop = max(start + 1, int(np.searchsorted(ends, done + WORDS, side="right")))
+                        own = places[done : ends[stop - 1]]
+                        size = counts[own]
+                        upto = np.concatenate([[0], np.cumsum(size)])
+                        found = flat[np.arange(upto[-1]) + np.repeat(begins[own] - upto[:-1], size)]
+                        lengths = np.diff(upto[np.concatenate([[0], ends[start:stop] - done])])
+                        yield pa.RecordBatch.from_arrays([keys.values.slice(start, stop - start), list_array(found, lengths, pa.int32())], names=["key", "ids"])
+                        start = stop
 
     kind = rows.schema["_key"].dataType.simpleString()
     return together.mapInArrow(put_together, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
