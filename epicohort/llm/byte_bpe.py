@@ -26,7 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Bytes of text in a block, and encoded words that a task remembers.
 BLOCK_BYTES, REMEMBERED = 32 << 20, 2_000_000
 #: Words that are put together at a time, at about; a longer document is put together at once.
-WORDS = 1 << 20
+WORDS = 1 << 18
 #: Stands between words in a dictionary; no UTF-8 text has this byte.
 BETWEEN = b"\xff"
 
@@ -49,7 +49,7 @@ def _squeeze(data: bytes) -> bytes:
     """Compressed data; copied passages are found however far apart they are."""
     import zstandard
 
-    params = zstandard.ZstdCompressionParameters.from_level(12, source_size=len(data), window_log=27)
+    params = zstandard.ZstdCompressionParameters.from_level(10, source_size=len(data), window_log=27)
     return zstandard.ZstdCompressor(compression_params=params).compress(data)
 
 
