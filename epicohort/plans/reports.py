@@ -21,7 +21,7 @@ from epicohort.operators import age, attribution, demographics, forecast, risk
 from epicohort.operators.forecast import NoTrainingRowsError
 from epicohort.operators.quality import first_landed_copies, split_quarantine
 from epicohort.operators.ranking import TOP_DISEASE, cohort, top_diseases
-from epicohort.schema import PATIENT_DDL
+from epicohort.schema import LANDING_COLUMNS, PATIENT_COLUMN_NAMES, PATIENT_DDL
 from epicohort.sources.extracts import extract_records, read_extract_files, rejected_extracts
 from epicohort.sources.loaders import load_disease_groups, load_patients, read_table
 from epicohort.sources.sinks import path_exists, publish_table, replace_table
@@ -39,6 +39,9 @@ REPORT_NAMES = (
     "top_disease_high_risk",
 )
 
+# What the reports read of a patient: everything but how the record landed.
+CLINICAL_COLUMNS = tuple(c for c in PATIENT_COLUMN_NAMES if c not in LANDING_COLUMNS)
+
 OUTCOME_DDL = "report string, status string, rows_written bigint"
 
 # Each cohort report as a function of (cohort rows, lookup rows, disease name).
@@ -79,6 +82,7 @@ def run_top_disease_reports(
     published table, NULL when failed. Up to ``parallelism`` reports run at once.
     """
     spark = patients.sparkSession
+    patients = patients.select(*CLINICAL_COLUMNS)
     outcomes: list[tuple[str, str, int | None]] = []
 
     ranking_path = _table(out_dir, "top_diseases")
@@ -139,8 +143,8 @@ def run_deduplicated_reports(patients: DataFrame, groups: DataFrame, out_dir: st
     """
     path = _table(out_dir, "_first_copies")
     if not path_exists(patients.sparkSession, path):
-        publish_table(first_landed_copies(patients), path)
-    firsts = patients.sparkSession.read.schema(patients.schema).parquet(path)
+        publish_table(first_landed_copies(patients).select(*CLINICAL_COLUMNS), path)
+    firsts = patients.sparkSession.read.schema(patients.select(*CLINICAL_COLUMNS).schema).parquet(path)
     return with_cohort(run_top_disease_reports(firsts, groups, out_dir), out_dir)
 
 
