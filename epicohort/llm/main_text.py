@@ -25,9 +25,13 @@ from epicohort.llm.tables import steps
 EXAMPLES = 1200
 #: What it costs, in log odds, to treat children differently.
 SPLIT = 0.5
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby s samp small span strike strong sub sup time tt u var wbr".split()) | frozenset(
+    "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("script style noscript template head title svg math object iframe select option button textarea canvas audio video".split())
+SILENT = frozenset("script style noscript template head title svg object iframe select option button textarea canvas audio video".split())
+#: What can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: An open element on the left ends when one on the right begins.
 ENDS = {"p": frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()), "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"])}
 CLOSED_BY = {new: {old for old, news in ENDS.items() if new in news} for news in ENDS.values() for new in news}
@@ -67,7 +71,14 @@ class _Page(HTMLParser):
                 self.pieces.append((-1, " ", False))
         del self.open[at:]
 
+    def _leave_head(self) -> None:
+        at = next((i for i, (tag, _) in enumerate(self.open) if tag == "head"), 0)
+        if at:
+            self._leave(at)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._leave_head()
         if tag in CLOSED_BY:
             for at in range(len(self.open) - 1, 0, -1):
                 if self.open[at][0] in CLOSED_BY[tag]:
@@ -102,6 +113,8 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._leave_head()
         if not self.silent:
             self.pieces.append((self.open[-1][1], data, self.links > 0))
 

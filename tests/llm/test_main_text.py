@@ -45,6 +45,21 @@ PAGE = """<!doctype html><body><div class="cookie-banner">We use cookies to serv
 <div id="comments"><p>I liked this story, thank you.</p></div><footer>© 2024 Site. All rights reserved.</footer><script>var x = "<p>no</p>";</script></body>"""
 
 
+def test_head_without_end_tag():
+    # Made-up head; what follows it is the page above.
+    head = "<html><head><meta charset=utf-8><title>Site title</title><noscript><img src=x></noscript><style>p { color: red }</style>"
+    body = PAGE.partition("<body>")[2]
+    whole = extract([f"{head}</head><body>{body}"], main_text_model())
+    assert "Second one, after a break" in whole[0]
+    assert extract([f"{head}<body>{body}", f"{head}{body}"], main_text_model()) == whole * 2
+    assert [t.strip() for b, t, _ in _Page(f"{head} Words at once").pieces if b >= 0 and t.strip()] == ["Words at once"]
+
+
+def test_formulas_stay():
+    page = PAGE.replace("quite a few words", "<math><mi>x</mi><mo>=</mo><mn>2</mn></math> with quite a few words", 1)
+    assert "and x=2 with quite a few words in it." in extract([page], main_text_model())[0]
+
+
 def test_odd_rows(spark):
     deep = "<div>" * 3000 + "<p>deep text, with some words in it.</p>"
     rows = spark.createDataFrame([(1, PAGE, "x"), (2, None, "x"), (3, "", "x"), (4, "<p>", "x"), (5, deep, "x"), (5, deep, "x"), (None, "<<>&#xZZ;<!-- <p", "x")], "page_id int, html string, text string")
