@@ -6,6 +6,9 @@ signature are chosen, and classes go on together that have the same minwise toke
 few members is compared exhaustively; a larger one branches again. Similar texts part in one tree with
 small probability, so they meet in some of several independent trees almost surely. What meets and
 looks alike is confirmed on the full sets.
+
+Thousands of texts on one template don't part in the trees. Among these, two texts that are linked share
+one of their rarest shingles, so those with such a shingle in common are compared on the full sets as well.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +33,10 @@ PERCENT = 85
 PLACES, TREES, DEPTH = 64, 8, 3
 #: Members of a node that are compared exhaustively.
 NODE = 2000
-#: Signatures that agree less than this can't belong to linked texts, but for a chance below 1e-4.
-LOOKS_ALIKE = 0.67
-#: How often a second place is chosen at a node: 1 / similarity places on average.
-SECOND = 0.18
+#: Chance that the signatures of two linked texts agree too little to look alike.
+UNLIKE = 1e-4
+#: Counters that tell common shingles from rare ones.
+COUNTERS = 1 << 16
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,44 +103,62 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _branch(members: DataFrame) -> DataFrame:
-    """Send members (``id``, ``node``, ``signature``) to the children of their nodes."""
+@lru_cache
+def looks_alike(percent: int) -> int:
+    """In how many places the signatures of linked texts agree at least, but for a chance of ``UNLIKE``."""
+    share, below = percent / 100, 0.0
+    for places in range(PLACES + 1):
+        below += comb(PLACES, places) * share**places * (1 - share) ** (PLACES - places)
+        if below > UNLIKE:
+            return places
+    return PLACES
+
+
+def _branch(members: DataFrame, percent: int) -> DataFrame:
+    """Send members (``id``, ``node``, ``signature``) to the children of their nodes.
+
+    A node chooses 1 / similarity places on average, so that linked texts stay together in one child.
+    """
     place = lambda n: F.pmod(F.xxhash64("node", F.lit(n)), F.lit(PLACES)).cast("int")
-    second = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(1000)) < int(1000 * SECOND)
-    places = F.when(second, F.array(place(1), place(2))).otherwise(F.array(place(1)))
+    sure, more = divmod(100, percent)
+    places = [place(n) for n in range(1, sure + 2)]
+    another = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(1000)) < 1000 * more // percent
+    places = F.when(another, F.array(*places)).otherwise(F.array(*places[:-1]))
     chosen = members.withColumn("place", F.explode(places))
     return chosen.select("id", F.xxhash64("node", "place", F.element_at("signature", F.col("place") + 1)).alias("node"))
 
 
-def _nodes(classes: DataFrame, node: int) -> DataFrame:
-    """``id`` and ``node`` for all nodes of 2 to about ``node`` members, in all trees.
+def _nodes(classes: DataFrame, node: int, percent: int) -> tuple[DataFrame, DataFrame | None]:
+    """``id`` and ``node`` for all nodes of 2 to about ``node`` members, in all trees; and the crowd.
 
     A node that stays large for ``DEPTH`` levels, as that of one text in thousands of versions, is
     dealt out at random, differently in each tree; its least member goes to every part and so
-    holds the parts together.
+    holds the parts together. The ``id`` of all its members are the crowd, in which links between
+    parts are still to be found.
     """
     signatures = classes.select("id", "signature")
     members = signatures.withColumn("node", F.explode(F.array(*[F.lit(t).cast("bigint") for t in range(TREES)])))
     done = None
     for depth in range(1, DEPTH + 1):
-        members = saved(_branch(members), "nodes")
+        members = saved(_branch(members, percent), "nodes")
         sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("least")).where("size > 1")
         sized = members.join(sizes, "node")
         small = sized.where(F.col("size") <= node).select("id", "node")
         done = small if done is None else done.unionByName(small)
         large = sizes.where(F.col("size") > node)
         if large.isEmpty():
-            return done
+            return done, None
         if depth < DEPTH:
             members = members.join(large.select("node"), "node", "left_semi").join(signatures, "id")
     parts = F.ceil(F.col("size") / node)
     part = F.pmod(F.xxhash64("id", "node"), parts)
     dealt = sized.where(F.col("size") > node).select("id", F.xxhash64("node", part).alias("node"))
     least = large.select(F.col("least").alias("id"), "node", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part"))
-    return done.unionByName(dealt.unionByName(least.select("id", F.xxhash64("node", "part").alias("node"))).distinct())
+    parts = dealt.unionByName(least.select("id", F.xxhash64("node", "part").alias("node"))).distinct()
+    return done.unionByName(parts), dealt.select("id").distinct()
 
 
-def _alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _alike(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Compare all signatures in each node; link each member to the first of its lookalikes."""
     for table in whole_groups(batches, "node"):
         ids, nodes = table["id"].to_numpy(), table["node"].to_numpy()
@@ -150,7 +172,7 @@ def _alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 queue, left = [left[0]], left[1:]
                 first = queue[0]
                 while queue and len(left):
-                    near = (signatures[left] == signatures[queue.pop()]).mean(axis=1) >= LOOKS_ALIKE
+                    near = (signatures[left] == signatures[queue.pop()]).sum(axis=1) >= looks_alike(percent)
                     queue.extend(left[near])
                     a.extend([ids[first]] * int(near.sum()))
                     b.extend(ids[left[near]])
@@ -186,6 +208,86 @@ def linked(sets: list[np.ndarray], percent: int) -> list[int]:
     return out
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS - 15)).astype(np.int64)  # a prime
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The rarest shingles of a set, one of which it shares with every set that it is linked with.
+
+    Of two linked sets, the smaller one has a shared shingle even among the first few of them; their
+    number is returned too. This holds for any ``counts``; good ones make groups small.
+    """
+    n = len(shingles)
+    order = np.lexsort((shingles, counts[_counter(shingles)]))
+    # Linked sets share at least percent of the larger one, and 2 percent / (100 + percent) of the smaller one.
+    return shingles[order[: n + percent * n // -100 + 1]], n + 2 * percent * n // -(100 + percent) + 1
+
+
+def _rare_groups(sets: DataFrame, found: DataFrame, percent: int, node: int) -> DataFrame:
+    """``id`` and ``node``: groups in which all linked sets meet that ``found`` has in different components.
+
+    A group has the sets with one rare shingle in common. A large one is dealt into parts, and every two parts
+    that may hold a link across components are a group. Its largest component isn't paired with itself.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for s in batch.column("shingles").to_pylist():
+                np.add.at(sums, _counter(np.frombuffer(s, dtype=np.uint64)), 1)
+        at = np.flatnonzero(sums)
+        yield pa.record_batch({"at": pa.array(at), "n": pa.array(sums[at])})
+
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for r in sets.select("shingles").mapInArrow(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        counts[r["at"]] = r["n"]
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, "shingles"):
+            chosen = [rarest(np.frombuffer(s, dtype=np.uint64), counts, percent) for s in batch.column("shingles").to_pylist()]
+            lengths = [len(c) for c, _ in chosen]
+            yield pa.record_batch(
+                {
+                    "id": batch.column("id").take(pa.array(np.repeat(np.arange(len(lengths)), lengths))),
+                    "shingle": pa.array(np.concatenate([c for c, _ in chosen]).view(np.int64)),
+                    "first": pa.array(np.concatenate([np.arange(len(c)) < few for c, few in chosen])),
+                }
+            )
+
+    own = found.withColumnRenamed("id", "member")
+    rare = sets.mapInArrow(choose, "id bigint, shingle bigint, first boolean").join(own, F.col("id") == F.col("member"), "left")
+    rare = saved(rare.select("id", "shingle", "first", F.coalesce("component", "id").alias("component")), "rare")
+
+    parts = rare.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.count_if("first").alias("firsts"), F.bit_xor(F.xxhash64("id", "first")).alias("members"))
+    largest = lambda c: F.max_by(c, F.struct("n", "component"))
+    groups = parts.groupBy("shingle").agg(
+        F.sum("n").alias("all"), F.sum("firsts").alias("firsts"), F.bit_xor("members").alias("members"),
+        largest("component").alias("main"), largest("n").alias("in_main"), largest("firsts").alias("main_firsts"),
+    ).where("all > in_main AND firsts > 0")
+    # Shingles that the same sets have in common make one group.
+    groups = groups.groupBy("members", "all").agg(F.min_by(F.struct("shingle", "firsts", "main", "in_main", "main_firsts"), "shingle").alias("g")).select("all", "g.*")
+    pieces = lambda n: F.ceil(n / node).cast("int")
+    groups = groups.select(
+        "shingle", "main", (F.col("all") <= node).alias("small"),
+        F.array(pieces(F.col("firsts") - F.col("main_firsts")), pieces(F.col("all") - F.col("in_main"))).alias("left"),
+        F.array(pieces(F.col("all")), pieces(F.col("main_firsts"))).alias("right"),
+    )
+    sized = rare.join(groups, "shingle")
+    outside = F.col("component") != F.col("main")
+    sides = []
+    for way, (left, right) in enumerate([(outside & F.col("first"), F.lit(True)), (outside, ~outside & F.col("first"))]):
+        lefts, rights = F.col("left")[way], F.col("right")[way]
+        both = (lefts > 0) & (rights > 0)
+        name = lambda a, b: F.xxhash64("shingle", F.lit(way), a, b)
+        mine = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+        sides.append(F.when(both & left, F.transform(F.sequence(F.lit(0), rights - 1), lambda p: name(mine(lefts), p))))
+        sides.append(F.when(both & right, F.transform(F.sequence(F.lit(0), lefts - 1), lambda p: name(p, mine(rights)))))
+    none = F.array().cast("array<bigint>")
+    pairs = F.array_distinct(F.concat(*[F.coalesce(side, none) for side in sides]))
+    return sized.select("id", F.explode(F.when(F.col("small"), F.array("shingle")).otherwise(pairs)).alias("node"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT, node: int = NODE) -> DataFrame:
     """Groups of near-duplicate texts: ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -198,9 +300,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     sketches = saved(docs.mapInArrow(_sketch, "id bigint, n_shingles bigint, same binary, signature array<int>"), "sketches")
     classes = saved(sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy("same").agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "classes")
 
-    nodes = _nodes(classes, node)
+    nodes, crowd = _nodes(classes, node, percent)
     gathered = nodes.join(classes.select("id", "signature"), "id").repartition("node").sortWithinPartitions("node", "id")
-    clusters = saved(components(gathered.mapInArrow(_alike, "a bigint, b bigint")), "clusters")
+    clusters = saved(components(gathered.mapInArrow(lambda batches: _alike(batches, percent), "a bigint, b bigint")), "clusters")
 
     # A cluster of usual size is one group; of a larger one, each node of the trees is a group.
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
@@ -227,10 +329,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     # One text of each class is enough: that of the least key.
     first = classes.select("id", "same")
-    texts = docs.join(clusters.select("id"), "id", "left_semi").mapInArrow(sets, "id bigint, same binary, shingles binary")
-    texts = texts.join(first, ["id", "same"]).dropDuplicates(["id", "same"]).select("id", "shingles")
-    confirmed = groups.join(texts, "id").repartition("node").sortWithinPartitions("node", "id").mapInArrow(confirm, "a bigint, b bigint")
-    found = components(confirmed)
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        texts = docs.join(ids, "id", "left_semi").mapInArrow(sets, "id bigint, same binary, shingles binary")
+        return texts.join(first, ["id", "same"]).dropDuplicates(["id", "same"]).select("id", "shingles")
+
+    def links(groups: DataFrame, texts: DataFrame) -> DataFrame:
+        return groups.join(texts, "id").repartition("node").sortWithinPartitions("node", "id").mapInArrow(confirm, "a bigint, b bigint")
+
+    found = components(links(groups, sets_of(clusters.select("id"))))
+    if crowd is not None:
+        texts = saved(sets_of(crowd), "crowd")
+        more = links(_rare_groups(texts, found, percent, node), texts)
+        found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     labels = first.join(found.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left").select("same", F.coalesce("component", "id").alias("component"))
     rows = sketches.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).alias("own"))

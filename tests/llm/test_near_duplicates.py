@@ -63,6 +63,29 @@ def test_same_components_as_comparing_all_pairs(spark, node):
     assert all(r.kept == (r.doc_id == r.component_id) for r in result.collect())
 
 
+def test_isolated_pairs_among_texts_on_one_template(spark):
+    # Made-up texts that share 88 of 100 runs, below the limit; a few have one partner above it.
+    pick = random.Random(5)
+    template, docs = [f"w{i}" for i in range(92)], []
+    for i in range(1500):
+        own = [f"x{i}_{j}" for j in range(12)]
+        docs.append(template + own)
+        if i % 25 == 0:
+            docs.append(template + own[:-3] + [f"y{i}_{j}" for j in range(3)])
+    docs = list(enumerate(map(" ".join, docs)))
+    pick.shuffle(docs)
+    expected = by_hand(docs)
+    assert len({c for _, c in expected.values()}) == 1500
+    assert found(near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string"), node=50)) == expected
+
+
+@pytest.mark.parametrize("percent", [80, 60, 40])
+def test_other_limits(spark, percent):
+    pick = random.Random(percent)
+    docs = list(enumerate(t for _ in range(60) for t in versions(pick, 5, changes=(100 - percent) // 4)))
+    assert found(near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string"), percent=percent)) == by_hand(docs, percent)
+
+
 def test_whole_table(spark):
     docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
     assert found(near_duplicates(docs)) == by_hand([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()])
