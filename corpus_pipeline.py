@@ -21,9 +21,13 @@ from epicohort.llm.tables import read_table, saved
 def in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that are in some language, and label those without a label.
 
-    Documents without letters, as without text, are in none.
+    Documents without letters, as without text, are in none. Where no labels can be learnt from, the
+    others stay as they are.
     """
-    found = identify_language(docs, language_profiles(docs.where(~held_out()))).where(F.col("lang_pred") != UNKNOWN)
+    known = language_profiles(docs.where(~held_out()))
+    if not known:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, known).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

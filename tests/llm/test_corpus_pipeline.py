@@ -26,5 +26,11 @@ def test_stages_keep_columns_and_drop_what_they_should(spark):
     assert all(bytes(r.decoded).decode() == texts[r.doc_id] for r in last)
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "語", None), (3, "12 + 3", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.in_a_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_whole_run(spark):
     assert corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).count() > 0
