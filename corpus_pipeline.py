@@ -17,6 +17,9 @@ from epicohort.llm.near_duplicates import near_duplicates
 from epicohort.llm.queries import tokenizer_file
 from epicohort.llm.tables import read_table, saved
 
+#: Documents that share this much of their word runs, in per cent, are near-duplicates.
+ALIKE = 80
+
 
 def in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that are in some language, and label those without a label.
@@ -33,7 +36,7 @@ def in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, that with the least id."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    kept = near_duplicates(docs, percent=ALIKE).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
 
 

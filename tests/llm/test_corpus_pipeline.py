@@ -32,5 +32,12 @@ def test_texts_stay_when_no_language_is_known(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.in_a_language(spark, docs, "").collect()) == [1, 2]
 
 
+def test_four_fifths_alike_is_a_near_duplicate(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:91] + [f"x{i}" for i in range(9)])), (3, " ".join(words[:80] + [f"y{i}" for i in range(20)]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 3]
+
+
 def test_whole_run(spark):
     assert corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).count() > 0
