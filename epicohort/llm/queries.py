@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of Parquet tables: ``documents``, ``pages`` and ``embeddings``.
+"""Corpus jobs over a folder of Parquet tables: ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
 Each job takes ``(spark, tables_dir)`` and returns the result as a DataFrame; what it computes is
 documented on the operator that it applies. Tokenizer files come from the folder that the
@@ -20,9 +20,12 @@ from epicohort.llm.license_scan import license_notices
 from epicohort.llm.main_text import main_text
 from epicohort.llm.mixing import mix_sources
 from epicohort.llm.near_duplicates import near_duplicates
+from epicohort.llm.resampling import importance_resampling
 from epicohort.llm.tables import read_table
 from epicohort.llm.token_counts import prefix_token_counts
+from epicohort.llm.toxicity import toxicity
 from epicohort.llm.warc import read_warc, write_warc
+from epicohort.llm.whitening import whitened_components
 from epicohort.sources.sinks import shared_dir
 
 #: Tokens of the context window that texts are checked against.
@@ -90,3 +93,22 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings."""
     return embedding_links(read_table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of all documents, and a tenth of them drawn so that their words resemble the benchmark's."""
+    target = read_table(spark, tables_dir, "benchmark")
+    return importance_resampling(read_table(spark, tables_dir, "documents"), target, per_cent=10, seed=2024)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four strongest components of every embedding, with variance 1."""
+    found = whitened_components(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic; labels of a fifth of them are never learnt from."""
+    labels = read_table(spark, tables_dir, "labels").where(~held_out())
+    found = toxicity(read_table(spark, tables_dir, "documents"), labels)
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
