@@ -29,6 +29,7 @@ from epicohort.operators.attribution import (
     top_disease_risk_factors,
     unmatched_cohort_subgroups,
 )
+from epicohort.operators.case_control import match_cohort_controls, smoking_odds_by_disease
 from epicohort.operators.demographics import (
     breakdown,
     demographics_by_country,
@@ -51,11 +52,13 @@ from epicohort.operators.forecast import (
     forecast_counts_random,
     top_disease_outlook,
 )
+from epicohort.operators.linkage import code_referral_diagnoses, link_referrals_to_patients
 from epicohort.operators.quality import (
     catalog_coverage,
     disease_name_variants,
     first_landed_copies,
     landing_file_summary,
+    last_landed_copies,
     lookup_key_duplicates,
     lookup_weight_totals,
     normalised_disease_counts,
@@ -76,6 +79,7 @@ from epicohort.operators.ranking import (
     top_diseases,
     top_diseases_within,
 )
+from epicohort.operators.release import release_anonymous_cohort
 from epicohort.operators.risk import (
     high_risk,
     high_risk_segments_by_disease,
@@ -84,6 +88,7 @@ from epicohort.operators.risk import (
 )
 from epicohort.operators.surveillance import (
     disease_cost_burden,
+    nowcast_weekly_cases,
     standardised_disease_ratios_by_country,
     weekly_outbreak_alerts,
 )

@@ -148,6 +148,13 @@ def first_landed_copies(patients: DataFrame) -> DataFrame:
     return firsts.select("record_id", "first.*").select(*patients.columns)
 
 
+def last_landed_copies(patients: DataFrame) -> DataFrame:
+    """One typed row per ``record_id``: its last landed copy, by the order of :func:`first_landed_copies`."""
+    rest = [c for c in patients.columns if c != "record_id" and c not in FIRST_COPY_ORDER]
+    lasts = patients.groupBy("record_id").agg(F.max(F.struct(*FIRST_COPY_ORDER, *rest)).alias("last"))
+    return lasts.select("record_id", "last.*").select(*patients.columns)
+
+
 def landing_file_summary(records: DataFrame) -> DataFrame:
     """One row per landed file: rows, distinct records, time spans and ids also seen elsewhere.
 

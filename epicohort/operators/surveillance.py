@@ -1,7 +1,8 @@
-"""Reports for disease surveillance: outbreak alerts, standardised ratios and costs."""
+"""Reports for disease surveillance: outbreak alerts, nowcasts, standardised ratios and costs."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 from operator import and_
 
@@ -58,6 +59,41 @@ def weekly_outbreak_alerts(patients: DataFrame, min_cases: int = 3, deviations:
     )
 
 
+def nowcast_weekly_cases(patients: DataFrame, as_of: dt.date = dt.date(2025, 9, 29), max_delay: int = 13) -> DataFrame:
+    """How many cases each disease's recent weeks will have once late records arrive.
+
+    A case is a record's first landed copy; it belongs to the week of ``recorded_at`` and is known if it
+    landed before ``as_of``, a Monday. Past weeks show by how much known cases grow from one week of delay
+    to the next, over all diseases. The cases known of each of the last ``max_delay`` weeks are multiplied by
+    the growth still to come. Columns: ``disease``, ``week_start``, ``known_cases``, ``expected_cases`` and
+    ``final_cases``, all cases that have landed since, by which the estimate can be judged.
+    """
+    if as_of.weekday():
+        raise ValueError(f"as_of must be a Monday: {as_of}")
+    now = ((as_of - dt.date(1970, 1, 1)).days + 3) // 7
+    week, landed = _week("recorded_at"), _week("received_at")
+    delay = F.least(F.greatest(landed - week, F.lit(0)), F.lit(max_delay + 1))
+    cases = first_landed_copies(patients).select("disease", week.alias("week"), delay.alias("delay"), (landed < now).alias("known"))
+    cells = cases.groupBy("disease", "week", "delay", "known").agg(F.count(F.lit(1)).alias("n"))
+
+    def known(d: int, most: int) -> Column:
+        """Known cases with at most this delay, of weeks that have had more than ``d`` weeks to report them."""
+        return F.sum(F.when(F.col("known") & (F.col("week") < now - d) & (F.col("delay") <= most), F.col("n")))
+
+    growth = cells.agg(F.array(*[F.coalesce(F.try_divide(known(d, d), known(d, d - 1)), F.lit(1.0)) for d in range(1, max_delay + 1)]).alias("growth"))
+    weeks = cells.where(F.col("week").between(now - max_delay, now - 1)).groupBy("disease", "week").agg(
+        F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("known_cases"), F.sum("n").alias("final_cases")
+    )
+    to_come = F.slice("growth", now - F.col("week"), F.lit(max_delay + 1) - (now - F.col("week")))
+    return weeks.crossJoin(F.broadcast(growth)).select(
+        "disease",
+        F.date_from_unix_date(F.col("week") * 7 - 3).alias("week_start"),
+        "known_cases",
+        F.aggregate(to_come, F.col("known_cases").cast("double"), lambda x, g: x * g).alias("expected_cases"),
+        "final_cases",
+    )
+
+
 def standardised_disease_ratios_by_country(patients: DataFrame) -> DataFrame:
     """How common each disease is in each country, against what age and gender there predict.
 

@@ -23,7 +23,7 @@ from epicohort import operators as ops
 from epicohort.functions.casts import utc_date
 from epicohort.plans import registry, reports
 from epicohort.sources import loaders as src
-from epicohort.sources.sinks import file_status, path_exists, replace_table, shared_dir
+from epicohort.sources.sinks import file_status, path_exists, publish_table, replace_table, shared_dir, stored
 
 
 def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -70,8 +70,12 @@ def _groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.read_disease_groups(spark, tables_dir)
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.read_raw(spark, tables_dir, "patient_records")
+def _records(spark: SparkSession, tables_dir: str, name: str = "patient_records") -> DataFrame:
+    return src.read_raw(spark, tables_dir, name)
+
+
+def _disease_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return src.load_disease_catalog(_records(spark, tables_dir, "disease_catalog"))
 
 
 # Sources.
@@ -282,6 +286,40 @@ def disease_cost_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.disease_cost_burden(_patients(spark, tables_dir), load_subgroup_catalog(spark, tables_dir))
 
 
+def nowcast_weekly_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.nowcast_weekly_cases(_patients(spark, tables_dir))
+
+
+# Comparing patients.
+
+
+def smoking_odds_by_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.smoking_odds_by_disease(_patients(spark, tables_dir))
+
+
+def match_cohort_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.match_cohort_controls(_patients(spark, tables_dir))
+
+
+# Referral letters.
+
+
+def code_referral_diagnoses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Code the diagnoses of all letters; write those that nothing matches, with their letters, to ``review``."""
+    out = out_dir or new_dir(spark, "referral_codes")
+    coded = stored(ops.code_referral_diagnoses(_records(spark, tables_dir, "referrals"), _disease_catalog(spark, tables_dir)), f"{out}/coded")
+    unclear = coded.where("diagnosis IS NOT NULL AND disease_id IS NULL").groupBy("diagnosis")
+    publish_table(unclear.agg(F.count(F.lit(1)).alias("letters"), F.min("referral_id").alias("first_referral_id")), f"{out}/review")
+    return coded
+
+
+def link_referrals_to_patients(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Link all letters to the last landed copies of the patient records."""
+    people = ops.last_landed_copies(_patients(spark, tables_dir))
+    letters, out = _records(spark, tables_dir, "referrals"), out_dir or new_dir(spark, "referral_links")
+    return ops.link_referrals_to_patients(letters, people, _disease_catalog(spark, tables_dir), out)
+
+
 # Estimates.
 
 
@@ -345,7 +383,7 @@ def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         _patients(spark, tables_dir),
         _groups(spark, tables_dir),
         src.load_subgroup_catalog(src.read_raw(spark, tables_dir, "subgroup_catalog")),
-        src.load_disease_catalog(src.read_raw(spark, tables_dir, "disease_catalog")),
+        _disease_catalog(spark, tables_dir),
     )
 
 
@@ -393,6 +431,14 @@ def weekly_outbreak_alerts(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(out)
 
 
+def _as_the_daily_job(patients: DataFrame, merge) -> DataFrame:
+    """Fill a new registry with all landed days but the last, then with the last day."""
+    registry_dir = new_dir(patients.sparkSession, "patient_registry")
+    last = patients.agg(F.max(utc_date("received_at"))).first()[0]
+    merge(patients.where(utc_date("received_at") < F.lit(last)), registry_dir)
+    return merge(patients, registry_dir)
+
+
 def maintain_patient_registry(spark: SparkSession, tables_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Merge the landed days that the registry lacks into it, and return it.
 
@@ -400,10 +446,20 @@ def maintain_patient_registry(spark: SparkSession, tables_dir: str, registry_dir
     last day, as the daily job would.
     """
     patients = _patients(spark, tables_dir)
-    if registry_dir:
-        return registry.merge_landings(patients, registry_dir)
-    registry_dir = new_dir(spark, "patient_registry")
-    day = utc_date("received_at")
-    last = patients.agg(F.max(day)).first()[0]
-    registry.merge_landings(patients.where(day < F.lit(last)), registry_dir)
-    return registry.merge_landings(patients.where(day == F.lit(last)), registry_dir)
+    return registry.merge_landings(patients, registry_dir) if registry_dir else _as_the_daily_job(patients, registry.merge_landings)
+
+
+def maintain_disease_counts(spark: SparkSession, tables_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Merge the landed days that the registry lacks, and return what each day changed for each disease.
+
+    Without ``registry_dir``, a new registry is filled, as by :func:`maintain_patient_registry`.
+    """
+    patients = _patients(spark, tables_dir)
+    return registry.merge_disease_counts(patients, registry_dir) if registry_dir else _as_the_daily_job(patients, registry.merge_disease_counts)
+
+
+def release_anonymous_cohort(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the top disease's patients, each by the first landed copy, as the table ``release`` and return it."""
+    out = out_dir or new_dir(spark, "anonymous_cohort")
+    people = ops.first_landed_copies(_patients(spark, tables_dir))
+    return stored(ops.release_anonymous_cohort(stored(ops.cohort(people), f"{out}/cohort"), f"{out}/steps"), f"{out}/release")

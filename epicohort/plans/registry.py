@@ -4,21 +4,30 @@ The registry is a folder of complete versions, ``version-<n>``, each with its ``
 of ``days`` merged into it. A merge reads the latest version and the new landings and writes the next;
 a version gets its name only when it is complete, so a failed merge leaves the latest as it was. One
 merge may run at a time. Older versions are for their owner to remove.
+
+A registry may also keep how many patients each disease has: its versions then have the log of what each
+day added and took back (``disease_changes``), and the present counts (``disease_counts``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epicohort.functions.casts import utc_date
 from epicohort.operators.quality import FIRST_COPY_ORDER
 from epicohort.schema import PATIENT_COLUMN_NAMES, PATIENT_DDL
-from epicohort.sources.sinks import child_names, publish_table, remove_own, rename
+from epicohort.sources.sinks import child_names, path_exists, publish_table, remove_own, rename, stored
 
+#: The columns of a patient row but for its id, in the order that tells which copy is the later one.
+COPY_ORDER = (*FIRST_COPY_ORDER, *[c for c in PATIENT_COLUMN_NAMES if c not in ("record_id", *FIRST_COPY_ORDER)])
+CHANGES_DDL = "day date, disease string, gained bigint, lost bigint, patient_count bigint"
+COUNTS_DDL = "disease string, patient_count bigint"
 REGISTRY_DDL = f"{PATIENT_DDL}, first_received_at timestamp, copies_landed bigint"
 
 
@@ -40,38 +49,120 @@ def read_registry(spark: SparkSession, registry_dir: str) -> DataFrame:
     return spark.read.schema(REGISTRY_DDL).parquet(f"{registry_dir}/version-{latest}/records")
 
 
-def merge_landings(patients: DataFrame, registry_dir: str) -> DataFrame:
+def not_merged(days: list[dt.date]) -> Column:
+    """Whether ``received_at`` is on none of these UTC days.
+
+    Stated as ranges of the column itself, so that Parquet skips what lies in between.
+    """
+    runs: list[list[dt.date]] = []
+    for day in sorted(days):
+        if runs and day == runs[-1][1]:
+            runs[-1][1] += dt.timedelta(days=1)
+        else:
+            runs.append([day, day + dt.timedelta(days=1)])
+    if not runs:
+        return F.lit(True)
+    at = lambda day: F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+    received = F.col("received_at")
+    new = (received < at(runs[0][0])) | (received >= at(runs[-1][1]))
+    for (_, end), (start, _) in zip(runs, runs[1:]):
+        new = new | (received >= at(end)) & (received < at(start))
+    return new
+
+
+def merge_landings(patients: DataFrame, registry_dir: str, also: Callable[[DataFrame, DataFrame], dict[str, DataFrame]] | None = None) -> DataFrame:
     """Merge landed patient rows into the registry, by whole UTC days of ``received_at``; return it.
 
-    Days that the registry holds already are skipped, so a repeated merge changes nothing; many days
-    may be merged at once. Of a record's copies, the one with the greatest ``received_at`` stays, then
-    the greatest ``source_file``, then the greatest of the other columns in order.
+    Days that the registry holds already are skipped and not read again, so a repeated merge changes nothing;
+    many days may be merged at once. Of a record's copies, the one with the greatest ``received_at`` stays, then
+    the greatest ``source_file``, then the greatest of the other columns in order. ``also`` gets the registry
+    before the merge and the new rows, and gives further tables, by name, for the new version.
     """
     spark = patients.sparkSession
     registry_dir, latest = registry_dir.rstrip("/"), _latest(spark, registry_dir)
-    landed = patients.withColumn("day", utc_date("received_at"))
-    held = spark.createDataFrame([], "day date")
-    if latest:
-        held = spark.read.schema("day date").parquet(f"{registry_dir}/version-{latest}/days")
-        landed = landed.join(held, "day", "left_anti")
-        if landed.isEmpty():
-            return read_registry(spark, registry_dir)
-
-    rest = [c for c in PATIENT_COLUMN_NAMES if c not in ("record_id", *FIRST_COPY_ORDER)]
-    row = F.struct(*FIRST_COPY_ORDER, *rest).alias("row")
-    copies = landed.select("record_id", row, F.col("received_at").alias("first"), F.lit(1).cast("bigint").alias("n"))
-    known = read_registry(spark, registry_dir).select("record_id", row, F.col("first_received_at").alias("first"), F.col("copies_landed").alias("n"))
+    held = [r.day for r in spark.read.schema("day date").parquet(f"{registry_dir}/version-{latest}/days").collect()] if latest else []
+    landed = patients.where(not_merged(held))
+    new = [r.day for r in landed.select(utc_date("received_at").alias("day")).distinct().collect()]
+    if latest and not new:
+        return read_registry(spark, registry_dir)
+
+    copies = landed.select("record_id", F.struct(*COPY_ORDER).alias("row"), F.col("received_at").alias("first"), F.lit(1).cast("bigint").alias("n"))
+    before = read_registry(spark, registry_dir)
+    known = before.select("record_id", F.struct(*COPY_ORDER).alias("row"), F.col("first_received_at").alias("first"), F.col("copies_landed").alias("n"))
     merged = known.unionByName(copies).groupBy("record_id").agg(
         F.max("row").alias("row"), F.min("first").alias("first_received_at"), F.sum("n").alias("copies_landed")
     )
     records = merged.select("record_id", "row.*", "first_received_at", "copies_landed")
+    tables = {
+        "records": records.select(*PATIENT_COLUMN_NAMES, "first_received_at", "copies_landed"),
+        "days": spark.createDataFrame([(d,) for d in held + new], "day date").coalesce(1),
+        **(also(before, landed) if also else {}),
+    }
 
     unfinished = f"{registry_dir}/merge-{uuid.uuid4().hex}"
     try:
-        publish_table(records.select(*PATIENT_COLUMN_NAMES, "first_received_at", "copies_landed"), f"{unfinished}/records")
-        publish_table(held.unionByName(landed.select("day").distinct()).coalesce(1), f"{unfinished}/days")
+        for name, table in tables.items():
+            publish_table(table, f"{unfinished}/{name}")
         rename(spark, unfinished, f"{registry_dir}/version-{latest + 1}")
     except Exception:
         remove_own(spark, unfinished)
         raise
     return read_registry(spark, registry_dir)
+
+
+def disease_changes(before: DataFrame, landed: DataFrame) -> DataFrame:
+    """Patients that each disease gained and lost on each landed day: ``day``, ``disease``, ``gained``, ``lost``.
+
+    Only records that landed are looked up in the registry ``before``. A day's copies of a record count by the
+    latest one; a copy that isn't later than all before it changes nothing.
+    """
+    daily = landed.groupBy("record_id", utc_date("received_at").alias("day")).agg(F.max(F.struct(*COPY_ORDER)).alias("row"))
+    known = before.join(daily.select("record_id").distinct(), "record_id", "left_semi")
+    known = known.select("record_id", F.lit(None).cast("date").alias("day"), F.struct(*COPY_ORDER).alias("row"))
+    days = Window.partitionBy("record_id").orderBy(F.col("day").asc_nulls_first())
+    states = daily.unionByName(known).select(
+        "day",
+        F.max("row").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("old"),
+        F.max("row").over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("new"),
+    )
+    changed = states.where("day IS NOT NULL AND (old IS NULL OR NOT old.disease <=> new.disease)")
+    sides = F.array(F.struct(F.col("new.disease").alias("disease"), F.lit(1).alias("sign")), F.struct("old.disease", F.lit(-1).alias("sign")))
+    signed = changed.select("day", F.inline(F.slice(sides, F.lit(1), F.when(F.col("old").isNull(), 1).otherwise(2))))
+    return signed.groupBy("day", "disease").agg(F.count_if(F.col("sign") > 0).alias("gained"), F.count_if(F.col("sign") < 0).alias("lost"))
+
+
+def merge_disease_counts(patients: DataFrame, registry_dir: str) -> DataFrame:
+    """Merge landed rows into the registry and keep each disease's patients counted; return the log of changes.
+
+    The log has one row per day and disease (exact text, NULL one of them) that gained or lost patients:
+    ``day``, ``disease``, ``gained``, ``lost`` and ``patient_count`` after that day. Counts are brought up to date from
+    changed records alone, never counted anew. A registry that was filled without counts is refused.
+    """
+    spark, registry_dir = patients.sparkSession, registry_dir.rstrip("/")
+    version = f"{registry_dir}/version-{_latest(spark, registry_dir)}"
+    if _latest(spark, registry_dir) and not path_exists(spark, f"{version}/disease_changes"):
+        raise ValueError(f"{registry_dir} was filled without counts of diseases")
+
+    def tables(before: DataFrame, landed: DataFrame) -> dict[str, DataFrame]:
+        kept = path_exists(spark, version)
+        log = spark.read.schema(CHANGES_DDL).parquet(f"{version}/disease_changes") if kept else spark.createDataFrame([], CHANGES_DDL)
+        counts = spark.read.schema(COUNTS_DDL).parquet(f"{version}/disease_counts") if kept else spark.createDataFrame([], COUNTS_DDL)
+        start = counts.select(F.lit(None).cast("date").alias("day"), "disease", F.col("patient_count").alias("gained"), F.lit(0).cast("bigint").alias("lost"))
+        so_far = Window.partitionBy("disease").orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+        changes = start.unionByName(disease_changes(before, landed)).withColumn("patient_count", F.sum(F.col("gained") - F.col("lost")).over(so_far))
+        changes = stored(changes, f"{registry_dir}/changes-{uuid.uuid4().hex}")
+        last = changes.groupBy("disease").agg(F.max_by("patient_count", F.struct("day")).alias("patient_count"))
+        return {"disease_changes": log.unionByName(changes.where("day IS NOT NULL")).coalesce(1), "disease_counts": last.coalesce(1)}
+
+    merge_landings(patients, registry_dir, tables)
+    return read_disease_changes(spark, registry_dir)
+
+
+def read_disease_changes(spark: SparkSession, registry_dir: str) -> DataFrame:
+    """The log of a registry's changes by day and disease; see :func:`merge_disease_counts`."""
+    return spark.read.schema(CHANGES_DDL).parquet(f"{registry_dir}/version-{_latest(spark, registry_dir)}/disease_changes")
+
+
+def read_disease_counts(spark: SparkSession, registry_dir: str) -> DataFrame:
+    """The patients that each disease has at present: ``disease`` and ``patient_count``."""
+    return spark.read.schema(COUNTS_DDL).parquet(f"{registry_dir}/version-{_latest(spark, registry_dir)}/disease_counts")

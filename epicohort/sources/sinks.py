@@ -108,6 +108,12 @@ def publish_table(
     return rows
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` published as a table at ``path`` and read from there, so that later steps don't compute it again."""
+    publish_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(
     df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet"
 ) -> str | None:
