@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-#: Names that statements use for each license.
+#: Names that statements use for each license, besides its identifier.
 STATED = {
-    "MIT": ["the MIT License", "MIT"],
+    "MIT": ["the MIT License", "the Expat License"],
     "Apache-2.0": ["the Apache License, Version 2.0", "Apache 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "GPLv2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "GPLv3"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "GPLv2", "GPL v2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "GPLv3", "GPL v3"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "LGPLv3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "AGPLv3"],
@@ -23,7 +23,12 @@ STATED = {
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
 }
-STATEMENTS = ["Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}.", "This project is licensed under {}."]
+#: How statements begin, for the texts that blocks are compressed with.
+STATEMENTS = ["Licensed under {}.", "Released under the terms of {}.", "This work is distributed under {}.", "SPDX-License-Identifier: {}"]
+#: Words of names that say nothing about which license it is.
+FILLERS = frozenset("a an and any conditions general international later license licence licenses of only or public terms the universal unported version".split())
+#: Words that tell licenses apart, besides numbers: a notice must have exactly those of its license.
+TELLING = frozenset("affero apache bsd creative commons contributors endorse isc lesser mit mozilla".split())
 
 WARRANTY = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A '
@@ -31,9 +36,14 @@ WARRANTY = (
     "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
 )
 GNU = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, "
-    "either version {} of the License, or (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
-    "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free Software Foundation, "
+    "either version {2} of the License, or (at your option) any later version. This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
+    "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details."
+)
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: Redistributions of "
+    "source code must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
 )
 NOTICES = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the "
@@ -44,16 +54,16 @@ NOTICES = {
     "License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
     "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under "
     "the License.",
-    "GPL-2.0": GNU.format("2"),
-    "GPL-3.0": GNU.format("3"),
+    "GPL-2.0": GNU.format("program", "General Public License", "2"),
+    "GPL-3.0": GNU.format("program", "General Public License", "3"),
+    "LGPL-2.1": GNU.format("library", "Lesser General Public License", "2.1"),
+    "LGPL-3.0": GNU.format("library", "Lesser General Public License", "3"),
+    "AGPL-3.0": GNU.format("program", "Affero General Public License", "3"),
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at "
     "https://mozilla.org/MPL/2.0/.",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this "
     "permission notice appear in all copies.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: Redistributions of "
-    "source code must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
-    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. Neither the name of the copyright holder nor the "
-    "names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": BSD + " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific "
+    "prior written permission.",
 }
-#: Every text by which a license is known.
-TEMPLATES = {name: [NOTICES[n] for n in [name] if n in NOTICES] + [s.format(n) for n in names for s in STATEMENTS] for name, names in STATED.items()}
