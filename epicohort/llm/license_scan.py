@@ -22,7 +22,8 @@ from epicohort.llm.license_texts import FILLERS, NOTICES, STATED, STATEMENTS, TE
 from epicohort.llm.tables import steps
 
 #: What every notice has some of.
-CUES = re.compile(r"licen[sc]|permission|redistribut|(?:released|distributed|available|published|provided) under|source code form|copyright notice|without restriction", re.IGNORECASE)
+HINTS = ("licens", "licenc", "permission", "redistribut", "released under", "distributed under", "available under", "published under", "provided under", "source code form", "copyright notice")
+CUES = re.compile("|".join(HINTS), re.IGNORECASE)
 TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+-]+(?: (?:AND|OR|WITH) [\w.+-]+)*)")
 SENTENCE_END = re.compile(r"[.!?]\s+|\n\s*\n")
 NUMBER = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)?\+?")
@@ -31,6 +32,8 @@ EDGES = " \t.,;:!?\"'`()[]{}<>*#/|=_%-“”‘’"
 WINDOW, BEFORE = 400, 400
 #: Least words of a notice's part, differing words allowed among ten, and words by which a gap may be filled.
 LEAST, DIFFERENT, GAP = 12, 0.1, 6
+#: A part with so few differences has a run of this many words without any.
+RUN = 5
 #: Licenses are compared word by word if they save at least this share of what the best one saves.
 NEAR_BEST = 0.5
 
@@ -91,6 +94,15 @@ def _savings(words: list[Word]) -> dict[str, float]:
     return {k: v for k, v in saved.items() if v > 0 and v >= NEAR_BEST * best}
 
 
+def _runs(words: list[str]) -> set[tuple[str, ...]]:
+    return set(zip(*(words[i:] for i in range(RUN))))
+
+
+@lru_cache(64)
+def _runs_of(license: str) -> set[tuple[str, ...]]:
+    return _runs(_plain(NOTICES[license]))
+
+
 def _telling(word: str) -> bool:
     return word in TELLING or word[0].isdigit()
 
@@ -119,8 +131,9 @@ def _part(notice: list[str], words: list[str]) -> tuple[int, int, float, list[st
 def _notice(words: list[Word], savings: dict[str, float]) -> Notice | None:
     """The notice that the words repeat, as a whole or in a part that no other notice has."""
     plain, found = [w.text for w in words], []
+    runs = _runs(plain)
     for license, notice, _, _ in _known():
-        if license in savings and notice and (part := _part(notice, plain)):
+        if license in savings and notice and not runs.isdisjoint(_runs_of(license)) and (part := _part(notice, plain)):
             start, stop, share, different = part
             found.append((share < 0.95, -(stop - start) if share >= 0.95 else 0, len(different), license, start, stop, " ".join(different)))
     found.sort()
@@ -148,7 +161,9 @@ def _statement(words: list[Word], text: str, savings: dict[str, float]) -> Notic
 
 def find_notices(text: str) -> Iterator[Notice]:
     """All license notices of a text in their order."""
-    done = 0
+    low, done = text.lower(), 0
+    if not any(h in low for h in HINTS):
+        return
     while cue := CUES.search(text, done):
         begin = max(done, cue.start() - BEFORE)
         for end in SENTENCE_END.finditer(text, begin, cue.start()):
@@ -159,7 +174,8 @@ def find_notices(text: str) -> Iterator[Notice]:
             continue
         words = [*islice(_words(text, begin), WINDOW)]
         stop = SENTENCE_END.search(text, cue.end())
-        sentence = [w for w in words if w.start < (stop.start() + 1 if stop else len(text))]
+        line = text.rfind("\n", begin, cue.start())
+        sentence = [w for w in words if line < w.start < (stop.start() + 1 if stop else len(text))]
         found = _notice(words, _savings(words)) or _statement(sentence, text, _savings(sentence)) if sentence else None
         if found:
             yield found
