@@ -12,14 +12,16 @@ Of records with equal payloads, one is stored and the others point to it as revi
 from __future__ import annotations
 
 import gzip
+import re
 import uuid
 import zlib
 from base64 import b32decode, b32encode
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from hashlib import sha1
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,22 +37,46 @@ REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URN = "urn:x-page:"
 
 
-def _store(folder: str):
-    """The file system of a folder and the folder's path on it."""
+def full_address(spark: SparkSession, folder: str) -> str:
+    """The address of a folder with its file system, as Spark resolves it, for tasks that have no Spark.
+
+    A plain path may lie on a shared file system that only the cluster's settings name.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    address = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", address))
+
+
+def _store(address: str):
+    """The file system of a full address and the path on it."""
     from pyarrow.fs import FileSystem
 
-    return FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and not folder.startswith("file://") else folder)
+    return FileSystem.from_uri(address)
+
+
+def move_once(store, temporary: str, name: str) -> None:
+    """Give a file its name, unless an earlier attempt has done so; raise an error if there is neither."""
+    from pyarrow.fs import FileType
+
+    exists = lambda path: store.get_file_info(path).type == FileType.File
+    if exists(temporary):
+        store.move(temporary, name)
+    elif not exists(name):
+        raise FileNotFoundError(f"{temporary} is lost, and {name} was never written")
 
 
 def _digest(data: bytes) -> str:
     return "sha1:" + b32encode(sha1(data).digest()).decode()
 
 
-def record(key: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One WARC record with its headers and digests: a response, or a revisit without its payload."""
+def record(key: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str, copy: int = 1) -> bytes:
+    """One WARC record with its headers and digests: a response, or a revisit without its payload.
+
+    ``copy`` tells records with the same key apart.
+    """
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{URN}{'' if key is None else key}>", f"WARC-Date: {date}"]
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{URN}{'' if key is None else key}{f'#{copy}' if copy > 1 else ''}>", f"WARC-Date: {date}"]
     if url is not None:
         lines.append(f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~')}")
     if refers_to is not None:
@@ -85,15 +111,18 @@ def write_warc(pages: DataFrame, folder: str, date: str, key: str = "page_id", u
     revisits = digests.join(kept, "digest").where("key IS NULL OR key <> refers_to").distinct()
     # The revisit's target stands before its page in the order, so pages are shuffled only once.
     rows = revisits.unionByName(pages, allowMissingColumns=True)
-    starts = F.array(*[F.lit(r).cast("bigint") for r in ranges])
-    shard = F.size(F.filter(starts, lambda s: s <= F.coalesce(F.col("key"), F.lit(-(1 << 63))))) if ranges else F.lit(0)
-    ordered = rows.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", "key", F.col("html").asc_nulls_first(), "url")
-    run = uuid.uuid4().hex
+
+    @F.pandas_udf("int")
+    def shard(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(np.array(ranges, dtype=np.int64), keys, side="right").astype(np.int32))
+
+    ordered = rows.withColumn("shard", shard(F.coalesce(F.col("key"), F.lit(-(1 << 63)))) if ranges else F.lit(0)).repartition("shard").sortWithinPartitions("shard", "key", F.col("html").asc_nulls_first(), "url")
+    run, address = uuid.uuid4().hex, full_address(pages.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _store(folder)
+        store, path = _store(address)
         attempt, file, names = uuid.uuid4().hex, None, []
-        shard, number, size, count, targets, at = None, 0, 0, 0, {}, None
+        shard, number, size, count, targets, at, copy = None, 0, 0, 0, {}, None, 0
 
         def close():
             nonlocal file
@@ -108,7 +137,7 @@ def write_warc(pages: DataFrame, folder: str, date: str, key: str = "page_id", u
                         close()
                     shard, number = row["shard"], 0
                 if row["key"] != at:
-                    at, targets = row["key"], {}
+                    at, targets, copy = row["key"], {}, 0
                 if row["html"] is None:
                     targets[row["digest"]] = row["refers_to"]
                     continue
@@ -118,7 +147,8 @@ def write_warc(pages: DataFrame, folder: str, date: str, key: str = "page_id", u
                 payload = row["html"].encode()
                 member = zlib.compressobj(6, zlib.DEFLATED, 31)
                 refers_to = targets.get(sha1(payload).hexdigest()) if targets else None
-                data = member.compress(record(row["key"], row["url"], payload, refers_to, date)) + member.flush()
+                copy += 1
+                data = member.compress(record(row["key"], row["url"], payload, refers_to, date, copy)) + member.flush()
                 file.write(data)
                 size, count = size + len(data), count + 1
                 if size >= roll_bytes:
@@ -130,14 +160,10 @@ def write_warc(pages: DataFrame, folder: str, date: str, key: str = "page_id", u
             yield pa.record_batch([pa.array(c) for c in zip(*names)], names=["name", "temporary", "records", "bytes"])
 
     def rename(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileType
-
-        store, path = _store(folder)
+        store, path = _store(address)
         for batch in batches:
             for name, temporary in zip(batch.column("name").to_pylist(), batch.column("temporary").to_pylist()):
-                # An earlier attempt may have moved it already.
-                if store.get_file_info(f"{path}/{temporary}").type != FileType.NotFound:
-                    store.move(f"{path}/{temporary}", f"{path}/{name}")
+                move_once(store, f"{path}/{temporary}", f"{path}/{name}")
             yield batch
 
     schema = "name string, temporary string, records bigint, bytes bigint"
@@ -154,11 +180,12 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     against its digest.
     """
     files = spark.read.parquet(f"{folder}/manifest").select("name")
+    address = full_address(spark, folder)
     files = files.repartition(min(files.count(), 10_000) or 1, "name")  # a fixed number: one small row is much work
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _store(folder)
-        number = lambda name: int(name.strip("<>").removeprefix(URN)) if name and name.strip("<>") != URN else None
+        store, path = _store(address)
+        number = lambda name: int(m[1]) if name and (m := re.match(rf"<{URN}(-?\d+)", name)) else None
         names = ["key", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
         kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
         for name in (n for b in batches for n in b.column("name").to_pylist()):

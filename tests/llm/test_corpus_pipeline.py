@@ -39,5 +39,21 @@ def test_four_fifths_alike_is_a_near_duplicate(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 3]
 
 
+def test_input_columns_come_through_unchanged(spark):
+    names = ("score", "lang_pred", "size", "source_size", "target", "copies")
+    rows = [(i, f"some words number {i} and more of them", "en", "s", *range(90, 96)) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, " + ", ".join(f"{n} int" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.count() and {tuple(r[n] for n in names) for r in docs.collect()} == {(90, 91, 92, 93, 94, 95)}
+
+
+def test_one_row_of_a_group_stays_where_ids_repeat(spark):
+    rows = [(1, "one text"), (1, "one text"), (1, "another text"), (2, "one text"), (3, "third"), (None, "x"), (None, "x"), (None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(k or 0 for k, _ in found) == [0, 0, 1, 3] and {t for k, t in found if k is None} == {"x", "y"}
+
+
 def test_whole_run(spark):
     assert corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).count() > 0

@@ -6,7 +6,7 @@ from hashlib import sha1
 
 import pytest
 
-from epicohort.llm.warc import read_warc, write_warc
+from epicohort.llm.warc import full_address, move_once, read_warc, write_warc
 
 DATE = "2025-01-01T00:00:00Z"
 
@@ -52,3 +52,28 @@ def test_empty_table_null_key_and_existing_archive(spark, scratch):
         write_warc(none, f"{scratch}/none", DATE)
     write_warc(spark.createDataFrame([(None, "u", "text")], none.schema), f"{scratch}/null", DATE)
     assert read_warc(spark, f"{scratch}/null").first().key is None
+
+
+def test_a_lost_file_fails_the_job(scratch):
+    from pyarrow.fs import LocalFileSystem
+
+    store = LocalFileSystem()
+    open(f"{scratch}/temporary", "w").close()
+    for _ in range(2):  # the second attempt finds the file moved
+        move_once(store, f"{scratch}/temporary", f"{scratch}/name")
+    with pytest.raises(FileNotFoundError, match="lost"):
+        move_once(store, f"{scratch}/gone", f"{scratch}/other")
+
+
+def test_folders_are_resolved_as_spark_does(spark):
+    assert full_address(spark, "/some/folder") == "file:///some/folder"
+    assert full_address(spark, "file:/some/folder") == "file:///some/folder"
+
+
+def test_records_of_one_key_have_names_of_their_own(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", t) for t in ("a", "b", "a")] + [(None, "u", "c")] * 2, "page_id bigint, url string, html string")
+    write_warc(pages, f"{scratch}/a", DATE)
+    data = b"".join(gzip.open(f"{scratch}/a/{f}").read() for f in os.listdir(f"{scratch}/a") if f.endswith(".gz"))
+    names = [line for line in data.split(b"\r\n") if line.startswith(b"WARC-Record-ID")]
+    assert len(set(names)) == len(names) == 5
+    assert sorted(r.key or 0 for r in read_warc(spark, f"{scratch}/a").collect()) == [0, 0, 1, 1, 1]
