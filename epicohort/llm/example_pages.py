@@ -8,6 +8,7 @@ can only learn from structure.
 from __future__ import annotations
 
 import random
+import re
 
 #: Names that sites give to their parts, by what the parts are.
 NAMES = {
@@ -65,25 +66,35 @@ def example_page(seed: int) -> str:
         }[kind]()
         return box(kind, inside, False)
 
-    parts = [f"<h1>{words(2, 12)}</h1>"]
+    def odd_part() -> str:
+        """A part of the article that looks like something else: a list of links, or a paragraph in a box with any name."""
+        if pick.random() < 0.5:
+            return "<ul>" + "".join(f'<li><a href="/{i}">{words(1, 8)}</a></li>' for i in range(pick.randint(2, 5))) + "</ul>"
+        return f'<div class="{pick.choice(NAMES["notice"].split())}">{paragraphs(1, 2)}</div>'
+
+    bare = pick.random() < 0.1  # the article's blocks stand among the others, without a box
+    parts = [f"<h1>{words(2, 12)}</h1>"] if not bare or pick.random() < 0.5 else []
     for _ in range(pick.choice([1, 2, 4, 8, 16])):
         parts.append(
             pick.choices(
                 [
                     lambda: paragraphs(1, 3), lambda: f"<h2>{words(1, 7)}</h2>" + paragraphs(1, 2), lambda: f"<ul><li>{words(2, 20)}</li><li>{words(2, 20)}</li></ul>",
                     lambda: f"<blockquote>{words(5, 40)}</blockquote>", lambda: f"<p><b>{words(2, 15)}<br>{words(2, 30)}<p>{words(3, 50)}</p>", lambda: f"<table><tr><td>{words(1, 5)}</td><td>{words(1, 5)}</td></tr></table>",
-                    lambda: f"<figure><figcaption>{words(2, 12)}</figcaption></figure>", lambda: f"<div>{paragraphs(1, 2)}</div>", lambda: f"<p>{words(3, 20)} <a href='/'>{words(1, 5)}</a> {words(3, 20)}</p>",
+                    lambda: f"<figure><figcaption>{words(2, 12)}</figcaption></figure>", lambda: f"<div>{paragraphs(1, 2)}</div>", lambda: f"<p>{words(3, 20)} <a href='/'>{words(1, 5)}</a> {words(3, 20)}</p>", odd_part,
                 ],
-                [8, 3, 2, 1, 2, 1, 1, 1, 2],
+                [8, 3, 2, 1, 2, 1, 1, 1, 2, 1],
             )[0]()
         )
-        if pick.random() < 0.08:
+        if pick.random() < 0.08 and not bare:
             parts.append(around(pick.choice(["advert", "share", "side", "form", "notice"])))
-    if pick.random() < 0.15:
+    if pick.random() < 0.15 and not bare:
         parts.append(around("comments"))
     before = [around(k) for k in ("notice", "header", "menu", "advert", "form") if pick.random() < 0.5]
     after = [around(k) for k in ("advert", "share", "side", "comments", "form", "notice") if pick.random() < 0.4] + [around("footer")] * (pick.random() < 0.8)
     pick.shuffle(before)
     side = [around("side")] * (pick.random() < 0.3)
-    body = "".join([*before, *side, box("article", "".join(parts), True), *after])
+    if bare and pick.random() < 0.5:
+        before, side, after = [], [], []
+    article = re.sub(r"<(\w+)(?=[ >])", r'<\1 data-main="1"', "".join(parts)) if bare else box("article", "".join(parts), True)
+    body = "".join([*before, *side, article, *after])
     return f"<html><head><title>{words(2, 8)}</title></head><body data-main=\"0\">{'<div>' * (w := pick.randint(0, 2))}{body}{'</div>' * w}</body></html>"

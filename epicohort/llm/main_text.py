@@ -30,6 +30,11 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("script style noscript template head title svg object iframe select option button textarea canvas audio video".split())
+#: Elements in whose language a slash closes an element.
+FOREIGN = frozenset(["svg", "math"])
+#: Elements that can't stand in a picture or formula and end it, and parts of these in which they can.
+ENDS_FOREIGN = frozenset("b big blockquote body br center code dd div dl dt em h1 h2 h3 h4 h5 h6 head hr i img li menu nobr ol p pre s small span strike strong sub sup table tt u ul var".split())
+HTML_INSIDE = frozenset("foreignobject desc title mtext mi mo mn ms annotation-xml".split())
 #: What can stand in a head; anything else ends it, as its end tag may be left out.
 IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: An open element on the left ends when one on the right begins.
@@ -79,6 +84,10 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
             self._leave_head()
+        if tag in ENDS_FOREIGN:
+            inside = [at for at, (open_tag, _) in enumerate(self.open) if open_tag in FOREIGN]
+            if inside and not any(open_tag in HTML_INSIDE for open_tag, _ in self.open[inside[-1] :]):
+                self._leave(inside[-1])
         if tag in CLOSED_BY:
             for at in range(len(self.open) - 1, 0, -1):
                 if self.open[at][0] in CLOSED_BY[tag]:
@@ -104,7 +113,10 @@ class _Page(HTMLParser):
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)  # browsers ignore the slash
+        self.handle_starttag(tag, attrs)
+        # Browsers ignore the slash, but for pictures and formulas.
+        if tag in FOREIGN or any(open_tag in FOREIGN for open_tag, _ in self.open):
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):

@@ -33,6 +33,16 @@ def test_shared_passage_leaves_a_shared_hash():
         assert a & b
 
 
+def test_likeness_is_that_of_the_sets_of_hashes(spark):
+    pick = random.Random(7)
+    texts = ["".join(pick.choice("abcdefgh ") for _ in range(400)) for _ in range(8)]
+    pairs = [(a[:n] + b[n:], a) for a, b in zip(texts, texts[1:]) for n in (0, 100, 300, 390, 400)]
+    found = spark.createDataFrame(pairs, "a string, b string").select("a", "b", likeness(fingerprint("a"), fingerprint("b")).alias("near")).collect()
+    for r in found:
+        x, y = ({h for h, _ in by_hand(t, GRAM, WINDOW)} for t in (r.a, r.b))
+        assert r.near == len(x & y) / len(x | y)
+
+
 def test_columns_with_odd_rows(spark):
     long = "lorem ipsum " * 30_000
     rows = spark.createDataFrame([(1, None, ""), (2, "short", "short"), (3, "left text", "other"), (4, long, long), (5, None, "x")], "id int, a string, b string")

@@ -60,6 +60,17 @@ def test_formulas_stay():
     assert "and x=2 with quite a few words in it." in extract([page], main_text_model())[0]
 
 
+def test_unusual_parts_of_articles_stay():
+    """Made-up articles with parts that look like menus or notices, and one without any box."""
+    text = "This is one full sentence of an article about rivers and their banks."
+    links = "<ul><li><a href=/1>First river</a></li><li><a href=/2>Second river</a></li></ul>"
+    around = lambda inside: f"<body><nav><a href=/>Home</a></nav><article><h1>Title words</h1><p>{text * 3}</p>{inside}<p>{text} End</p></article><footer>© 2024</footer></body>"
+    pages = [f"<body>{f'<p>{text}</p>' * 3}</body>", *map(around, (links, f"<div class='message'><p>{text}</p></div>", "<svg class=i/>", '<svg class="i"/>', "<svg><title>no</title><path/></svg>"))]
+    found = extract(pages, main_text_model())
+    usual = f"Title words {text * 3} {{}}{text} End"
+    assert found == [" ".join([text] * 3), usual.format("First river Second river "), usual.format(f"{text} "), *[usual.format("")] * 3]
+
+
 def test_odd_rows(spark):
     deep = "<div>" * 3000 + "<p>deep text, with some words in it.</p>"
     rows = spark.createDataFrame([(1, PAGE, "x"), (2, None, "x"), (3, "", "x"), (4, "<p>", "x"), (5, deep, "x"), (5, deep, "x"), (None, "<<>&#xZZ;<!-- <p", "x")], "page_id int, html string, text string")
