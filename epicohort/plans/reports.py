@@ -22,7 +22,7 @@ from epicohort.operators.forecast import NoTrainingRowsError
 from epicohort.operators.quality import first_landed_copies, split_quarantine
 from epicohort.operators.ranking import TOP_DISEASE, cohort, top_diseases
 from epicohort.schema import LANDING_COLUMNS, PATIENT_COLUMN_NAMES, PATIENT_DDL
-from epicohort.sources.extracts import extract_records, read_extract_files, rejected_extracts
+from epicohort.sources.extracts import empty_extracts, extract_records, read_extract_files, rejected_extracts
 from epicohort.sources.loaders import load_disease_groups, load_patients, read_table
 from epicohort.sources.sinks import path_exists, publish_table, replace_table
 
@@ -157,7 +157,7 @@ def run_csv_reports(spark: SparkSession, extracts_dir: str, groups_csv: str, out
     files = read_extract_files(spark, extracts_dir)
     rejected, loaded = _table(out_dir, "_rejected_files"), _table(out_dir, "_patients")
     if not path_exists(spark, rejected):
-        publish_table(rejected_extracts(files, extracts_dir), rejected)
+        publish_table(rejected_extracts(files, extracts_dir).unionByName(empty_extracts(spark, extracts_dir)), rejected)
     if not path_exists(spark, loaded):
         publish_table(load_patients(extract_records(files, extracts_dir)), loaded)
     patients = spark.read.schema(PATIENT_DDL).parquet(loaded)

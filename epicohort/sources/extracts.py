@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epicohort.functions.casts import strip_ws
+from epicohort.sources.sinks import file_sizes
 from epicohort.schema import LANDING_COLUMNS, PATIENT_SOURCE_COLUMNS, RAW_PATIENT_COLUMN_NAMES
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,8 +59,9 @@ def _file_name(folder: str) -> Column:
 
 
 def _utc_time(text: Column) -> Column:
-    """An ISO 8601 time, in UTC unless it names an offset; NULL if unreadable."""
+    """An ISO 8601 time or day, in UTC unless it names an offset; NULL if unreadable."""
     text = strip_ws(text)
+    text = F.when(text.rlike(r"^\d{4}-\d\d-\d\d$"), F.concat(text, F.lit("T00:00:00"))).otherwise(text)
     return F.when(text.rlike(r"([Zz]|[+-]\d\d:?\d\d)$"), text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
@@ -98,7 +100,7 @@ def extract_records(files: DataFrame, folder: str) -> DataFrame:
 def rejected_extracts(files: DataFrame, folder: str) -> DataFrame:
     """The files that lack required columns: ``file_name`` and ``missing_columns``.
 
-    Spark's file sources pass over files of zero bytes, so those are neither loaded nor listed.
+    Spark's file sources pass over files of zero bytes; :func:`empty_extracts` lists those.
     """
     required = PATIENT_SOURCE_COLUMNS
 
@@ -110,3 +112,9 @@ def rejected_extracts(files: DataFrame, folder: str) -> DataFrame:
 
     inputs = files.select("content", _file_name(folder).alias("_file"))
     return inputs.mapInArrow(check, "file_name string, missing_columns array<string>").where(F.size("missing_columns") > 0)
+
+
+def empty_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes under ``folder``, which lack all columns, as :func:`rejected_extracts` lists files."""
+    names = [(name, list(PATIENT_SOURCE_COLUMNS)) for name, size in file_sizes(spark, folder) if not size]
+    return spark.createDataFrame(names, "file_name string, missing_columns array<string>")

@@ -12,6 +12,7 @@ Only folders written in the same run are ever removed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
 
+def file_sizes(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """Path below ``folder`` and size of each file in it, at any depth."""
+    fs, hpath = _fs_path(spark, folder)
+    root, files = fs.makeQualified(hpath).toUri().getPath().rstrip("/") + "/", fs.listFiles(hpath, True)
+    while files.hasNext():
+        file = files.next()
+        yield file.getPath().toUri().getPath().removeprefix(root), file.getLen()
+
+
 def _stage(df: DataFrame, path: str, partition_by: list[str] | None, fmt: str) -> tuple[str, int]:
     """Write ``df`` to a new folder beside ``path``; return that folder and the number of rows."""
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"

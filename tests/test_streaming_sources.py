@@ -163,3 +163,13 @@ def test_csv_extracts_of_any_layout(spark, scratch):
     ]
     rejected = {r.file_name: r.missing_columns for r in spark.read.parquet(f"{scratch}/rejected").collect()}
     assert rejected == {"short.csv": ["bmi"], "semicolons.csv": clinical.split(","), "blank.csv": clinical.split(",")}
+
+
+def test_empty_extracts_are_listed(spark, scratch):
+    from epicohort.sources.extracts import empty_extracts
+
+    os.makedirs(f"{scratch}/in/day 1")
+    for name, text in (("day 1/a.csv", ""), ("b.csv", "disease_name\n"), ("c.csv", "")):
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write(text)
+    assert sorted(r.file_name for r in empty_extracts(spark, f"{scratch}/in").collect()) == ["c.csv", "day 1/a.csv"]
