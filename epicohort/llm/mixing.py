@@ -118,7 +118,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint")
     # Input columns stay in a struct, out of the way of the columns added here.
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(source).alias("_source"), size.alias("size"), pareto_rank(size, key, source).alias("rank"))
-    samples = _samples(saved(rows.select("_source", "size", "rank"), "ranks")).withColumnRenamed("_source", "_s")
+    # Once written, the samples have a known size, so Spark sends them to the documents where they are small.
+    samples = saved(_samples(saved(rows.select("_source", "size", "rank"), "ranks")), "samples").withColumnRenamed("_source", "_s")
     joined = rows.join(samples, F.col("_source").eqNullSafe(F.col("_s")))
     chosen = F.coalesce((F.col("rank") < F.col("stop")) | F.array_contains("more", F.col("rank")), F.lit(True))
     copies = F.col("whole") + ((F.col("size") > 0) & (F.col("whole") < MAX_REPEATS) & chosen).cast("int")
