@@ -52,6 +52,8 @@ from epicohort.operators.forecast import (
     forecast_counts_random,
     top_disease_outlook,
 )
+from epicohort.operators.intervals import cause_share_intervals
+from epicohort.operators.levels import weekly_case_levels
 from epicohort.operators.linkage import code_referral_diagnoses, link_referrals_to_patients
 from epicohort.operators.quality import (
     catalog_coverage,
@@ -89,6 +91,7 @@ from epicohort.operators.risk import (
 from epicohort.operators.surveillance import (
     disease_cost_burden,
     nowcast_weekly_cases,
+    smoothed_disease_ratios_by_country,
     standardised_disease_ratios_by_country,
     weekly_outbreak_alerts,
 )

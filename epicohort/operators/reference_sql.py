@@ -547,6 +547,32 @@ FROM pairs p JOIN expected e
   ON p.country IS NOT DISTINCT FROM e.country AND p.disease IS NOT DISTINCT FROM e.disease
 """
 
+# The mean of a gamma distribution per disease, fitted to all countries, after a country's patients are seen.
+SMOOTHED_DISEASE_RATIOS_BY_COUNTRY = f"""
+WITH patients AS (SELECT country, disease, struct_pack(g := gender, b := {_BAND}) AS stratum FROM ({PATIENTS})),
+strata AS (SELECT stratum, count(*) AS n FROM patients GROUP BY stratum),
+shares AS (
+  SELECT p.stratum, p.disease, count(*) * 1.0 / any_value(s.n) AS share
+  FROM patients p JOIN strata s ON s.stratum = p.stratum GROUP BY p.stratum, p.disease
+),
+expected AS (
+  SELECT p.country, s.disease, sum(s.share) AS e FROM patients p JOIN shares s ON s.stratum = p.stratum GROUP BY ALL
+),
+pairs AS (
+  SELECT x.country, x.disease, x.e, (SELECT count(*) FROM patients p
+    WHERE p.country IS NOT DISTINCT FROM x.country AND p.disease IS NOT DISTINCT FROM x.disease) AS o FROM expected x
+),
+means AS (SELECT disease, sum(o) / sum(e) AS m FROM pairs GROUP BY disease),
+priors AS (
+  SELECT p.disease, any_value(m) AS m,
+         greatest(sum(e * (o / e - m) * (o / e - m)) / sum(e) - any_value(m) * count(*) / sum(e), 0) AS v
+  FROM pairs p JOIN means q ON p.disease IS NOT DISTINCT FROM q.disease GROUP BY p.disease
+)
+SELECT country, p.disease, o AS observed_count, e AS expected_count, o / e AS ratio,
+       (m * m + v * o) / (m + v * e) AS smoothed_ratio, v * e / (m + v * e) AS reliability
+FROM pairs p JOIN priors q ON p.disease IS NOT DISTINCT FROM q.disease
+"""
+
 DISEASE_COST_BURDEN = f"""
 WITH firsts AS ({FIRST_LANDED_COPIES}),
 totals AS (
@@ -625,6 +651,7 @@ BY_REPORT = {
     "forecast_accuracy_by_disease": FORECAST_ACCURACY_BY_DISEASE,
     "weekly_outbreak_alerts": WEEKLY_OUTBREAK_ALERTS,
     "standardised_disease_ratios_by_country": STANDARDISED_DISEASE_RATIOS_BY_COUNTRY,
+    "smoothed_disease_ratios_by_country": SMOOTHED_DISEASE_RATIOS_BY_COUNTRY,
     "disease_cost_burden": DISEASE_COST_BURDEN,
     "maintain_patient_registry": MAINTAIN_PATIENT_REGISTRY,
 }

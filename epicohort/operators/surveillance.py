@@ -18,11 +18,16 @@ from epicohort.operators.quality import first_landed_copies
 BASELINE_WEEKS = 8
 
 
-def _week(ts: str) -> Column:
+def week_number(ts: str) -> Column:
     """Number of the UTC week of a timestamp; weeks start on Monday, week 0 on 1969-12-29."""
     return F.floor((F.unix_date(utc_date(ts)) + 3) / 7).cast("int")
 
 
+def week_start(week: str) -> Column:
+    """The Monday of a week by its number."""
+    return F.date_from_unix_date(F.col(week) * 7 - 3)
+
+
 def weekly_outbreak_alerts(patients: DataFrame, min_cases: int = 3, deviations: int = 2) -> DataFrame:
     """Weeks in which a disease's new cases in a region rise clearly above the eight weeks before.
 
@@ -32,7 +37,7 @@ def weekly_outbreak_alerts(patients: DataFrame, min_cases: int = 3, deviations:
     eight weeks before. The table's first eight weeks have no full baseline and raise none. Columns:
     ``disease``, ``region``, ``week_start``, ``cases``, ``baseline_mean``, ``baseline_sd``.
     """
-    weeks = patients.where("recorded_at IS NOT NULL").select("disease", "region", "record_id", _week("recorded_at").alias("_week"))
+    weeks = patients.where("recorded_at IS NOT NULL").select("disease", "region", "record_id", week_number("recorded_at").alias("_week"))
     cases = weeks.groupBy("disease", "region", "_week").agg(F.count_distinct("record_id").alias("cases"))
     first = cases.agg(F.min("_week").alias("_first"))
     before = Window.partitionBy("disease", "region").orderBy("_week").rangeBetween(-BASELINE_WEEKS, -1)
@@ -52,7 +57,7 @@ def weekly_outbreak_alerts(patients: DataFrame, min_cases: int = 3, deviations:
     return recent.select(
         "disease",
         "region",
-        F.date_from_unix_date(F.col("_week") * 7 - 3).alias("week_start"),
+        week_start("_week").alias("week_start"),
         "cases",
         (F.col("_sum") / n).alias("baseline_mean"),
         (F.sqrt(spread) / n).alias("baseline_sd"),
@@ -71,7 +76,7 @@ def nowcast_weekly_cases(patients: DataFrame, as_of: dt.date = dt.date(2025, 9,
     if as_of.weekday():
         raise ValueError(f"as_of must be a Monday: {as_of}")
     now = ((as_of - dt.date(1970, 1, 1)).days + 3) // 7
-    week, landed = _week("recorded_at"), _week("received_at")
+    week, landed = week_number("recorded_at"), week_number("received_at")
     delay = F.least(F.greatest(landed - week, F.lit(0)), F.lit(max_delay + 1))
     cases = first_landed_copies(patients).select("disease", week.alias("week"), delay.alias("delay"), (landed < now).alias("known"))
     cells = cases.groupBy("disease", "week", "delay", "known").agg(F.count(F.lit(1)).alias("n"))
@@ -87,20 +92,17 @@ def nowcast_weekly_cases(patients: DataFrame, as_of: dt.date = dt.date(2025, 9,
     to_come = F.slice("growth", now - F.col("week"), F.lit(max_delay + 1) - (now - F.col("week")))
     return weeks.crossJoin(F.broadcast(growth)).select(
         "disease",
-        F.date_from_unix_date(F.col("week") * 7 - 3).alias("week_start"),
+        week_start("week").alias("week_start"),
         "known_cases",
         F.aggregate(to_come, F.col("known_cases").cast("double"), lambda x, g: x * g).alias("expected_cases"),
         "final_cases",
     )
 
 
-def standardised_disease_ratios_by_country(patients: DataFrame) -> DataFrame:
-    """How common each disease is in each country, against what age and gender there predict.
+def _observed_and_expected(patients: DataFrame) -> DataFrame:
+    """Patients of each disease in each country, and how many age and gender there predict; also where there are none.
 
-    ``expected_count`` applies the disease's share among all patients of a gender and age band to the
-    country's patients of that gender and band, summed over all of them; ``ratio`` is observed over
-    expected. NULL is a value of its own in every key. The patients are counted once per country,
-    disease, gender and band; everything else works on those counts.
+    The patients are counted once per country, disease, gender and band; everything else works on those counts.
     """
     band = age_band(age_column()).alias("age_group")
     counts = patients.select("country", "disease", "gender", band).groupBy("country", "disease", "gender", "age_group").count()
@@ -108,24 +110,53 @@ def standardised_disease_ratios_by_country(patients: DataFrame) -> DataFrame:
     def totals(name: str, *keys: str) -> DataFrame:
         return counts.groupBy(*keys).agg(F.sum("count").alias(name)).select(*[F.col(k).alias(f"{name}_{k}") for k in keys], name)
 
-    def same(left: str, right: str, *keys: str) -> Column:
-        return reduce(and_, [F.col(f"{left}_{k}").eqNullSafe(F.col(f"{right}_{k}")) for k in keys])
-
-    observed = totals("observed", "country", "disease")
-    residents = totals("residents", "country", "gender", "age_group")
-    patients_like = totals("stratum", "gender", "age_group")
-    diseased = totals("diseased", "disease", "gender", "age_group")
-    shares = diseased.join(patients_like, same("diseased", "stratum", "gender", "age_group"))
-    met = (
-        observed.join(residents, same("observed", "residents", "country"))
-        .join(shares, same("observed", "diseased", "disease") & same("residents", "diseased", "gender", "age_group"))
-        .groupBy(F.col("observed_country").alias("country"), F.col("observed_disease").alias("disease"))
-        .agg(
-            F.first("observed").alias("observed_count"),
-            F.sum(F.col("residents") * F.col("diseased") / F.col("stratum")).alias("expected_count"),
-        )
+    def same(left: str, right: str) -> Column:
+        return reduce(and_, [F.col(f"{left}_{k}").eqNullSafe(F.col(f"{right}_{k}")) for k in ("gender", "age_group")])
+
+    shares = totals("diseased", "disease", "gender", "age_group").join(totals("stratum", "gender", "age_group"), same("diseased", "stratum"))
+    expected = totals("residents", "country", "gender", "age_group").join(shares, same("residents", "diseased")).select(
+        F.col("residents_country").alias("country"),
+        F.col("diseased_disease").alias("disease"),
+        F.lit(0).cast("bigint").alias("observed"),
+        (F.col("residents") * F.col("diseased") / F.col("stratum")).alias("expected"),
+    )
+    observed = counts.select("country", "disease", F.col("count").alias("observed"), F.lit(0.0).alias("expected"))
+    sums = expected.unionByName(observed).groupBy("country", "disease")
+    return sums.agg(F.sum("observed").alias("observed_count"), F.sum("expected").alias("expected_count"))
+
+
+def standardised_disease_ratios_by_country(patients: DataFrame) -> DataFrame:
+    """How common each disease is in each country, against what age and gender there predict.
+
+    ``expected_count`` applies the disease's share among all patients of a gender and age band to the
+    country's patients of that gender and band, summed over all of them; ``ratio`` is observed over
+    expected. NULL is a value of its own in every key. Countries without the disease have no row.
+    """
+    found = _observed_and_expected(patients).where("observed_count > 0")
+    return found.withColumn("ratio", F.col("observed_count") / F.col("expected_count"))
+
+
+def smoothed_disease_ratios_by_country(patients: DataFrame) -> DataFrame:
+    """The same ratios, made steady where a country has few patients, so that countries can be ranked.
+
+    For each disease, the spread of the true ratios is estimated from all countries: that of the observed ones less
+    what chance adds. ``smoothed_ratio`` lies between the country's ratio and that of all countries; ``reliability``,
+    0 to 1, says how near to the country's. Countries where the disease is expected but has no patient have a row too,
+    with ratio 0. Columns: ``country``, ``disease``, ``observed_count``, ``expected_count``, ``ratio``,
+    ``smoothed_ratio``, ``reliability``.
+    """
+    observed, expected = F.col("observed_count"), F.col("expected_count")
+    pairs = _observed_and_expected(patients).where(expected > 0).withColumn("ratio", observed / expected)
+    of_disease = Window.partitionBy("disease")
+    mean = F.sum(observed).over(of_disease) / F.sum(expected).over(of_disease)
+    by_chance = F.col("mean") * F.count(F.lit(1)).over(of_disease) / F.sum(expected).over(of_disease)
+    seen = F.sum(expected * (F.col("ratio") - F.col("mean")) ** 2).over(of_disease) / F.sum(expected).over(of_disease)
+    spread = pairs.withColumn("mean", mean).withColumn("spread", F.greatest(seen - by_chance, F.lit(0.0)))
+    reliability = F.col("spread") / (F.col("spread") + F.col("mean") / expected)
+    smoothed = F.col("mean") + F.col("reliability") * (F.col("ratio") - F.col("mean"))
+    return spread.withColumn("reliability", reliability).select(
+        "country", "disease", "observed_count", "expected_count", "ratio", smoothed.alias("smoothed_ratio"), "reliability"
     )
-    return met.withColumn("ratio", F.col("observed_count") / F.col("expected_count"))
 
 
 def disease_cost_burden(patients: DataFrame, subgroup_catalog: DataFrame) -> DataFrame:

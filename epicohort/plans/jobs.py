@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from epicohort import __version__
 from epicohort import operators as ops
 from epicohort.functions.casts import utc_date
-from epicohort.plans import registry, reports
+from epicohort.plans import record_sketches, registry, reports
 from epicohort.sources import loaders as src
 from epicohort.sources.sinks import file_status, path_exists, publish_table, replace_table, shared_dir, stored
 
@@ -301,6 +301,18 @@ def match_cohort_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.match_cohort_controls(_patients(spark, tables_dir))
 
 
+def cause_share_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.cause_share_intervals(_patients(spark, tables_dir), _groups(spark, tables_dir))
+
+
+def smoothed_disease_ratios_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.smoothed_disease_ratios_by_country(_patients(spark, tables_dir))
+
+
+def weekly_case_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.weekly_case_levels(_patients(spark, tables_dir))
+
+
 # Referral letters.
 
 
@@ -432,7 +444,7 @@ def weekly_outbreak_alerts(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def _as_the_daily_job(patients: DataFrame, merge) -> DataFrame:
-    """Fill a new registry with all landed days but the last, then with the last day."""
+    """Fill a new registry, or store of sketches, with all landed days but the last, then with the last day."""
     registry_dir = new_dir(patients.sparkSession, "patient_registry")
     last = patients.agg(F.max(utc_date("received_at"))).first()[0]
     merge(patients.where(utc_date("received_at") < F.lit(last)), registry_dir)
@@ -458,6 +470,18 @@ def maintain_disease_counts(spark: SparkSession, tables_dir: str, registry_dir:
     return registry.merge_disease_counts(patients, registry_dir) if registry_dir else _as_the_daily_job(patients, registry.merge_disease_counts)
 
 
+def recent_distinct_records(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Bring the sketches of daily records up to date, and estimate each disease's distinct records of the latest
+    week, 4 weeks, 13 weeks and 52 weeks from them.
+
+    Without ``store_dir``, a new store is filled, as by :func:`maintain_patient_registry`.
+    """
+    patients = _patients(spark, tables_dir)
+    merge = record_sketches.merge_sketches
+    sketches = merge(patients, store_dir) if store_dir else _as_the_daily_job(patients, merge)
+    return record_sketches.distinct_records(sketches, record_sketches.latest_ranges(sketches))
+
+
 def release_anonymous_cohort(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the top disease's patients, each by the first landed copy, as the table ``release`` and return it."""
     out = out_dir or new_dir(spark, "anonymous_cohort")

@@ -31,7 +31,7 @@ COUNTS_DDL = "disease string, patient_count bigint"
 REGISTRY_DDL = f"{PATIENT_DDL}, first_received_at timestamp, copies_landed bigint"
 
 
-def _latest(spark: SparkSession, registry_dir: str) -> int:
+def latest_version(spark: SparkSession, registry_dir: str) -> int:
     """Number of the latest version, 0 if there is none."""
     found = [re.fullmatch(r"version-(\d+)", name) for name in child_names(spark, registry_dir)]
     return max((int(m[1]) for m in found if m), default=0)
@@ -43,12 +43,34 @@ def read_registry(spark: SparkSession, registry_dir: str) -> DataFrame:
     Besides the patient columns it has ``first_received_at``, the earliest of all copies, and
     ``copies_landed``, their number. Without any merge it is empty.
     """
-    latest = _latest(spark, registry_dir)
+    latest = latest_version(spark, registry_dir)
     if not latest:
         return spark.createDataFrame([], REGISTRY_DDL)
     return spark.read.schema(REGISTRY_DDL).parquet(f"{registry_dir}/version-{latest}/records")
 
 
+def merged_days(spark: SparkSession, registry_dir: str) -> list[dt.date]:
+    """The landed days that the latest version holds."""
+    latest = latest_version(spark, registry_dir)
+    return [r.day for r in spark.read.schema("day date").parquet(f"{registry_dir}/version-{latest}/days").collect()] if latest else []
+
+
+def days_table(spark: SparkSession, days: list[dt.date]) -> DataFrame:
+    return spark.createDataFrame([(d,) for d in days], "day date").coalesce(1)
+
+
+def publish_version(spark: SparkSession, registry_dir: str, number: int, tables: dict[str, DataFrame]) -> None:
+    """Write a version's tables, by name; it gets its number when all are complete."""
+    unfinished = f"{registry_dir}/merge-{uuid.uuid4().hex}"
+    try:
+        for name, table in tables.items():
+            publish_table(table, f"{unfinished}/{name}")
+        rename(spark, unfinished, f"{registry_dir}/version-{number}")
+    except Exception:
+        remove_own(spark, unfinished)
+        raise
+
+
 def not_merged(days: list[dt.date]) -> Column:
     """Whether ``received_at`` is on none of these UTC days.
 
@@ -79,8 +101,8 @@ def merge_landings(patients: DataFrame, registry_dir: str, also: Callable[[DataF
     before the merge and the new rows, and gives further tables, by name, for the new version.
     """
     spark = patients.sparkSession
-    registry_dir, latest = registry_dir.rstrip("/"), _latest(spark, registry_dir)
-    held = [r.day for r in spark.read.schema("day date").parquet(f"{registry_dir}/version-{latest}/days").collect()] if latest else []
+    registry_dir, latest = registry_dir.rstrip("/"), latest_version(spark, registry_dir)
+    held = merged_days(spark, registry_dir)
     landed = patients.where(not_merged(held))
     new = [r.day for r in landed.select(utc_date("received_at").alias("day")).distinct().collect()]
     if latest and not new:
@@ -95,18 +117,11 @@ def merge_landings(patients: DataFrame, registry_dir: str, also: Callable[[DataF
     records = merged.select("record_id", "row.*", "first_received_at", "copies_landed")
     tables = {
         "records": records.select(*PATIENT_COLUMN_NAMES, "first_received_at", "copies_landed"),
-        "days": spark.createDataFrame([(d,) for d in held + new], "day date").coalesce(1),
+        "days": days_table(spark, held + new),
         **(also(before, landed) if also else {}),
     }
 
-    unfinished = f"{registry_dir}/merge-{uuid.uuid4().hex}"
-    try:
-        for name, table in tables.items():
-            publish_table(table, f"{unfinished}/{name}")
-        rename(spark, unfinished, f"{registry_dir}/version-{latest + 1}")
-    except Exception:
-        remove_own(spark, unfinished)
-        raise
+    publish_version(spark, registry_dir, latest + 1, tables)
     return read_registry(spark, registry_dir)
 
 
@@ -139,8 +154,8 @@ def merge_disease_counts(patients: DataFrame, registry_dir: str) -> DataFrame:
     changed records alone, never counted anew. A registry that was filled without counts is refused.
     """
     spark, registry_dir = patients.sparkSession, registry_dir.rstrip("/")
-    version = f"{registry_dir}/version-{_latest(spark, registry_dir)}"
-    if _latest(spark, registry_dir) and not path_exists(spark, f"{version}/disease_changes"):
+    version = f"{registry_dir}/version-{latest_version(spark, registry_dir)}"
+    if latest_version(spark, registry_dir) and not path_exists(spark, f"{version}/disease_changes"):
         raise ValueError(f"{registry_dir} was filled without counts of diseases")
 
     def tables(before: DataFrame, landed: DataFrame) -> dict[str, DataFrame]:
@@ -160,9 +175,9 @@ def merge_disease_counts(patients: DataFrame, registry_dir: str) -> DataFrame:
 
 def read_disease_changes(spark: SparkSession, registry_dir: str) -> DataFrame:
     """The log of a registry's changes by day and disease; see :func:`merge_disease_counts`."""
-    return spark.read.schema(CHANGES_DDL).parquet(f"{registry_dir}/version-{_latest(spark, registry_dir)}/disease_changes")
+    return spark.read.schema(CHANGES_DDL).parquet(f"{registry_dir}/version-{latest_version(spark, registry_dir)}/disease_changes")
 
 
 def read_disease_counts(spark: SparkSession, registry_dir: str) -> DataFrame:
     """The patients that each disease has at present: ``disease`` and ``patient_count``."""
-    return spark.read.schema(COUNTS_DDL).parquet(f"{registry_dir}/version-{_latest(spark, registry_dir)}/disease_counts")
+    return spark.read.schema(COUNTS_DDL).parquet(f"{registry_dir}/version-{latest_version(spark, registry_dir)}/disease_counts")
