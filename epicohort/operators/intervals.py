@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Chunks of records. Their number bounds the work per disease and subgroup.
@@ -49,18 +49,17 @@ def cause_share_intervals(patients: DataFrame, groups: DataFrame, level: float =
     chunk = F.pmod(F.xxhash64("record_id"), F.lit(CHUNKS)).cast("int").alias("chunk")
     counts = patients.where("disease IS NOT NULL").groupBy("disease", "subgroup_id", chunk).agg(F.count(F.lit(1)).alias("n"))
 
-    def drawn(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        cells = rows.groupBy(*keys).agg(F.sum("n").alias(name), F.collect_list(F.struct("chunk", "n")).alias("cells"))
-        return cells.select(*keys, name, _drawn(F.col("cells"), replicates, seed).alias(f"{name}_drawn"))
-
-    having = drawn(counts, "having", "disease", "subgroup_id")
-    ill = drawn(counts.groupBy("disease", "chunk").agg(F.sum("n").alias("n")), "ill", "disease")
+    # Each disease has one row more, for all of its subgroups, so that the patients are read only once.
+    both = F.array(F.struct("subgroup_id", F.lit(False).alias("whole")), F.struct(F.lit(None).cast("string").alias("subgroup_id"), F.lit(True).alias("whole")))
+    cells = counts.select("disease", "chunk", "n", F.inline(both)).groupBy("disease", "subgroup_id", "whole", "chunk").agg(F.sum("n").alias("n"))
+    listed = cells.groupBy("disease", "subgroup_id", "whole").agg(F.sum("n").alias("n"), F.collect_list(F.struct("chunk", "n")).alias("cells"))
+    drawn = listed.select("disease", "subgroup_id", "whole", "n", _drawn(F.col("cells"), replicates, seed).alias("drawn"))
+    of_disease = F.first(F.when(F.col("whole"), F.struct("n", "drawn")), ignorenulls=True).over(Window.partitionBy("disease"))
+    having = drawn.withColumn("ill", of_disease).where("NOT whole")
     # A draw without any patient of the disease has no share.
-    shares = F.array_sort(F.array_compact(F.zip_with("having_drawn", "ill_drawn", lambda n, all_: F.try_divide(n * 100.0, all_))))
+    shares = F.array_sort(F.array_compact(F.zip_with("drawn", "ill.drawn", lambda n, all_: F.try_divide(n * 100.0, all_))))
     cut = F.floor(F.size("shares") * F.lit((1 - level) / 2)).cast("int")
-    found = having.join(ill, "disease").select(
-        "disease", "subgroup_id", (F.col("having") * 100.0 / F.col("ill")).alias("actual_contribution_pct"), shares.alias("shares")
-    )
+    found = having.select("disease", "subgroup_id", (F.col("n") * 100.0 / F.col("ill.n")).alias("actual_contribution_pct"), shares.alias("shares"))
     bounds = found.select(
         "disease", "subgroup_id", "actual_contribution_pct", F.get("shares", cut).alias("low_pct"), F.get("shares", F.size("shares") - 1 - cut).alias("high_pct")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epicohort.functions.casts import utc_date
@@ -52,8 +52,12 @@ def weekly_case_levels(patients: DataFrame, min_weeks: int = 4, caution: float =
     day = F.unix_date(utc_date("recorded_at"))
     dated = patients.where("recorded_at IS NOT NULL").select("disease", "record_id", week_number("recorded_at").alias("week"), day.alias("day"))
     cases = dated.groupBy("disease", "week").agg(F.count_distinct("record_id").alias("cases"), F.min("day").alias("from"), F.max("day").alias("to"))
-    # Day -3 is the Monday of week 0.
-    span = cases.agg(F.ceil((F.min("from") + 3) / 7).cast("int").alias("first"), (F.floor((F.max("to") + 4) / 7) - 1).cast("int").alias("last"))
+    # Day -3 is the Monday of week 0. There is one row per disease and week, so that one task can find the first and last.
+    everything = Window.partitionBy()
+    spanned = cases.withColumns({
+        "first": F.ceil((F.min("from").over(everything) + 3) / 7).cast("int"),
+        "last": (F.floor((F.max("to").over(everything) + 4) / 7) - 1).cast("int"),
+    })
 
     def levels(rows: pd.DataFrame) -> pd.DataFrame:
         first, last = int(rows["first"].iloc[0]), int(rows["last"].iloc[0])
@@ -66,6 +70,5 @@ def weekly_case_levels(patients: DataFrame, min_weeks: int = 4, caution: float =
         found = {"disease": rows["disease"].iloc[0], "first": first + starts, "weeks": weeks, "mean_cases": means}
         return pd.DataFrame(found).assign(times_before=pd.Series(before, dtype="Float64"))
 
-    whole = cases.crossJoin(F.broadcast(span)).where("week BETWEEN first AND last").drop("from", "to")
-    found = whole.groupBy("disease").applyInPandas(levels, LEVELS_DDL)
+    found = spanned.where("week BETWEEN first AND last").drop("from", "to").groupBy("disease").applyInPandas(levels, LEVELS_DDL)
     return found.select("disease", week_start("first").alias("week_start"), "weeks", "mean_cases", "times_before")
