@@ -45,3 +45,25 @@ def test_empty_table_and_different_lengths(spark):
     found = {r.vec_id: r.component_id for r in embedding_links(frame).collect()}
     assert found[2] == 2 and found[4] == 1
     assert embedding_links(frame.where("vec_id > 9")).collect() == []
+
+
+@pytest.mark.parametrize("cell", [1000, 30])
+def test_finds_pairs_just_above_the_threshold(spark, monkeypatch, cell):
+    monkeypatch.setattr(module, "CELL", cell)
+    pick = np.random.default_rng(9)
+    first, other = pick.standard_normal((2, 1500, 48))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    other -= np.einsum("ij,ij->i", first, other)[:, None] * first
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    cosines = pick.uniform(0.9001, 0.905, 1500)[:, None]
+    second = cosines * first + np.sqrt(1 - cosines**2) * other
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))], "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r.component_id for r in embedding_links(frame).collect()}
+    assert np.mean([found[i + 1500] == i for i in range(1500)]) >= 0.98
+
+
+def test_unrelated_vectors_are_not_fetched_for_comparison():
+    planned = module.plan(1_000_000)
+    codes = module._bytes(np.random.default_rng(2).standard_normal((2000, module.PROJECTIONS))).astype(np.int16)
+    counts = (np.abs(codes[:1000] - codes[1000:]) <= module.WINDOW).sum(axis=1)
+    assert counts.max() < planned.collisions
