@@ -59,6 +59,7 @@ from epicohort.operators.quality import (
     catalog_coverage,
     disease_name_variants,
     first_landed_copies,
+    flag_quarantine,
     landing_file_summary,
     last_landed_copies,
     lookup_key_duplicates,
@@ -67,7 +68,6 @@ from epicohort.operators.quality import (
     patient_quality_profile,
     patient_quarantine,
     repeated_records,
-    split_quarantine,
     year_parser_disagreement,
 )
 from epicohort.operators.ranking import (

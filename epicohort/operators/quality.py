@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from epicohort.functions.casts import age_year, lenient_double, lenient_int, series_year, strip_ws
-from epicohort.schema import PATIENT_SOURCE_COLUMNS
+from epicohort.schema import LANDING_COLUMNS, PATIENT_SOURCE_COLUMNS
+from epicohort.sources.loaders import load_patients
 
 # The clinical source columns plus recorded_at: what two copies of a record must agree on.
 RECORD_CONTENT_COLUMNS = (*PATIENT_SOURCE_COLUMNS, "recorded_at")
@@ -101,11 +102,16 @@ def patient_quarantine(records: DataFrame) -> DataFrame:
     return flagged.select("record_id", "source_file", quarantine_reasons(flagged).alias("reasons"))
 
 
-def split_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The raw rows without reasons and the raw rows with them (plus a ``reasons`` column)."""
-    clean = records.where(~needs_quarantine())
-    quarantined = records.where(needs_quarantine()).withColumn("reasons", quarantine_reasons(records))
-    return clean, quarantined
+def flag_quarantine(records: DataFrame) -> DataFrame:
+    """Every record typed as by :func:`load_patients`, and whether it is ``usable``.
+
+    Records that aren't have their ``reasons`` and what ``bmi`` and ``comorbidity`` were, as ``bmi_text`` and
+    ``comorbidity_text``; for usable ones the three are NULL.
+    """
+    extra = {"bmi_text": F.col("bmi").cast("string"), "comorbidity_text": F.col("comorbidity").cast("string"), "reasons": quarantine_reasons(records)}
+    flagged = records.withColumns({name: F.when(needs_quarantine(), value) for name, value in extra.items()})
+    kept = [c for c in flagged.columns if c in (*PATIENT_SOURCE_COLUMNS, *LANDING_COLUMNS, *extra)]
+    return load_patients(flagged.select(*kept), keep_extra=True).withColumn("usable", F.col("reasons").isNull())
 
 
 def repeated_records(records: DataFrame) -> DataFrame:

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from epicohort.operators import age, attribution, demographics, forecast, risk
 from epicohort.operators.forecast import NoTrainingRowsError
-from epicohort.operators.quality import first_landed_copies, split_quarantine
+from epicohort.operators.quality import first_landed_copies, flag_quarantine
 from epicohort.operators.ranking import TOP_DISEASE, cohort, top_diseases
 from epicohort.schema import LANDING_COLUMNS, PATIENT_COLUMN_NAMES, PATIENT_DDL
 from epicohort.sources.extracts import empty_extracts, extract_records, read_extract_files, rejected_extracts
 from epicohort.sources.loaders import load_disease_groups, load_patients, read_table
-from epicohort.sources.sinks import path_exists, publish_table, replace_table
+from epicohort.sources.sinks import path_exists, publish_table, replace_split, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -179,7 +179,9 @@ def export_cohort(patients: DataFrame, out_path: str, disease=TOP_DISEASE) -> Da
 
 
 def write_patient_tables(records: DataFrame, typed_path: str, quarantine_path: str) -> None:
-    """Write usable rows to the typed patient table and the rest, with reasons, to quarantine."""
-    clean, quarantined = split_quarantine(records)
-    replace_table(load_patients(clean), typed_path)
-    replace_table(quarantined, quarantine_path)
+    """Write usable rows to the typed patient table and the rest, with reasons, to quarantine.
+
+    The records are read once, so both tables have the same columns: the typed ones, the source text of the
+    two that are read as numbers, and ``reasons``. The last three are NULL in the patient table.
+    """
+    replace_split(flag_quarantine(records), "usable", typed_path, quarantine_path)

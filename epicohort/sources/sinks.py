@@ -133,8 +133,11 @@ def replace_table(
     write leaves the old table as it was. ``df`` may read the old table. The old one is kept under
     the returned name (None if there was none) for its owner to remove.
     """
-    spark = df.sparkSession
-    staging, _ = _stage(df, path, partition_by, fmt)
+    return _take_place(df.sparkSession, _stage(df, path, partition_by, fmt)[0], path)
+
+
+def _take_place(spark: SparkSession, staging: str, path: str) -> str | None:
+    """Put a complete folder of this run at ``path``; return the name under which an earlier one is kept."""
     old = None
     try:
         if path_exists(spark, path):
@@ -147,3 +150,22 @@ def replace_table(
         remove_own(spark, staging)
         raise
     return old
+
+
+def replace_split(df: DataFrame, flag: str, if_true: str, if_false: str) -> None:
+    """Write ``df`` in one pass as two tables, by the boolean column ``flag``, which neither table has.
+
+    Each table replaces an earlier one as :func:`replace_table` does. A table without rows has its columns
+    all the same. The folders must be on one file system.
+    """
+    spark = df.sparkSession
+    staging, _ = _stage(df, if_true, [flag], "parquet")
+    try:
+        for value, path in (("true", if_true), ("false", if_false)):
+            part = f"{staging}/{flag}={value}"
+            if path_exists(spark, part):
+                _take_place(spark, part, path)
+            else:
+                replace_table(spark.createDataFrame([], df.drop(flag).schema), path)
+    finally:
+        remove_own(spark, staging)

@@ -10,6 +10,7 @@ from table_views import tables_dir
 from fixtures import GROUPS_CSV, PATIENTS_CSV, write_csv
 
 from epicohort import operators as ops
+from epicohort.operators import quality
 from epicohort.operators.reference_sql import BY_REPORT
 from epicohort.plans import jobs, reports
 from epicohort.sources import load_disease_groups, load_patients, read_table
@@ -145,7 +146,10 @@ def test_quarantine_split_writes_both_tables(spark, scratch):
     reports.write_patient_tables(records, typed, quarantined)
     total = records.count()
     assert spark.read.parquet(typed).count() + spark.read.parquet(quarantined).count() == total
-    assert spark.read.parquet(quarantined).where("size(reasons) = 0").count() == 0
+    assert spark.read.parquet(quarantined).where("reasons IS NULL OR size(reasons) = 0").count() == 0
+    assert spark.read.parquet(typed).where("reasons IS NOT NULL").count() == 0
+    clean = load_patients(records.where(~quality.needs_quarantine()))
+    assert spark.read.parquet(typed).select(*clean.columns).exceptAll(clean).count() == 0
 
 
 def test_export_reads_back_exactly_the_cohort(spark, scratch):

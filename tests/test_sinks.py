@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from epicohort.sources.sinks import path_exists, publish_table, replace_table
+from epicohort.sources.sinks import path_exists, publish_table, replace_split, replace_table
 
 
 def test_publish_counts_rows_and_refuses_to_overwrite(spark, scratch):
@@ -53,3 +53,15 @@ def test_a_table_can_be_replaced_by_what_is_read_from_it(spark, scratch):
     assert replace_table(spark.range(4), path) is None
     old = replace_table(spark.read.parquet(path).where("id > 0"), path)
     assert spark.read.parquet(path).count() == 3 and spark.read.parquet(old).count() == 4
+
+
+def test_one_write_fills_two_tables(spark, scratch):
+    even, odd = os.path.join(scratch, "even"), os.path.join(scratch, "odd")
+    replace_table(spark.range(2), odd)
+    replace_split(spark.range(9).withColumn("is_even", F.col("id") % 2 == 0), "is_even", even, odd)
+    assert {r.id for r in spark.read.parquet(even).collect()} == {0, 2, 4, 6, 8}
+    assert {r.id for r in spark.read.parquet(odd).collect()} == {1, 3, 5, 7}
+    replace_split(spark.range(3).withColumn("is_even", F.lit(True)), "is_even", even, odd)
+    assert spark.read.parquet(even).count() == 3
+    assert spark.read.parquet(odd).columns == ["id"] and spark.read.parquet(odd).count() == 0
+    assert not [name for name in os.listdir(scratch) if "staging" in name]
