@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -92,20 +91,21 @@ def not_merged(days: list[dt.date]) -> Column:
     return new
 
 
-def merge_landings(patients: DataFrame, registry_dir: str, also: Callable[[DataFrame, DataFrame], dict[str, DataFrame]] | None = None) -> DataFrame:
+def merge_landings(patients: DataFrame, registry_dir: str, count_diseases: bool = False) -> DataFrame:
     """Merge landed patient rows into the registry, by whole UTC days of ``received_at``; return it.
 
     Days that the registry holds already are skipped and not read again, so a repeated merge changes nothing;
     many days may be merged at once. Of a record's copies, the one with the greatest ``received_at`` stays, then
-    the greatest ``source_file``, then the greatest of the other columns in order. ``also`` gets the registry
-    before the merge and the new rows, and gives further tables, by name, for the new version.
+    the greatest ``source_file``, then the greatest of the other columns in order. With ``count_diseases`` the
+    registry keeps each disease's patients counted from now on, as one that does so already always will.
     """
     spark = patients.sparkSession
     registry_dir, latest = registry_dir.rstrip("/"), latest_version(spark, registry_dir)
     held = merged_days(spark, registry_dir)
     landed = patients.where(not_merged(held))
     new = [r.day for r in landed.select(utc_date("received_at").alias("day")).distinct().collect()]
-    if latest and not new:
+    counted = path_exists(spark, f"{registry_dir}/version-{latest}/disease_counts")
+    if latest and not new and (counted or not count_diseases):
         return read_registry(spark, registry_dir)
 
     copies = landed.select("record_id", F.struct(*COPY_ORDER).alias("row"), F.col("received_at").alias("first"), F.lit(1).cast("bigint").alias("n"))
@@ -118,9 +118,9 @@ def merge_landings(patients: DataFrame, registry_dir: str, also: Callable[[DataF
     tables = {
         "records": records.select(*PATIENT_COLUMN_NAMES, "first_received_at", "copies_landed"),
         "days": days_table(spark, held + new),
-        **(also(before, landed) if also else {}),
     }
-
+    if counted or count_diseases:
+        tables |= _disease_tables(before, landed, registry_dir, f"{registry_dir}/version-{latest}" if counted else None)
     publish_version(spark, registry_dir, latest + 1, tables)
     return read_registry(spark, registry_dir)
 
@@ -146,31 +146,36 @@ def disease_changes(before: DataFrame, landed: DataFrame) -> DataFrame:
     return signed.groupBy("day", "disease").agg(F.count_if(F.col("sign") > 0).alias("gained"), F.count_if(F.col("sign") < 0).alias("lost"))
 
 
+def _disease_tables(before: DataFrame, landed: DataFrame, registry_dir: str, counted: str | None) -> dict[str, DataFrame]:
+    """The log of changes and the present counts, brought up to date from the version ``counted``.
+
+    Without such a version the counts start from the registry ``before``, counted once.
+    """
+    spark = before.sparkSession
+    if counted:
+        log = spark.read.schema(CHANGES_DDL).parquet(f"{counted}/disease_changes")
+        counts = spark.read.schema(COUNTS_DDL).parquet(f"{counted}/disease_counts")
+    else:
+        log = spark.createDataFrame([], CHANGES_DDL)
+        counts = before.groupBy("disease").agg(F.count("*").alias("patient_count"))
+    start = counts.select(F.lit(None).cast("date").alias("day"), "disease", F.col("patient_count").alias("gained"), F.lit(0).cast("bigint").alias("lost"))
+    so_far = Window.partitionBy("disease").orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    changes = start.unionByName(disease_changes(before, landed)).withColumn("patient_count", F.sum(F.col("gained") - F.col("lost")).over(so_far))
+    changes = stored(changes, f"{registry_dir}/changes-{uuid.uuid4().hex}")
+    last = changes.groupBy("disease").agg(F.max_by("patient_count", F.struct("day")).alias("patient_count"))
+    return {"disease_changes": log.unionByName(changes.where("day IS NOT NULL")).coalesce(1), "disease_counts": last.coalesce(1)}
+
+
 def merge_disease_counts(patients: DataFrame, registry_dir: str) -> DataFrame:
     """Merge landed rows into the registry and keep each disease's patients counted; return the log of changes.
 
     The log has one row per day and disease (exact text, NULL one of them) that gained or lost patients:
     ``day``, ``disease``, ``gained``, ``lost`` and ``patient_count`` after that day. Counts are brought up to date from
-    changed records alone, never counted anew. A registry that was filled without counts is refused.
+    changed records alone, never counted anew. In a registry that was filled without counts, they start from the
+    patients it holds, and the log from the next day that lands.
     """
-    spark, registry_dir = patients.sparkSession, registry_dir.rstrip("/")
-    version = f"{registry_dir}/version-{latest_version(spark, registry_dir)}"
-    if latest_version(spark, registry_dir) and not path_exists(spark, f"{version}/disease_changes"):
-        raise ValueError(f"{registry_dir} was filled without counts of diseases")
-
-    def tables(before: DataFrame, landed: DataFrame) -> dict[str, DataFrame]:
-        kept = path_exists(spark, version)
-        log = spark.read.schema(CHANGES_DDL).parquet(f"{version}/disease_changes") if kept else spark.createDataFrame([], CHANGES_DDL)
-        counts = spark.read.schema(COUNTS_DDL).parquet(f"{version}/disease_counts") if kept else spark.createDataFrame([], COUNTS_DDL)
-        start = counts.select(F.lit(None).cast("date").alias("day"), "disease", F.col("patient_count").alias("gained"), F.lit(0).cast("bigint").alias("lost"))
-        so_far = Window.partitionBy("disease").orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-        changes = start.unionByName(disease_changes(before, landed)).withColumn("patient_count", F.sum(F.col("gained") - F.col("lost")).over(so_far))
-        changes = stored(changes, f"{registry_dir}/changes-{uuid.uuid4().hex}")
-        last = changes.groupBy("disease").agg(F.max_by("patient_count", F.struct("day")).alias("patient_count"))
-        return {"disease_changes": log.unionByName(changes.where("day IS NOT NULL")).coalesce(1), "disease_counts": last.coalesce(1)}
-
-    merge_landings(patients, registry_dir, tables)
-    return read_disease_changes(spark, registry_dir)
+    merge_landings(patients, registry_dir, count_diseases=True)
+    return read_disease_changes(patients.sparkSession, registry_dir)
 
 
 def read_disease_changes(spark: SparkSession, registry_dir: str) -> DataFrame:

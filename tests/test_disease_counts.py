@@ -6,11 +6,10 @@ import datetime as dt
 import os
 from collections import Counter
 
-import pytest
 from table_views import data_dir
 
 from epicohort.plans import jobs
-from epicohort.plans.registry import merge_disease_counts, merge_landings, read_disease_counts
+from epicohort.plans.registry import merge_disease_counts, merge_landings, read_disease_changes, read_disease_counts
 from epicohort.schema import PATIENT_COLUMN_NAMES
 
 
@@ -48,9 +47,14 @@ def test_log_equals_a_recount_after_each_day(spark, scratch):
         assert sorted(map(tuple, found.collect()), key=key) == sorted(log, key=key)
     assert {r.disease: r.patient_count for r in read_disease_counts(spark, f"{scratch}/registry").collect() if r.patient_count} == dict(counts)
 
-    merge_landings(landed.limit(5), f"{scratch}/plain")
-    with pytest.raises(ValueError, match="without counts"):
-        merge_disease_counts(landed, f"{scratch}/plain")
+    # A registry without counts gets them at any time, and keeps them whoever merges.
+    plain, early = f"{scratch}/plain", landed.where("received_at < '2024-01-20'")
+    merge_landings(early, plain)
+    assert merge_disease_counts(early, plain).collect() == []
+    merge_landings(landed, plain)
+    late = [r for r in log if r[0] >= dt.date(2024, 1, 20)]
+    assert sorted(map(tuple, read_disease_changes(spark, plain).collect()), key=key) == sorted(late, key=key)
+    assert {r.disease: r.patient_count for r in read_disease_counts(spark, plain).collect() if r.patient_count} == dict(counts)
 
 
 def test_merged_days_are_not_read_again(spark):
