@@ -139,26 +139,34 @@ def repeated_records(records: DataFrame) -> DataFrame:
 FIRST_COPY_ORDER = ("received_at", "source_file")
 
 
-def first_landed_copies(patients: DataFrame) -> DataFrame:
+def _one_copy(patients: DataFrame, pick) -> DataFrame:
+    """The copy of each record that ``pick`` takes by the order of :func:`first_landed_copies`.
+
+    Rows are shuffled before they are sorted by id, so a task sorts its share of the records, not all rows of the
+    files it reads.
+    """
+    rest = [c for c in patients.columns if c != "record_id" and c not in FIRST_COPY_ORDER]
+    row = F.struct(*[F.col(c) for c in (*FIRST_COPY_ORDER, *rest)])
+    return patients.repartition("record_id").groupBy("record_id").agg(pick(row).alias("row")).select("record_id", "row.*").select(*patients.columns)
+
+
+def first_landed_copies(patients: DataFrame, keep_unnumbered: bool = False) -> DataFrame:
     """One typed row per ``record_id``: its first landed copy (least ``received_at``, then
     ``source_file``); exact copies count as one.
 
     Copies that tie on both but differ elsewhere are ordered by the remaining columns in table
-    order (NULL first), so the choice never depends on the input layout. Planned as a ``min``
-    of one struct per record, so the shuffle carries one partial row per record and task, and a
-    record landing many times costs no more than one landing once.
+    order (NULL first), so the choice never depends on the input layout. Rows without an id count as
+    copies of one record, or all stay with ``keep_unnumbered``.
     """
-    rest = [c for c in patients.columns if c != "record_id" and c not in FIRST_COPY_ORDER]
-    row = F.struct(*[F.col(c) for c in (*FIRST_COPY_ORDER, *rest)])
-    firsts = patients.groupBy("record_id").agg(F.min(row).alias("first"))
-    return firsts.select("record_id", "first.*").select(*patients.columns)
+    if not keep_unnumbered:
+        return _one_copy(patients, F.min)
+    numbered = F.col("record_id").isNotNull()
+    return _one_copy(patients.where(numbered), F.min).unionByName(patients.where(~numbered))
 
 
 def last_landed_copies(patients: DataFrame) -> DataFrame:
     """One typed row per ``record_id``: its last landed copy, by the order of :func:`first_landed_copies`."""
-    rest = [c for c in patients.columns if c != "record_id" and c not in FIRST_COPY_ORDER]
-    lasts = patients.groupBy("record_id").agg(F.max(F.struct(*FIRST_COPY_ORDER, *rest)).alias("last"))
-    return lasts.select("record_id", "last.*").select(*patients.columns)
+    return _one_copy(patients, F.max)
 
 
 def landing_file_summary(records: DataFrame) -> DataFrame:

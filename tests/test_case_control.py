@@ -13,6 +13,7 @@ from table_views import data_dir, tables_dir
 
 from epicohort import operators as ops
 from epicohort.plans import jobs
+from epicohort.operators.quality import first_landed_copies
 
 BANDS = ((20, "0-19"), (40, "20-39"), (60, "40-59"), (80, "60-79"), (math.inf, "80+"))
 FOLDERS = {"sf0.001": lambda: tables_dir("0.001"), "odd": lambda: os.path.join(data_dir(), "odd")}
@@ -141,3 +142,10 @@ def test_release_of_few_patients(spark, scratch):
     assert ops.release_anonymous_cohort(frame, f"{scratch}/a").collect() == []
     assert ops.release_anonymous_cohort(frame.limit(0), f"{scratch}/b").collect() == []
     assert ops.release_anonymous_cohort(frame, f"{scratch}/c", k=9).count() == 9
+
+
+def test_copies_are_sorted_after_the_shuffle(spark):
+    """A task then sorts its share of the records, not all rows of the files it reads."""
+    rows = spark.range(10).selectExpr("id AS record_id", "current_timestamp() AS received_at", "'f' AS source_file", "'x' AS disease")
+    plan = first_landed_copies(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange") :]
