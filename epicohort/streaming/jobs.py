@@ -25,12 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 from epicohort.functions.casts import age_band, hours_between, utc_date
 from epicohort.functions.shares import share_pct
 from epicohort.operators.age import age_column
-from epicohort.operators.quality import FIRST_COPY_ORDER
+from epicohort.operators.quality import first_landed_copies
 from epicohort.operators.ranking import rank_counts
 from epicohort.operators.risk import SEGMENT_KEYS, high_risk
 from epicohort.schema import DEMOGRAPHIC_DIMENSIONS
 from epicohort.sources.extracts import extract_records, rejected_extracts
 from epicohort.sources.loaders import load_patients
+from epicohort.sources.sinks import child_names
 from epicohort.streaming.source import (
     checkpoint_location,
     landed_extract_files,
@@ -91,31 +92,24 @@ def stream_dedup_records(
 ) -> StreamingQuery:
     """Write the first landed copy of each record (least ``received_at``, then ``source_file``).
 
-    The state store remembers every record, so a copy that lands in a later batch is dropped, also
-    after a restart. Within a batch the earliest copy wins, however many files the batch holds. Rows
-    without a ``record_id`` are never taken for copies of each other; extracts that have no such
+    The table itself tells which records have landed: a batch looks its ids up among those that earlier
+    batches wrote, so a copy that lands later is dropped, also after a restart, and no row is kept in memory.
+    Every batch reads all ids once; let it take many files where they are small. Within a batch the earliest copy
+    wins. Rows without a ``record_id`` are never taken for copies of each other; extracts that have no such
     column give them all. Each batch has its own folder ``batch=<number>`` in the table, which a
     batch repeated after a stop writes again.
     """
-    patients = landed_patients(spark, landing, files_per_trigger)
-    rest = [c for c in patients.columns if c not in ("record_id", *FIRST_COPY_ORDER)]
-    row = F.struct(*FIRST_COPY_ORDER, *rest)
-    now = F.current_timestamp()  # the same for a whole batch
-    firsts = (
-        patients.withColumns({"_own": F.when(F.col("record_id").isNull(), F.expr("uuid()")), "_now": now})
-        .groupBy("record_id", "_own")
-        .agg(F.min(row).alias("first"), F.min("_now").alias("_since"))
-        .where(F.col("_since") == now)
-        .select("record_id", "first.*")
-        .select(*patients.columns)
-    )
+    patients, out = landed_patients(spark, landing, files_per_trigger), out_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
+        earlier = [n for n in child_names(batch.sparkSession, out) if n.startswith("batch=") and int(n[6:]) < batch_id]
+        if earlier and "record_id" in batch.columns:
+            seen = batch.sparkSession.read.schema("record_id bigint").parquet(*[f"{out}/{n}" for n in earlier])
+            batch = batch.join(seen, "record_id", "left_anti")
+        first_landed_copies(batch, keep_unnumbered=True).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     ckpt = checkpoint_location(spark, "dedup_records", checkpoint_dir, out_path)
-    writer = firsts.writeStream.outputMode("update").foreachBatch(write)
-    return start(writer, checkpoint=ckpt, query_name="stream_dedup_records", **trigger)
+    return start(patients.writeStream.foreachBatch(write), checkpoint=ckpt, query_name="stream_dedup_records", **trigger)
 
 
 def stream_load_csv_extracts(

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epicohort import streaming
+from epicohort.schema import PATIENT_SOURCE_COLUMNS
 
 HEADER = (
     "record_id", "patient_birth_date", "patient_gender", "disease_name", "subgroup_id", "region",
@@ -173,3 +174,17 @@ def test_empty_extracts_are_listed(spark, scratch):
         with open(f"{scratch}/in/{name}", "w") as f:
             f.write(text)
     assert sorted(r.file_name for r in empty_extracts(spark, f"{scratch}/in").collect()) == ["c.csv", "day 1/a.csv"]
+
+
+def test_first_copies_are_kept_over_batches(spark, scratch):
+    """Made-up records: id 1 lands again in a later file, id 2 twice in one file, and two rows have no id."""
+    rows = [[(1, 1, "a"), (2, 3, "c"), (2, 2, "b"), (None, 1, "x")], [(1, 4, "d"), (3, 5, "e"), (None, 1, "x")]]
+    for i, part in enumerate(rows):
+        path = f"{scratch}/landing/{i}"
+        frame = spark.createDataFrame(part, "record_id bigint, day int, country string")
+        text = [F.lit(None).cast("string").alias(c) for c in PATIENT_SOURCE_COLUMNS if c != "country"]
+        received = F.make_timestamp(F.lit(2024), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0)).alias("received_at")
+        frame.select("record_id", "country", received, F.lit("f").alias("source_file"), *text).coalesce(1).write.parquet(path)
+        streaming.stream_dedup_records(spark, f"{scratch}/landing/*", f"{scratch}/out", checkpoint_dir=f"{scratch}/ckpt").awaitTermination()
+    found = spark.read.parquet(f"{scratch}/out").select("record_id", "country").collect()
+    assert sorted((r.record_id or 0, r.country) for r in found) == [(0, "x"), (0, "x"), (1, "a"), (2, "b"), (3, "e")]
