@@ -25,6 +25,11 @@ from epicohort.sources.sinks import child_names, path_exists, publish_table, rem
 
 #: The columns of a patient row but for its id, in the order that tells which copy is the later one.
 COPY_ORDER = (*FIRST_COPY_ORDER, *[c for c in PATIENT_COLUMN_NAMES if c not in ("record_id", *FIRST_COPY_ORDER)])
+#: Those that decide which disease the later copy has.
+DISEASE_ORDER = COPY_ORDER[: COPY_ORDER.index("disease") + 1]
+#: Up to so many landed records are sent to every task, and registry rows of other records stay where they are.
+FEW_RECORDS = 1_000_000
+SAME_RECORD = "record_id <=> landed_id"
 CHANGES_DDL = "day date, disease string, gained bigint, lost bigint, patient_count bigint"
 COUNTS_DDL = "disease string, patient_count bigint"
 REGISTRY_DDL = f"{PATIENT_DDL}, first_received_at timestamp, copies_landed bigint"
@@ -108,34 +113,41 @@ def merge_landings(patients: DataFrame, registry_dir: str, count_diseases: bool
     if latest and not new and (counted or not count_diseases):
         return read_registry(spark, registry_dir)
 
+    ids = landed.select(F.col("record_id").alias("landed_id")).distinct()
+    ids = F.broadcast(ids) if ids.count() <= FEW_RECORDS else ids
     copies = landed.select("record_id", F.struct(*COPY_ORDER).alias("row"), F.col("received_at").alias("first"), F.lit(1).cast("bigint").alias("n"))
     before = read_registry(spark, registry_dir)
     known = before.select("record_id", F.struct(*COPY_ORDER).alias("row"), F.col("first_received_at").alias("first"), F.col("copies_landed").alias("n"))
-    merged = known.unionByName(copies).groupBy("record_id").agg(
+    touched = known.join(ids, F.expr(SAME_RECORD), "left_semi") if latest else known
+    # Shuffled before they are sorted by id, so that a task sorts its share of the records and not whole files.
+    merged = touched.unionByName(copies).repartition("record_id").groupBy("record_id").agg(
         F.max("row").alias("row"), F.min("first").alias("first_received_at"), F.sum("n").alias("copies_landed")
     )
     records = merged.select("record_id", "row.*", "first_received_at", "copies_landed")
+    if latest:
+        records = records.unionByName(before.join(ids, F.expr(SAME_RECORD), "left_anti").select(*records.columns))
     tables = {
         "records": records.select(*PATIENT_COLUMN_NAMES, "first_received_at", "copies_landed"),
         "days": days_table(spark, held + new),
     }
     if counted or count_diseases:
-        tables |= _disease_tables(before, landed, registry_dir, f"{registry_dir}/version-{latest}" if counted else None)
+        tables |= _disease_tables(before, landed, ids, registry_dir, f"{registry_dir}/version-{latest}" if counted else None)
     publish_version(spark, registry_dir, latest + 1, tables)
     return read_registry(spark, registry_dir)
 
 
-def disease_changes(before: DataFrame, landed: DataFrame) -> DataFrame:
+def disease_changes(before: DataFrame, landed: DataFrame, ids: DataFrame) -> DataFrame:
     """Patients that each disease gained and lost on each landed day: ``day``, ``disease``, ``gained``, ``lost``.
 
-    Only records that landed are looked up in the registry ``before``. A day's copies of a record count by the
+    Only records that landed, those in ``ids``, are looked up in the registry ``before``. A day's copies of a record count by the
     latest one; a copy that isn't later than all before it changes nothing.
     """
-    daily = landed.groupBy("record_id", utc_date("received_at").alias("day")).agg(F.max(F.struct(*COPY_ORDER)).alias("row"))
-    known = before.join(daily.select("record_id").distinct(), "record_id", "left_semi")
-    known = known.select("record_id", F.lit(None).cast("date").alias("day"), F.struct(*COPY_ORDER).alias("row"))
+    row = F.struct(*DISEASE_ORDER).alias("row")
+    copies = landed.select("record_id", utc_date("received_at").alias("day"), row)
+    known = before.join(ids, F.expr(SAME_RECORD), "left_semi").select("record_id", F.lit(None).cast("date").alias("day"), row)
+    daily = copies.unionByName(known).repartition("record_id").groupBy("record_id", "day").agg(F.max("row").alias("row"))
     days = Window.partitionBy("record_id").orderBy(F.col("day").asc_nulls_first())
-    states = daily.unionByName(known).select(
+    states = daily.select(
         "day",
         F.max("row").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("old"),
         F.max("row").over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("new"),
@@ -146,7 +158,7 @@ def disease_changes(before: DataFrame, landed: DataFrame) -> DataFrame:
     return signed.groupBy("day", "disease").agg(F.count_if(F.col("sign") > 0).alias("gained"), F.count_if(F.col("sign") < 0).alias("lost"))
 
 
-def _disease_tables(before: DataFrame, landed: DataFrame, registry_dir: str, counted: str | None) -> dict[str, DataFrame]:
+def _disease_tables(before: DataFrame, landed: DataFrame, ids: DataFrame, registry_dir: str, counted: str | None) -> dict[str, DataFrame]:
     """The log of changes and the present counts, brought up to date from the version ``counted``.
 
     Without such a version the counts start from the registry ``before``, counted once.
@@ -160,7 +172,7 @@ def _disease_tables(before: DataFrame, landed: DataFrame, registry_dir: str, cou
         counts = before.groupBy("disease").agg(F.count("*").alias("patient_count"))
     start = counts.select(F.lit(None).cast("date").alias("day"), "disease", F.col("patient_count").alias("gained"), F.lit(0).cast("bigint").alias("lost"))
     so_far = Window.partitionBy("disease").orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    changes = start.unionByName(disease_changes(before, landed)).withColumn("patient_count", F.sum(F.col("gained") - F.col("lost")).over(so_far))
+    changes = start.unionByName(disease_changes(before, landed, ids)).withColumn("patient_count", F.sum(F.col("gained") - F.col("lost")).over(so_far))
     changes = stored(changes, f"{registry_dir}/changes-{uuid.uuid4().hex}")
     last = changes.groupBy("disease").agg(F.max_by("patient_count", F.struct("day")).alias("patient_count"))
     return {"disease_changes": log.unionByName(changes.where("day IS NOT NULL")).coalesce(1), "disease_counts": last.coalesce(1)}
