@@ -38,6 +38,7 @@ from epicohort.streaming.source import (
     landed_patients,
     snapshot_writer,
     start,
+    start_report,
 )
 
 
@@ -151,7 +152,7 @@ def _complete(
 ) -> StreamingQuery:
     writer = counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(publish, out_path))
     ckpt = checkpoint_location(spark, job, checkpoint_dir, out_path)
-    return start(writer, checkpoint=ckpt, query_name=f"stream_{job}", **trigger)
+    return start_report(spark, writer, checkpoint=ckpt, query_name=f"stream_{job}", **trigger)
 
 
 def stream_disease_counts(
@@ -317,4 +318,4 @@ def stream_watermarked_daily_counts(
     )
     writer = counts.writeStream.format("parquet").outputMode("append")
     ckpt = checkpoint_location(spark, "watermarked_daily_counts", checkpoint_dir, out_path)
-    return start(writer, checkpoint=ckpt, query_name="stream_watermarked_daily_counts", path=out_path, **trigger)
+    return start_report(spark, writer, checkpoint=ckpt, query_name="stream_watermarked_daily_counts", path=out_path, **trigger)

@@ -14,11 +14,13 @@ from epicohort.functions.casts import strip_ws
 from epicohort.schema import LANDING_COLUMNS, RAW_PATIENT_DDL
 from epicohort.sources.loaders import load_patients
 from epicohort.sources.extracts import FILE_DDL
-from epicohort.sources.sinks import remove_own, replace_table, shared_dir
+from epicohort.sources.sinks import remove_own, replace_table, session_setting, shared_dir
 
 #: A file may land with a modification time this much older than the newest one and is still read:
 #: a hundred years, since copies keep old times and no landed row may be lost.
 MAX_FILE_AGE = "36500d"
+#: Parts of a running report's state, at most. Every micro-batch has a task for each, and there is one row per group.
+STATE_PARTITIONS = 16
 
 
 def landed_records(spark: SparkSession, landing: str | DataFrame, files_per_trigger: int = 1) -> DataFrame:
@@ -129,6 +131,17 @@ def start(
     return writer.start(path) if path else writer.start()
 
 
+def start_report(spark: SparkSession, writer, **options) -> StreamingQuery:
+    """Start a running report, as :func:`start` does, with its counts in few parts.
+
+    The session's shuffle partitions suit the landed records. The state has far fewer rows, so with as many parts
+    each micro-batch would spend its time on nearly empty ones.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    with session_setting(spark, partitions, min(int(spark.conf.get(partitions)), STATE_PARTITIONS)):
+        return start(writer, **options)
+
+
 def snapshot_writer(publish: Callable[[DataFrame], DataFrame], out_path: str):
     """A ``foreachBatch`` function that replaces the table at ``out_path`` with ``publish(batch)``.
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from epicohort import streaming
 from epicohort.schema import PATIENT_SOURCE_COLUMNS
+from epicohort.sources.sinks import session_setting
+from epicohort.streaming.source import STATE_PARTITIONS
 
 HEADER = (
     "record_id", "patient_birth_date", "patient_gender", "disease_name", "subgroup_id", "region",
@@ -188,3 +190,13 @@ def test_first_copies_are_kept_over_batches(spark, scratch):
         streaming.stream_dedup_records(spark, f"{scratch}/landing/*", f"{scratch}/out", checkpoint_dir=f"{scratch}/ckpt").awaitTermination()
     found = spark.read.parquet(f"{scratch}/out").select("record_id", "country").collect()
     assert sorted((r.record_id or 0, r.country) for r in found) == [(0, "x"), (0, "x"), (1, "a"), (2, "b"), (3, "e")]
+
+
+@pytest.mark.parametrize("job", [streaming.stream_high_risk_segments, streaming.stream_watermarked_daily_counts])
+def test_running_reports_keep_their_state_in_few_parts(spark, landing, scratch, job):
+    """Many shuffle partitions, as a large table needs, don't give each micro-batch as many tasks."""
+    with session_setting(spark, "spark.sql.shuffle.partitions", 40):
+        source = streaming.landed_csv_records(spark, landing, HEADER)
+        job(spark, source, f"{scratch}/table", checkpoint_dir=f"{scratch}/ckpt").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    assert len([part for part in os.listdir(f"{scratch}/ckpt/state/0") if part.isdigit()]) == STATE_PARTITIONS
