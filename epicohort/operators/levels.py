@@ -70,5 +70,8 @@ def weekly_case_levels(patients: DataFrame, min_weeks: int = 4, caution: float =
         found = {"disease": rows["disease"].iloc[0], "first": first + starts, "weeks": weeks, "mean_cases": means}
         return pd.DataFrame(found).assign(times_before=pd.Series(before, dtype="Float64"))
 
-    found = spanned.where("week BETWEEN first AND last").drop("from", "to").groupBy("disease").applyInPandas(levels, LEVELS_DDL)
+    # The series are small but take long to cut, so they are dealt to a fixed number of tasks, which Spark doesn't merge by size.
+    tasks = int(patients.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    series = spanned.where("week BETWEEN first AND last").drop("from", "to").repartition(tasks, "disease")
+    found = series.groupBy("disease").applyInPandas(levels, LEVELS_DDL)
     return found.select("disease", week_start("first").alias("week_start"), "weeks", "mean_cases", "times_before")

@@ -106,3 +106,11 @@ def test_weekly_levels(spark):
     ]
     assert ops.weekly_case_levels(people.limit(0)).count() == 0
     assert ops.weekly_case_levels(people.where("record_id = 9999")).count() == 0  # no whole week
+
+
+def test_levels_of_many_diseases_are_found_by_several_tasks(spark):
+    monday = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"d{i}", i, monday + dt.timedelta(days=i)) for i in range(60)]
+    people = patients(spark.createDataFrame(rows, "disease string, record_id bigint, recorded_at timestamp"))
+    tasks = ops.weekly_case_levels(people).select("disease", F.spark_partition_id().alias("task"))
+    assert tasks.select("task").distinct().count() > 1
