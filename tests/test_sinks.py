@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from epicohort.sources import sinks
 from epicohort.sources.sinks import path_exists, publish_table, replace_split, replace_table
 
 
@@ -65,3 +66,17 @@ def test_one_write_fills_two_tables(spark, scratch):
     assert spark.read.parquet(even).count() == 3
     assert spark.read.parquet(odd).columns == ["id"] and spark.read.parquet(odd).count() == 0
     assert not [name for name in os.listdir(scratch) if "staging" in name]
+
+
+def test_two_tables_are_written_without_sorting_their_rows(spark, scratch, monkeypatch):
+    """A task may have a file open for each table, so that it needn't sort all its rows in memory."""
+    open_files, stage = [], sinks._stage
+
+    def staged(*args):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return stage(*args)
+
+    monkeypatch.setattr(sinks, "_stage", staged)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    replace_split(spark.range(9).withColumn("is_even", F.col("id") % 2 == 0), "is_even", f"{scratch}/even", f"{scratch}/odd")
+    assert open_files == [2] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
