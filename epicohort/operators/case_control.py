@@ -9,6 +9,7 @@ from epicohort.functions.casts import age_band
 from epicohort.operators.age import age_column
 from epicohort.operators.quality import first_landed_copies, normalised_name
 from epicohort.operators.ranking import top_disease
+from epicohort.sources.sinks import stored
 
 #: Parts in which the patients of one age, gender and country are numbered side by side.
 SLICES = 64
@@ -55,16 +56,20 @@ def _numbered(rows: DataFrame, group: list[str], number: str) -> DataFrame:
     return rows.withColumn("within", within).join(starts, [*group, "slice"]).withColumn(number, F.col("start") + F.col("within")).drop("slice", "within", "start")
 
 
-def match_cohort_controls(patients: DataFrame, per_case: int = 2) -> DataFrame:
+def match_cohort_controls(patients: DataFrame, per_case: int = 2, folder: str | None = None) -> DataFrame:
     """For each patient with the top disease, up to ``per_case`` comparable patients without it.
 
     Each record counts once, by its first landed copy. Controls have the case's exact age, gender and country and
     another disease, whatever the case, white space and Unicode form of its name. They are dealt round by
     round, so no case gets a second one while another has none, and each serves one case at most. Which ones are
     taken depends on record ids alone. Columns: ``record_id``, ``age``, ``gender``, ``country``, ``control_ids``.
+
+    The first copies are read several times. With a ``folder`` they are kept there as a table; without one, all
+    records are shuffled again for each time.
     """
     alike = ["age", "gender", "country"]
     people = first_landed_copies(patients).select("record_id", "disease", age_column().alias("age"), "gender", "country")
+    people = stored(people, f"{folder}/people") if folder else people
     top = top_disease(people)
     cases = people.join(F.broadcast(top), "disease", "left_semi").drop("disease")
     # Names are compared once per distinct name, not per patient.

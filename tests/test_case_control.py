@@ -149,3 +149,9 @@ def test_copies_are_sorted_after_the_shuffle(spark):
     rows = spark.range(10).selectExpr("id AS record_id", "current_timestamp() AS received_at", "'f' AS source_file", "'x' AS disease")
     plan = first_landed_copies(rows)._jdf.queryExecution().executedPlan().toString()
     assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange") :]
+
+
+def test_controls_are_found_among_patients_that_were_kept(spark, folder, scratch):
+    """The records are read once, for the table of first copies; everything else reads that table."""
+    found = jobs.match_cohort_controls(spark, folder, scratch)
+    assert found.inputFiles() and all(f"{scratch}/people/" in name for name in found.inputFiles())
