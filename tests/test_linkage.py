@@ -95,3 +95,9 @@ def test_no_candidates_and_equal_candidates(spark, scratch):
     assert found[7].record_id is None and found[7].match_probability is not None and found[8].match_probability is None
     found = ops.link_referrals_to_patients(letters, patients.limit(0), catalog, f"{scratch}/b").collect()
     assert [tuple(r)[1:] for r in found] == [(None, None)] * 2
+
+
+def test_links_keep_the_last_copies_for_all_their_steps(spark, scratch):
+    folder = tables_dir("0.001")
+    jobs.link_referrals_to_patients(spark, folder, scratch)
+    assert spark.read.parquet(f"{scratch}/people").count() == jobs.load_patients(spark, folder).select("record_id").distinct().count()
